@@ -1,0 +1,15 @@
+-- Active hotels' months, among the months 2023-12, 2024-01 and 2024-03, without usable channel-mix rows.
+-- Written as a left join plus NULL test over the expected grid.
+WITH months AS (SELECT CAST(m AS DATE) AS month_start FROM (VALUES ('2023-12-01'), ('2024-01-01'), ('2024-03-01')) AS t(m)),
+active AS (SELECT id AS hotel_id, code AS hotel_code FROM hotel WHERE is_active = true),
+usable AS (
+  SELECT DISTINCT f.hotel_id, CAST(date_trunc('month', f.date) AS DATE) AS month_start
+  FROM channel_mix f
+  WHERE f.date >= DATE '2023-12-01'
+    AND f.date < DATE '2024-04-01'
+    AND CAST(date_trunc('month', f.date) AS DATE) IN (SELECT month_start FROM months)
+)
+SELECT a.hotel_code, strftime(m.month_start, '%Y-%m') AS month
+FROM active a CROSS JOIN months m
+LEFT JOIN usable u ON u.hotel_id = a.hotel_id AND u.month_start = m.month_start
+WHERE u.hotel_id IS NULL

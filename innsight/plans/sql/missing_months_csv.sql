@@ -1,0 +1,19 @@
+-- The website audit summary as printed report lines.
+SELECT COALESCE(hotel_code, 'None') AS hotel_code,
+       '[''' || array_to_string(list_sort(list(month)), ''', ''') || ''']' AS missing_months
+FROM (
+WITH months AS (SELECT CAST(m AS DATE) AS month_start FROM (VALUES ('2024-07-01'), ('2024-08-01'), ('2024-09-01'), ('2024-10-01'), ('2024-11-01'), ('2024-12-01')) AS t(m)),
+active AS (SELECT id AS hotel_id, code AS hotel_code FROM hotel WHERE is_active = true),
+totals AS (
+  SELECT f.hotel_id, CAST(date_trunc('month', f.date) AS DATE) AS month_start, COALESCE(SUM(f.traffic), 0) AS s_traffic, COALESCE(SUM(f.revenue), 0) AS s_revenue
+  FROM visit_revenue f
+  WHERE f.date >= DATE '2024-07-01'
+    AND f.date < DATE '2025-01-01'
+  GROUP BY 1, 2
+),
+usable AS (SELECT hotel_id, month_start FROM totals WHERE NOT (s_traffic = 0 AND s_revenue = 0))
+SELECT a.hotel_code, strftime(m.month_start, '%Y-%m') AS month
+FROM active a CROSS JOIN months m
+LEFT JOIN usable u ON u.hotel_id = a.hotel_id AND u.month_start = m.month_start
+WHERE u.hotel_id IS NULL
+) AS gaps GROUP BY hotel_code
