@@ -107,16 +107,16 @@ def fit(rows: DataFrame, fit_on: str = "all") -> DataFrame:
         nan_to_null("lo").alias("yhat_lower"), nan_to_null("hi").alias("yhat_upper"), "split")
 
 
-def accuracy(forecast: DataFrame, prepared: DataFrame) -> DataFrame:
-    """MAE, RMSE and MAPE over test rows with a value and a prediction, per ``ok`` series."""
-    ok = prepared.where(F.col("status") == F.lit("ok")).select(*SERIES_KEYS, "n_test").distinct()
-    scored = forecast.where((F.col("split") == F.lit("test")) & F.col("y").isNotNull()
-                            & F.col("yhat").isNotNull())
-    metrics = scored.groupBy(*SERIES_KEYS).agg(*error_aggregates("y", "yhat"))
-    out = ok.alias("ok").join(
-        metrics.alias("m"),
-        [F.col(f"ok.{k}").eqNullSafe(F.col(f"m.{k}")) for k in SERIES_KEYS], "left")
-    return out.select(*[F.col(f"ok.{k}").alias(k) for k in SERIES_KEYS],
-                      F.col("ok.n_test").cast("bigint").alias("n_test"),
-                      "m.mae", "m.rmse", "m.mape",
-                      F.coalesce(F.col("m.mape_infinite"), F.lit(False)).alias("mape_infinite"))
+def accuracy(forecast: DataFrame) -> DataFrame:
+    """MAE, RMSE and MAPE per ``ok`` series, over test rows with a value and a prediction.
+
+    A series is ``ok`` when some test row has a value; ``n_test`` counts its test
+    rows. One grouped pass over the forecast rows, no join.
+    """
+    test = F.col("split") == F.lit("test")
+    per_series = forecast.groupBy(*SERIES_KEYS).agg(
+        F.count_if(test).alias("n_test"),
+        F.max(test & F.col("y").isNotNull()).alias("_ok"),
+        *error_aggregates("y", "yhat", where=test))
+    return per_series.where(F.col("_ok")).select(
+        *SERIES_KEYS, F.col("n_test").cast("bigint"), "mae", "rmse", "mape", "mape_infinite")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.metrics import round2
@@ -138,44 +138,37 @@ def forecast_all_presets(spark, root, **kw):
 
 def forecast_accuracy(spark, root, names: Sequence[str] = ALL, **kw):
     """In-sample MAE, RMSE and MAPE of every scored series of the presets."""
-    rows, prepared = forecasts(spark, root, names, fit_on="all", **kw)
-    return forecast.accuracy(rows, prepared)
+    rows, _ = forecasts(spark, root, names, fit_on="all", **kw)
+    return forecast.accuracy(rows)
 
 
 def forecast_holdout_accuracy(spark, root, names: Sequence[str] = ALL, **kw):
     """Out-of-sample accuracy: each series fitted on its train months only."""
-    rows, prepared = forecasts(spark, root, names, fit_on="train", **kw)
-    return forecast.accuracy(rows, prepared)
+    rows, _ = forecasts(spark, root, names, fit_on="train", **kw)
+    return forecast.accuracy(rows)
 
 
 def chart_data(rows: DataFrame) -> DataFrame:
-    """Chart content of forecast rows: markers, labels, title and file names."""
-    w_keys = ["preset", "hotel_code", "dimension"]
-    first_test = rows.where(F.col("split") == F.lit("test")).groupBy(*w_keys).agg(
-        F.min("ds").alias("_split_start"))
-    first_future = rows.where(F.col("split") == F.lit("future")).groupBy(*w_keys).agg(
-        F.min("ds").alias("_forecast_start"))
-    keyed = [F.col(f"r.{k}").eqNullSafe(F.col(f"t.{k}")) for k in w_keys]
-    out = rows.alias("r").join(first_test.alias("t"), keyed, "left")
-    keyed_f = [F.col(f"r.{k}").eqNullSafe(F.col(f"f.{k}")) for k in w_keys]
-    out = out.join(first_future.alias("f"), keyed_f, "left")
-    measure = F.regexp_replace(F.regexp_extract(F.col("r.preset"), r"^forecast_[a-z]+_[a-z]+_(.*)$",
-                                                1), "_", " ")
-    label = F.coalesce(F.col("r.dimension"), F.lit(""))
+    """Chart content of forecast rows: markers, labels, title and file names.
+
+    Markers are window aggregates over the series partitioning the fit output
+    already has, so the fit runs once.
+    """
+    w = Window.partitionBy("preset", "hotel_code", "dimension")
+    split_start = F.min(F.when(F.col("split") == F.lit("test"), F.col("ds"))).over(w)
+    forecast_start = F.min(F.when(F.col("split") == F.lit("future"), F.col("ds"))).over(w)
+    measure = F.regexp_replace(
+        F.regexp_extract(F.col("preset"), r"^forecast_(?:visit_revenue|source_traffic|ref_domain"
+                                          r"|channel_mix)_(.*)$", 1), "_", " ")
     title = F.concat_ws(" - ", F.concat(F.initcap(measure), F.lit(" forecast for "),
-                                        F.col("r.hotel_code")),
-                        F.when(F.col("r.dimension").isNotNull(), F.col("r.dimension")))
-    stem = F.when(F.col("r.dimension").isNotNull(), safe_name(label)).otherwise(
-        safe_name(F.col("r.hotel_code")))
-    return out.select(
-        *[F.col(f"r.{k}").alias(k) for k in w_keys], F.col("r.ds").alias("ds"),
-        month_title(F.col("r.ds")).alias("month_label"),
-        F.col("r.y").alias("y"), F.col("r.yhat").alias("yhat"),
-        F.col("r.yhat_lower").alias("yhat_lower"), F.col("r.yhat_upper").alias("yhat_upper"),
-        F.col("r.split").alias("split"),
-        (F.col("r.ds") == F.col("_split_start")).alias("is_split_start"),
-        F.coalesce(F.col("r.ds") == F.col("_forecast_start"), F.lit(False))
-        .alias("is_forecast_start"),
+                                        F.col("hotel_code")), F.col("dimension"))
+    stem = F.when(F.col("dimension").isNotNull(), safe_name("dimension")).otherwise(
+        safe_name("hotel_code"))
+    return rows.select(
+        "preset", "hotel_code", "dimension", "ds", month_title("ds").alias("month_label"),
+        "y", "yhat", "yhat_lower", "yhat_upper", "split",
+        F.coalesce(F.col("ds") == split_start, F.lit(False)).alias("is_split_start"),
+        F.coalesce(F.col("ds") == forecast_start, F.lit(False)).alias("is_forecast_start"),
         title.alias("title"), stem.alias("file_stem"))
 
 
@@ -214,7 +207,8 @@ def series_status(spark, root, names: Sequence[str] = ALL, *,
 def series_train_test_split(spark, root, **kw):
     """Train and test months of each website revenue series that passes the gate."""
     _, prepared = prepared_series(spark, root, ["forecast_visit_revenue_revenue"], **kw)
-    return prepared.where(F.col("gate_ok")).select("hotel_code", "ds", "y", "split")
+    return (prepared.where(F.col("n_points") >= series.MIN_POINTS)
+            .select("hotel_code", "ds", "y", "split"))
 
 
 def series_gap_fill_channel_mix(spark, root, *, as_of: date | None = AS_OF,
@@ -290,8 +284,7 @@ def series_file_names(spark, root):
 def baseline_forecast(spark, root, **kw):
     """Exact seasonal baseline on the website revenue series: trend line plus
     mean calendar-month residual."""
-    _, prepared = prepared_series(spark, root, ["forecast_visit_revenue_revenue"], **kw)
-    kept = prepared.where(F.col("gate_ok")).select("hotel_code", "ds", "y", "split")
+    kept = series_train_test_split(spark, root, **kw)
     return baseline.seasonal_baseline(kept, ["hotel_code"])
 
 

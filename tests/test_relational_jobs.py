@@ -2,21 +2,31 @@
 
 import pytest
 
-from innsight.plans import jobs
+from innsight.plans import forecasts, jobs
 from innsight.plans.sql import available, reference_sql
 
 from .conftest import assert_same_rows, duck
 
-NAMES = [n for n in available() if hasattr(jobs, n)]
+
+def _job(name):
+    return getattr(jobs, name, None) or getattr(forecasts, name)
+
+
+NAMES = available()
+
+
+def test_every_reference_sql_has_a_job():
+    for name in NAMES:
+        assert callable(_job(name)), name
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+    df = _job(name)(spark, sf001)
     assert_same_rows(df, duck(sf001), reference_sql(name))
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql_on_odd_tables(spark, odd, name):
-    df = getattr(jobs, name)(spark, odd)
+    df = _job(name)(spark, odd)
     assert_same_rows(df, duck(odd), reference_sql(name))
