@@ -41,16 +41,21 @@ cloudpickle.register_pickle_by_value(sys.modules["innsight"])
 
 
 def with_future(prepared: DataFrame) -> DataFrame:
-    """Gated series rows plus ``horizon`` months after each series' last month."""
+    """Gated series rows plus ``horizon`` months after each series' last month.
+
+    Each series' last row is exploded into itself and its future months, so the
+    rows are produced in one pass without a union over the same input.
+    """
     kept = prepared.where(F.col("gate_ok"))
-    last = kept.where((F.col("horizon") > 0) & (F.col("ds") == F.col("last_ds")))
-    future = last.select(
-        *SERIES_KEYS, F.explode(F.sequence(F.lit(1), F.col("horizon"))).alias("_ahead"),
-        F.col("last_ds"))
-    future = future.select(
-        *SERIES_KEYS, F.expr("add_months(last_ds, _ahead)").alias("ds"),
-        F.lit(None).cast("double").alias("y"), F.lit("future").alias("split"))
-    return kept.select(*SERIES_KEYS, "ds", "y", "split").unionByName(future)
+    ahead = F.when((F.col("horizon") > 0) & (F.col("ds") == F.col("last_ds")),
+                   F.sequence(F.lit(0), F.col("horizon"))).otherwise(F.array(F.lit(0)))
+    rows = kept.select(*SERIES_KEYS, "ds", "y", "split", F.explode(ahead).alias("_ahead"))
+    future = F.col("_ahead") > 0
+    return rows.select(
+        *SERIES_KEYS,
+        F.when(future, F.expr("add_months(ds, _ahead)")).otherwise(F.col("ds")).alias("ds"),
+        F.when(~future, F.col("y")).alias("y"),
+        F.when(future, F.lit("future")).otherwise(F.col("split")).alias("split"))
 
 
 def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -100,30 +100,34 @@ def preset_frame(tables: Tables, presets: Sequence[Preset], as_of: date, history
             F.inline(F.array(*[F.struct(F.lit(p.name).alias("preset"),
                                         F.col(p.measure).cast("double").alias("y"))
                                for p in chosen])))
-        plain = [p.name for p in chosen if not p.gap_fill]
         filled = [p.name for p in chosen if p.gap_fill]
-        if plain:
-            part = long.where(F.col("preset").isin(plain)) if filled else long
-            parts.append(part.withColumn("filled", F.lit(False)))
         if filled:
-            parts.append(gap_fill(long.where(F.col("preset").isin(filled))))
+            parts.append(gap_fill(long, only=filled))
+        else:
+            parts.append(long.withColumn("filled", F.lit(False)))
     frame = parts[0]
     for p in parts[1:]:
         frame = frame.unionByName(p)
     return frame.select(*SERIES_KEYS, "ds", "y", "filled")
 
 
-def gap_fill(frame: DataFrame, keys: Sequence[str] = tuple(SERIES_KEYS)) -> DataFrame:
+def gap_fill(frame: DataFrame, keys: Sequence[str] = tuple(SERIES_KEYS),
+             only: Sequence[str] | None = None) -> DataFrame:
     """Add every absent month between a series' first and last month, with ``y`` NULL.
 
     Each series is packed into a month-to-value map (at most one entry per
-    month of the window), then its month sequence is exploded; no join.
+    month of the window), then its month sequence is exploded; no join. With
+    ``only``, series of other presets keep just their own months, so a table
+    feeding both kinds of preset still passes through one plan branch.
     """
     packed = frame.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("ds", "y"))).alias("_by_month"),
         F.min("ds").alias("_first"), F.max("ds").alias("_last"))
-    months = packed.select(*keys, "_by_month", F.explode(
-        F.sequence("_first", "_last", F.expr("interval 1 month"))).alias("ds"))
+    every_month = F.sequence("_first", "_last", F.expr("interval 1 month"))
+    if only is not None:
+        every_month = F.when(F.col("preset").isin(list(only)), every_month).otherwise(
+            F.array_sort(F.map_keys("_by_month")))
+    months = packed.select(*keys, "_by_month", F.explode(every_month).alias("ds"))
     return months.select(*keys, "ds", F.try_element_at("_by_month", F.col("ds")).alias("y"),
                          (~F.map_contains_key("_by_month", F.col("ds"))).alias("filled"))
 
