@@ -1,7 +1,7 @@
 """Fit every gated series in parallel and score the fits.
 
-Plan shape: the prepared series rows (already hash-partitioned by series key)
-get their future months, are packed into one row per series holding parallel
+Plan shape: the packed series (one row per series, already hash-partitioned
+by series key) get their future months appended, are turned into parallel
 arrays (at most 37 points each), and go through ``mapInPandas`` in Arrow
 batches. Each Python task fits its series in vectorised chunks
 (:mod:`innsight.operators.model`) and returns the predictions as arrays, which
@@ -41,21 +41,14 @@ cloudpickle.register_pickle_by_value(sys.modules["innsight"])
 
 
 def with_future(prepared: DataFrame) -> DataFrame:
-    """Gated series rows plus ``horizon`` months after each series' last month.
-
-    Each series' last row is exploded into itself and its future months, so the
-    rows are produced in one pass without a union over the same input.
-    """
+    """Gated packed series with ``horizon`` future months appended to their points."""
     kept = prepared.where(F.col("gate_ok"))
-    ahead = F.when((F.col("horizon") > 0) & (F.col("ds") == F.col("last_ds")),
-                   F.sequence(F.lit(0), F.col("horizon"))).otherwise(F.array(F.lit(0)))
-    rows = kept.select(*SERIES_KEYS, "ds", "y", "split", F.explode(ahead).alias("_ahead"))
-    future = F.col("_ahead") > 0
-    return rows.select(
-        *SERIES_KEYS,
-        F.when(future, F.expr("add_months(ds, _ahead)")).otherwise(F.col("ds")).alias("ds"),
-        F.when(~future, F.col("y")).alias("y"),
-        F.when(future, F.lit("future")).otherwise(F.col("split")).alias("split"))
+    last = F.element_at("pts", -1)["ds"]
+    future = F.transform(F.sequence(F.lit(1), F.col("horizon")), lambda h: F.struct(
+        F.add_months(last, h).alias("ds"), F.lit(None).cast("double").alias("y"),
+        F.lit(False).alias("filled"), F.lit("future").alias("split")))
+    pts = F.when(F.col("horizon") > 0, F.concat("pts", future)).otherwise(F.col("pts"))
+    return kept.select(*SERIES_KEYS, pts.alias("pts"))
 
 
 def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,7 +67,7 @@ def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit(rows: DataFrame, fit_on: str = "all") -> DataFrame:
-    """Fit each series and predict all its rows.
+    """Fit each packed series and predict all its points, as long rows.
 
     ``fit_on='all'`` fits on every row with a value (train and test);
     ``fit_on='train'`` on train rows only, a true holdout. ``yhat`` is clipped to
@@ -82,18 +75,21 @@ def fit(rows: DataFrame, fit_on: str = "all") -> DataFrame:
     """
     if fit_on not in ("all", "train"):
         raise ValueError("fit_on must be 'all' or 'train'")
-    has_value = F.col("y").isNotNull()
-    fit_flag = (has_value & F.col("split").isin("train", "test") if fit_on == "all"
-                else has_value & (F.col("split") == F.lit("train")))
-    points = rows.select(*SERIES_KEYS, F.datediff("ds", F.lit(EPOCH)).alias("day"), "y", "split",
-                         fit_flag.alias("fit"))
-    packed = points.groupBy(*SERIES_KEYS).agg(
-        F.sort_array(F.collect_list(F.struct("day", "y", "split", "fit"))).alias("pts"),
-        F.min(F.when(F.col("fit"), F.col("y"))).alias("y_lo"),
-        F.max(F.when(F.col("fit"), F.col("y"))).alias("y_hi"))
-    arrays = packed.select(*SERIES_KEYS, F.col("pts.day").alias("days"),
-                           F.col("pts.y").alias("ys"), F.col("pts.split").alias("splits"),
-                           F.col("pts.fit").alias("fits"), "y_lo", "y_hi")
+
+    def fitted_on(p):
+        has_value = p["y"].isNotNull()
+        if fit_on == "all":
+            return has_value & p["split"].isin("train", "test")
+        return has_value & (p["split"] == F.lit("train"))
+
+    fit_values = F.filter(F.transform("pts", lambda p: F.when(fitted_on(p), p["y"])),
+                          lambda v: v.isNotNull())
+    arrays = rows.select(
+        *SERIES_KEYS, F.transform("pts", lambda p: F.datediff(p["ds"], F.lit(EPOCH))).alias("days"),
+        F.transform("pts", lambda p: p["y"]).alias("ys"),
+        F.transform("pts", lambda p: p["split"]).alias("splits"),
+        F.transform("pts", fitted_on).alias("fits"),
+        F.array_min(fit_values).alias("y_lo"), F.array_max(fit_values).alias("y_hi"))
     fitted = arrays.mapInPandas(_fit_batches, _PACKED_SCHEMA)
     exploded = fitted.select(
         *SERIES_KEYS, "y_lo", "y_hi",

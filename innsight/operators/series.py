@@ -10,9 +10,11 @@ and is reduced to one row per hotel id, label key and month with map-side
 partial aggregation, before any join. The much smaller monthly rows are then
 joined to the registry and the label table and re-summed per code and label;
 every measure of a table comes out of that one pass and is unpivoted into the
-presets that use it. Splits and gates are window functions over one hash
-partitioning by series key, which the later per-series packing reuses.
-Every series holds at most one row per month of the window.
+presets that use it. Each series is then packed into one row holding its
+points as an array sorted by month (at most one point per month of the
+window, so a group never grows with the fact tables); gap filling, split, gate
+and status are array expressions on that row, with no window sort and no
+further shuffle. The fit reads the same packed rows.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innsight.functions.months import add_months, in_range, month_of, month_start
@@ -84,10 +86,9 @@ def monthly_series(tables: Tables, source: SeriesSource, as_of: date, history: i
 
 def preset_frame(tables: Tables, presets: Sequence[Preset], as_of: date, history: int = 36,
                  hotel_codes: Sequence[str] | None = None) -> DataFrame:
-    """Long frame ``(preset, hotel_code, dimension, ds, y, filled)`` for ``presets``.
+    """Long frame ``(preset, hotel_code, dimension, ds, y)`` for ``presets``.
 
-    Each source table is scanned once for all its presets; gap-filled presets
-    get their absent months added.
+    Each source table is scanned once for all its presets.
     """
     parts = []
     for source_name in dict.fromkeys(p.source for p in presets):
@@ -95,41 +96,15 @@ def preset_frame(tables: Tables, presets: Sequence[Preset], as_of: date, history
         chosen = [p for p in presets if p.source == source_name]
         monthly = monthly_series(tables, source, as_of, history, hotel_codes)
         dim = F.col(source.dimension) if source.dimension else F.lit(None).cast("string")
-        long = monthly.select(
+        parts.append(monthly.select(
             F.col("hotel_code"), dim.alias("dimension"), F.col("ds"),
             F.inline(F.array(*[F.struct(F.lit(p.name).alias("preset"),
                                         F.col(p.measure).cast("double").alias("y"))
-                               for p in chosen])))
-        filled = [p.name for p in chosen if p.gap_fill]
-        if filled:
-            parts.append(gap_fill(long, only=filled))
-        else:
-            parts.append(long.withColumn("filled", F.lit(False)))
+                               for p in chosen]))))
     frame = parts[0]
     for p in parts[1:]:
         frame = frame.unionByName(p)
-    return frame.select(*SERIES_KEYS, "ds", "y", "filled")
-
-
-def gap_fill(frame: DataFrame, keys: Sequence[str] = tuple(SERIES_KEYS),
-             only: Sequence[str] | None = None) -> DataFrame:
-    """Add every absent month between a series' first and last month, with ``y`` NULL.
-
-    Each series is packed into a month-to-value map (at most one entry per
-    month of the window), then its month sequence is exploded; no join. With
-    ``only``, series of other presets keep just their own months, so a table
-    feeding both kinds of preset still passes through one plan branch.
-    """
-    packed = frame.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("ds", "y"))).alias("_by_month"),
-        F.min("ds").alias("_first"), F.max("ds").alias("_last"))
-    every_month = F.sequence("_first", "_last", F.expr("interval 1 month"))
-    if only is not None:
-        every_month = F.when(F.col("preset").isin(list(only)), every_month).otherwise(
-            F.array_sort(F.map_keys("_by_month")))
-    months = packed.select(*keys, "_by_month", F.explode(every_month).alias("ds"))
-    return months.select(*keys, "ds", F.try_element_at("_by_month", F.col("ds")).alias("y"),
-                         (~F.map_contains_key("_by_month", F.col("ds"))).alias("filled"))
+    return frame.select(*SERIES_KEYS, "ds", "y")
 
 
 def _flag(presets: Sequence[Preset], attr: str, default) -> Column:
@@ -141,45 +116,87 @@ def _flag(presets: Sequence[Preset], attr: str, default) -> Column:
     return expr.otherwise(F.lit(default))
 
 
-def prepare(frame: DataFrame, presets: Sequence[Preset], partitions: int | None = None
-            ) -> DataFrame:
-    """Add split, gate and status columns to a long series frame.
+def pack(frame: DataFrame, presets: Sequence[Preset], partitions: int | None = None) -> DataFrame:
+    """One row per series with ``pts: array<struct<ds, y, filled>>`` sorted by month.
 
-    Standard presets count every row (NULL ``y`` included) and split the first
-    ``floor(0.75 n)`` rows by date into train, the rest into test. Presets
-    gated on values count non-NULL rows only, split those, and leave the split
-    of NULL rows empty. A series passes the gate with at least 6 counted points
-    and 2 non-NULL values; it is ``ok`` when some test row has a value.
+    Series of gap-filled presets get every absent month between their first
+    and last month, with ``y`` NULL and ``filled`` true. ``partitions`` fixes
+    the number of tasks downstream (the fit is CPU-bound, so it is not left to
+    size-based coalescing).
     """
     if partitions:
         frame = frame.repartition(partitions, *SERIES_KEYS)
-    non_null = _flag(presets, "gate_non_null", False)
-    w = Window.partitionBy(*SERIES_KEYS)
-    ordered = w.orderBy("ds")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = frame.select(
-        "*", non_null.alias("_gate_non_null"), _flag(presets, "horizon", 0).alias("horizon"),
-        F.count(F.lit(1)).over(w).alias("_n_rows"),
-        F.count("y").over(w).alias("n_nonnull"),
-        F.max("ds").over(w).alias("last_ds"),
-        F.row_number().over(ordered).alias("_row"),
-        F.count("y").over(running).alias("_value_pos"))
-    n_points = F.when(F.col("_gate_non_null"), F.col("n_nonnull")).otherwise(F.col("_n_rows"))
-    pos = F.when(F.col("_gate_non_null"),
-                 F.when(F.col("y").isNotNull(), F.col("_value_pos"))).otherwise(F.col("_row"))
-    df = df.select("*", n_points.alias("n_points"), pos.alias("_pos"))
+    packed = frame.groupBy(*SERIES_KEYS).agg(
+        F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("_pts"))
+    by_month = F.map_from_entries("_pts")
+    months = F.sequence(F.element_at("_pts", 1)["ds"], F.element_at("_pts", -1)["ds"],
+                        F.expr("interval 1 month"))
+    filled = F.transform(months, lambda d: F.struct(
+        d.alias("ds"), F.try_element_at(by_month, d).alias("y"),
+        (~F.map_contains_key(by_month, d)).alias("filled")))
+    plain = F.transform("_pts", lambda p: F.struct(
+        p["ds"].alias("ds"), p["y"].alias("y"), F.lit(False).alias("filled")))
+    return packed.select(*SERIES_KEYS, F.when(_flag(presets, "gap_fill", False), filled)
+                         .otherwise(plain).alias("pts"))
+
+
+def gap_fill(frame: DataFrame, presets: Sequence[Preset]) -> DataFrame:
+    """Long rows ``(preset, hotel_code, dimension, ds, y, filled)`` after gap filling."""
+    return pack(frame, presets).select(*SERIES_KEYS, F.inline("pts"))
+
+
+def prepare(frame: DataFrame, presets: Sequence[Preset], partitions: int | None = None
+            ) -> DataFrame:
+    """Pack the series of a long frame and add split, gate and status.
+
+    Standard presets count every point (NULL ``y`` included) and split the first
+    ``floor(0.75 n)`` points by date into train, the rest into test. Presets
+    gated on values count non-NULL points only, split those, and leave the split
+    of NULL points empty. A series passes the gate with at least 6 counted points
+    and 2 non-NULL values; it is ``ok`` when some test point has a value.
+
+    Returns one row per series: keys, ``pts: array<struct<ds, y, filled, split>>``,
+    ``horizon``, ``n_points``, ``n_values``, ``n_test``, ``gate_ok``, ``status``.
+    """
+    packed = pack(frame, presets, partitions)
+    on_values = _flag(presets, "gate_non_null", False)
+    n_values = F.size(F.filter("pts", lambda p: p["y"].isNotNull()))
+    counted = packed.select(
+        "*", on_values.alias("_on_values"), _flag(presets, "horizon", 0).alias("horizon"),
+        n_values.alias("n_values"),
+        F.when(on_values, n_values).otherwise(F.size("pts")).alias("n_points"))
     n_train = F.floor(F.col("n_points") * F.lit(TRAIN_SHARE))
-    split = (F.when(F.col("_pos").isNull(), F.lit(None).cast("string"))
-             .when(F.col("_pos") <= n_train, F.lit("train")).otherwise(F.lit("test")))
-    gate = (F.col("n_points") >= MIN_POINTS) & (F.col("n_nonnull") >= MIN_VALUES)
-    df = df.select("*", split.alias("split"), gate.alias("gate_ok"),
-                   F.when(gate, F.col("n_points") - n_train).alias("n_test"))
-    scored = (F.col("split") == F.lit("test")) & F.col("y").isNotNull()
-    df = df.select("*", F.max(scored).over(w).alias("_has_test_value"))
+    counted = counted.select("*", n_train.alias("_n_train"))
+
+    def position(p, i):
+        values_so_far = F.size(F.filter(F.slice("pts", 1, i + 1), lambda q: q["y"].isNotNull()))
+        return F.when(F.col("_on_values"), F.when(p["y"].isNotNull(), values_so_far)).otherwise(
+            i + 1)
+
+    def with_split(p, i):
+        pos = position(p, i)
+        split = (F.when(pos.isNull(), F.lit(None).cast("string"))
+                 .when(pos <= F.col("_n_train"), F.lit("train")).otherwise(F.lit("test")))
+        return F.struct(p["ds"].alias("ds"), p["y"].alias("y"), p["filled"].alias("filled"),
+                        split.alias("split"))
+
+    split_pts = F.transform("pts", with_split)
+    gate = (F.col("n_points") >= MIN_POINTS) & (F.col("n_values") >= MIN_VALUES)
+    with_splits = counted.select(*SERIES_KEYS, split_pts.alias("pts"), "horizon", "n_points",
+                                 "n_values", "_n_train", gate.alias("gate_ok"))
+    test_value = F.exists("pts", lambda p: (p["split"] == F.lit("test")) & p["y"].isNotNull())
     status = (F.when(~F.col("gate_ok"), F.lit("not_enough_data"))
-              .when(~F.col("_has_test_value"), F.lit("no_test_overlap")).otherwise(F.lit("ok")))
-    return df.select(*SERIES_KEYS, "ds", "y", "filled", "split", "horizon", "last_ds",
-                     "n_points", "n_nonnull", "n_test", "gate_ok", status.alias("status"))
+              .when(~test_value, F.lit("no_test_overlap")).otherwise(F.lit("ok")))
+    return with_splits.select(
+        *SERIES_KEYS, "pts", "horizon", F.col("n_points").cast("bigint").alias("n_points"),
+        F.col("n_values").cast("bigint").alias("n_values"),
+        F.when(F.col("gate_ok"), F.col("n_points") - F.col("_n_train")).cast("bigint")
+        .alias("n_test"), "gate_ok", status.alias("status"))
+
+
+def series_rows(prepared: DataFrame) -> DataFrame:
+    """Prepared series back as rows ``(keys, ds, y, filled, split)`` plus series columns."""
+    return prepared.select(*SERIES_KEYS, "n_points", "gate_ok", "status", F.inline("pts"))
 
 
 def series_status(tables: Tables, prepared: DataFrame, presets: Sequence[Preset],
@@ -188,7 +205,7 @@ def series_status(tables: Tables, prepared: DataFrame, presets: Sequence[Preset]
 
     A requested code with no series in a preset gets one ``no_data`` row.
     """
-    per_series = prepared.select(*SERIES_KEYS, "status", "n_points", "n_test").distinct()
+    per_series = prepared.select(*SERIES_KEYS, "status", "n_points", "n_test")
     codes = requested_codes(tables["hotel"], hotel_codes)
     wanted = codes.select("hotel_code",
                           F.explode(F.array(*[F.lit(p.name) for p in presets])).alias("preset"))
@@ -197,9 +214,8 @@ def series_status(tables: Tables, prepared: DataFrame, presets: Sequence[Preset]
         "preset", "hotel_code", F.lit(None).cast("string").alias("dimension"),
         F.lit("no_data").alias("status"), F.lit(0).cast("bigint").alias("n_points"),
         F.lit(None).cast("bigint").alias("n_test"))
-    return per_series.select("preset", "hotel_code", "dimension", "status",
-                             F.col("n_points").cast("bigint"),
-                             F.col("n_test").cast("bigint")).unionByName(empty)
+    return per_series.select("preset", "hotel_code", "dimension", "status", "n_points",
+                             "n_test").unionByName(empty)
 
 
 def presets_named(names: Sequence[str]) -> list[Preset]:

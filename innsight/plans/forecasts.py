@@ -207,8 +207,8 @@ def series_status(spark, root, names: Sequence[str] = ALL, *,
 def series_train_test_split(spark, root, **kw):
     """Train and test months of each website revenue series that passes the gate."""
     _, prepared = prepared_series(spark, root, ["forecast_visit_revenue_revenue"], **kw)
-    return (prepared.where(F.col("n_points") >= series.MIN_POINTS)
-            .select("hotel_code", "ds", "y", "split"))
+    kept = prepared.where(F.col("n_points") >= series.MIN_POINTS)
+    return series.series_rows(kept).select("hotel_code", "ds", "y", "split")
 
 
 def series_gap_fill_channel_mix(spark, root, *, as_of: date | None = AS_OF,
@@ -216,10 +216,10 @@ def series_gap_fill_channel_mix(spark, root, *, as_of: date | None = AS_OF,
                                 history: int = HISTORY_MONTHS):
     """Channel-mix revenue series with their absent months filled in as empty."""
     tables = _tables(spark, root)
-    frame = series.preset_frame(tables, [PRESETS["forecast_channel_mix_revenue"]],
-                                as_of or date.today(), history, hotel_codes)
-    return frame.select("hotel_code", F.col("dimension").alias("channel_type"), "ds", "y",
-                        "filled")
+    presets = [PRESETS["forecast_channel_mix_revenue"]]
+    frame = series.preset_frame(tables, presets, as_of or date.today(), history, hotel_codes)
+    return series.gap_fill(frame, presets).select(
+        "hotel_code", F.col("dimension").alias("channel_type"), "ds", "y", "filled")
 
 
 def _monthly(spark, root, source, as_of, hotel_codes, history, fanout=None):
