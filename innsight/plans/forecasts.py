@@ -20,6 +20,8 @@ from innsight.functions.naming import safe_name
 from innsight.operators import baseline, forecast, series
 from innsight.plans.params import AS_OF, HISTORY_MONTHS
 from innsight.plans.presets import PRESET_ORDER, PRESETS, SOURCES
+from innsight.sinks.csv_reports import write_metrics_csv
+from innsight.sinks.forecast_outputs import read_forecasts, write_chart_data, write_forecasts
 from innsight.sources.tables import Tables
 
 ALL = PRESET_ORDER
@@ -130,8 +132,16 @@ def forecast_channel_mix_revenue(spark, root, **kw):
     return run_forecast(spark, root, "forecast_channel_mix_revenue", **kw)
 
 
-def forecast_all_presets(spark, root, **kw):
-    """All thirteen forecasts in one long table tagged by preset."""
+def forecast_all_presets(spark, root, *, out_dir: str | None = None, **kw):
+    """All thirteen forecasts in one long table tagged by preset.
+
+    With ``out_dir`` the forecasts are written partitioned by preset and hotel
+    code (restartable per preset, see :func:`innsight.sinks.forecast_outputs.write_forecasts`)
+    and the written table is returned.
+    """
+    if out_dir is not None:
+        write_forecasts(spark, root, out_dir, ALL, **kw)
+        return read_forecasts(spark, out_dir).select(*forecast.FORECAST_COLUMNS)
     rows, _ = forecasts(spark, root, ALL, **kw)
     return rows
 
@@ -172,10 +182,18 @@ def chart_data(rows: DataFrame) -> DataFrame:
         title.alias("title"), stem.alias("file_stem"))
 
 
-def forecast_chart_data(spark, root, names: Sequence[str] = ALL, **kw):
-    """Chart content of every forecast series as rows, ready to plot or export."""
+def forecast_chart_data(spark, root, names: Sequence[str] = ALL, *,
+                        out_dir: str | None = None, **kw):
+    """Chart content of every forecast series as rows, ready to plot or export.
+
+    With ``out_dir`` the rows are also written, one folder per preset, hotel
+    code and file-safe series name.
+    """
     rows, _ = forecasts(spark, root, names, **kw)
-    return chart_data(rows)
+    chart = chart_data(rows)
+    if out_dir is not None:
+        write_chart_data(chart, out_dir)
+    return chart
 
 
 def channel_mix_metrics(accuracy_rows: DataFrame) -> DataFrame:
@@ -185,16 +203,25 @@ def channel_mix_metrics(accuracy_rows: DataFrame) -> DataFrame:
         round2("rmse").alias("rmse"), round2("mape").alias("mape"))
 
 
-def channel_mix_room_nights_metrics_csv(spark, root, **kw):
-    """Rounded accuracy per hotel and booking channel of the room-nights forecast."""
-    return channel_mix_metrics(forecast_accuracy(spark, root,
-                                                 ["forecast_channel_mix_room_nights"], **kw))
+def _metrics_report(spark, root, name: str, report_root: str | None, **kw):
+    metrics = channel_mix_metrics(forecast_accuracy(spark, root, [name], **kw))
+    if report_root is not None:
+        write_metrics_csv(metrics, f"{report_root.rstrip('/')}/{PRESETS[name].metrics_folder}")
+    return metrics
+
+
+def channel_mix_room_nights_metrics_csv(spark, root, *, report_root: str | None = None, **kw):
+    """Rounded accuracy per hotel and booking channel of the room-nights forecast.
+
+    With ``report_root`` one CSV per hotel code is written under the preset's
+    metrics folder; nothing, with a warning, when no series is scored.
+    """
+    return _metrics_report(spark, root, "forecast_channel_mix_room_nights", report_root, **kw)
 
 
-def channel_mix_revenue_metrics_csv(spark, root, **kw):
+def channel_mix_revenue_metrics_csv(spark, root, *, report_root: str | None = None, **kw):
     """Rounded accuracy per hotel and booking channel of the revenue forecast."""
-    return channel_mix_metrics(forecast_accuracy(spark, root,
-                                                 ["forecast_channel_mix_revenue"], **kw))
+    return _metrics_report(spark, root, "forecast_channel_mix_revenue", report_root, **kw)
 
 
 def series_status(spark, root, names: Sequence[str] = ALL, *,

@@ -118,3 +118,36 @@ def test_tables_pass_extra_columns_and_check_required(spark):
         conform(extra.drop("is_active"), "hotel")
     listed = jobs.hotels_all(spark, Tables.frames(spark, {"hotel": extra}))
     assert listed.columns == ["id", "code", "name", "is_active", "updated_at", "region"]
+
+
+def test_forecast_table_restarts_per_preset(spark, sf001, tmp_path):
+    from innsight.sinks.forecast_outputs import finished_presets, write_forecasts
+    out = str(tmp_path / "forecasts")
+    names = ["forecast_visit_revenue_visits", "forecast_channel_mix_revenue"]
+    assert write_forecasts(spark, sf001, out, names[:1]) == names[:1]
+    assert write_forecasts(spark, sf001, out, names) == names[1:]
+    assert finished_presets(spark, out) == names
+    table = spark.read.parquet(out)
+    assert {r.preset for r in table.select("preset").distinct().collect()} == set(names)
+    first = table.where(F.col("preset") == names[0]).count()
+    codes = [r.hotel_code for r in table.where(F.col("preset") == names[0])
+             .select("hotel_code").distinct().limit(1).collect()]
+    assert write_forecasts(spark, sf001, out, names[:1], hotel_codes=codes) == names[:1]
+    assert spark.read.parquet(out).where(F.col("preset") == names[0]).count() == first
+
+
+def test_chart_data_folders(spark, sf001, tmp_path):
+    chart = forecasts.forecast_chart_data(spark, sf001, ["forecast_source_traffic_visits"],
+                                          out_dir=str(tmp_path / "charts"))
+    folder = tmp_path / "charts" / "preset=forecast_source_traffic_visits"
+    stems = {p.name for code in folder.iterdir() if code.is_dir() for p in code.iterdir()}
+    assert stems == {f"file_stem={r.file_stem}" for r in
+                     chart.select("file_stem").distinct().collect()}
+    assert chart.where(F.col("is_split_start")).count() == \
+        chart.select("preset", "hotel_code", "dimension").distinct().count()
+
+
+def test_metrics_report_job(spark, sf001, tmp_path):
+    forecasts.channel_mix_revenue_metrics_csv(spark, sf001, report_root=str(tmp_path))
+    folder = tmp_path / "brandDotCom/prophet/channelMix/revenue"
+    assert any(p.name.startswith("hotel_code=") for p in folder.iterdir())
