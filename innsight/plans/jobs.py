@@ -227,6 +227,29 @@ def feed_coverage_matrix(spark, root, *, as_of: date | None = AS_OF,
     return audit.coverage_matrix(tables, [FEEDS[n] for n in FEED_ORDER], months, sources)
 
 
+def missing_months_custom_all_feeds(spark, root, *, months: Sequence[str] = CUSTOM_MONTHS,
+                                    sources: Mapping[str, Sequence[str] | None] | None = None):
+    """All ten audits over listed months in one plan, tagged by feed."""
+    month_starts = parse_months(months)
+    feeds = [FEEDS[n] for n in FEED_ORDER]
+    return audit.missing_months_by_feed(_tables(spark, root), feeds, month_starts, sources)
+
+
+def feed_coverage_rate(spark, root, *, as_of: date | None = AS_OF,
+                       sources: Mapping[str, Sequence[str] | None] | None = None):
+    """Per feed and recent month, how many active hotels have usable data, and the share.
+
+    A portfolio view of the coverage matrix: a feed outage shows as a month
+    whose share drops for every hotel at once.
+    """
+    matrix = feed_coverage_matrix(spark, root, as_of=as_of, sources=sources)
+    long = matrix.unpivot(["hotel_id", "month"], list(FEED_ORDER), "feed", "present")
+    return long.groupBy("feed", "month").agg(
+        F.count(F.lit(1)).alias("hotels"),
+        F.count_if(F.col("present")).alias("hotels_present"),
+        (F.count_if(F.col("present")) / F.count(F.lit(1))).alias("share_present"))
+
+
 def hotel_month_grid(spark, root, *, as_of: date | None = AS_OF):
     """Every expected cell of a recent audit: active hotel times recent month."""
     months = trailing_months(as_of or date.today(), RECENT_MONTHS)

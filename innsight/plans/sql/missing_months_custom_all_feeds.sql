@@ -1,0 +1,32 @@
+-- The ten audits over 2023-12, 2024-01 and 2024-03 (no ad-product filter), tagged by feed.
+WITH months AS (SELECT CAST(m AS DATE) AS month_start FROM (VALUES ('2023-12-01'), ('2024-01-01'), ('2024-03-01')) AS t(m)),
+active AS (SELECT id AS hotel_id, code AS hotel_code FROM hotel WHERE is_active = true),
+u_channel_mix AS (SELECT DISTINCT f.hotel_id, CAST(date_trunc('month', f.date) AS DATE) AS month_start FROM channel_mix f WHERE f.date >= DATE '2023-12-01' AND f.date < DATE '2024-04-01' AND CAST(date_trunc('month', f.date) AS DATE) IN (SELECT month_start FROM months)),
+u_visit_revenue AS (SELECT hotel_id, month_start FROM (SELECT f.hotel_id, CAST(date_trunc('month', f.date) AS DATE) AS month_start, COALESCE(SUM(f.traffic), 0) AS s_traffic, COALESCE(SUM(f.revenue), 0) AS s_revenue FROM visit_revenue f WHERE f.date >= DATE '2023-12-01' AND f.date < DATE '2024-04-01' AND CAST(date_trunc('month', f.date) AS DATE) IN (SELECT month_start FROM months) GROUP BY 1, 2) WHERE NOT (s_traffic = 0 AND s_revenue = 0)),
+u_source_traffic AS (SELECT hotel_id, month_start FROM (SELECT f.hotel_id, CAST(date_trunc('month', f.date) AS DATE) AS month_start, COALESCE(SUM(f.visits), 0) AS s_visits, COALESCE(SUM(f.revenue), 0) AS s_revenue FROM source_traffic f WHERE f.date >= DATE '2023-12-01' AND f.date < DATE '2024-04-01' AND CAST(date_trunc('month', f.date) AS DATE) IN (SELECT month_start FROM months) GROUP BY 1, 2) WHERE NOT (s_visits = 0 AND s_revenue = 0)),
+u_ref_domain AS (SELECT hotel_id, month_start FROM (SELECT f.hotel_id, CAST(date_trunc('month', f.date) AS DATE) AS month_start, COALESCE(SUM(f.visits), 0) AS s_visits, COALESCE(SUM(f.booking), 0) AS s_booking, COALESCE(SUM(f.room_nights), 0) AS s_room_nights, COALESCE(SUM(f.revenue), 0) AS s_revenue FROM top_ref_domain f WHERE f.date >= DATE '2023-12-01' AND f.date < DATE '2024-04-01' AND CAST(date_trunc('month', f.date) AS DATE) IN (SELECT month_start FROM months) GROUP BY 1, 2) WHERE NOT (s_visits = 0 AND s_booking = 0 AND s_room_nights = 0 AND s_revenue = 0)),
+u_paid_search AS (SELECT DISTINCT f.hotel_id, CAST(date_trunc('month', f.date) AS DATE) AS month_start FROM paid_media f JOIN media_channel mc ON mc.id = f.media_id WHERE f.date >= DATE '2023-12-01' AND f.date < DATE '2024-04-01' AND CAST(date_trunc('month', f.date) AS DATE) IN (SELECT month_start FROM months) AND mc.name = 'PAID SEARCH'),
+u_paid_social AS (SELECT DISTINCT f.hotel_id, CAST(date_trunc('month', f.date) AS DATE) AS month_start FROM paid_media f JOIN media_channel mc ON mc.id = f.media_id WHERE f.date >= DATE '2023-12-01' AND f.date < DATE '2024-04-01' AND CAST(date_trunc('month', f.date) AS DATE) IN (SELECT month_start FROM months) AND mc.name = 'PAID SOCIAL'),
+u_display_ads AS (SELECT DISTINCT f.hotel_id, CAST(date_trunc('month', f.date) AS DATE) AS month_start FROM paid_media f JOIN media_channel mc ON mc.id = f.media_id WHERE f.date >= DATE '2023-12-01' AND f.date < DATE '2024-04-01' AND CAST(date_trunc('month', f.date) AS DATE) IN (SELECT month_start FROM months) AND mc.name = 'DISPLAY ADS'),
+u_ota AS (SELECT DISTINCT f.hotel_id, CAST(date_trunc('month', f.date) AS DATE) AS month_start FROM paid_media f JOIN media_channel mc ON mc.id = f.media_id WHERE f.date >= DATE '2023-12-01' AND f.date < DATE '2024-04-01' AND CAST(date_trunc('month', f.date) AS DATE) IN (SELECT month_start FROM months) AND mc.name = 'OTA'),
+u_metasearch AS (SELECT DISTINCT f.hotel_id, CAST(date_trunc('month', f.date) AS DATE) AS month_start FROM paid_media f JOIN media_channel mc ON mc.id = f.media_id WHERE f.date >= DATE '2023-12-01' AND f.date < DATE '2024-04-01' AND CAST(date_trunc('month', f.date) AS DATE) IN (SELECT month_start FROM months) AND mc.name = 'METASEARCH'),
+u_sponsored_listing AS (SELECT DISTINCT f.hotel_id, CAST(date_trunc('month', f.date) AS DATE) AS month_start FROM paid_media f JOIN media_channel mc ON mc.id = f.media_id WHERE f.date >= DATE '2023-12-01' AND f.date < DATE '2024-04-01' AND CAST(date_trunc('month', f.date) AS DATE) IN (SELECT month_start FROM months) AND mc.name = 'SPONSORED LISTING')
+SELECT 'channel_mix' AS feed, a.hotel_code, strftime(m.month_start, '%Y-%m') AS month FROM active a CROSS JOIN months m LEFT JOIN u_channel_mix u ON u.hotel_id = a.hotel_id AND u.month_start = m.month_start WHERE u.hotel_id IS NULL
+UNION ALL
+SELECT 'visit_revenue' AS feed, a.hotel_code, strftime(m.month_start, '%Y-%m') AS month FROM active a CROSS JOIN months m LEFT JOIN u_visit_revenue u ON u.hotel_id = a.hotel_id AND u.month_start = m.month_start WHERE u.hotel_id IS NULL
+UNION ALL
+SELECT 'source_traffic' AS feed, a.hotel_code, strftime(m.month_start, '%Y-%m') AS month FROM active a CROSS JOIN months m LEFT JOIN u_source_traffic u ON u.hotel_id = a.hotel_id AND u.month_start = m.month_start WHERE u.hotel_id IS NULL
+UNION ALL
+SELECT 'ref_domain' AS feed, a.hotel_code, strftime(m.month_start, '%Y-%m') AS month FROM active a CROSS JOIN months m LEFT JOIN u_ref_domain u ON u.hotel_id = a.hotel_id AND u.month_start = m.month_start WHERE u.hotel_id IS NULL
+UNION ALL
+SELECT 'paid_search' AS feed, a.hotel_code, strftime(m.month_start, '%Y-%m') AS month FROM active a CROSS JOIN months m LEFT JOIN u_paid_search u ON u.hotel_id = a.hotel_id AND u.month_start = m.month_start WHERE u.hotel_id IS NULL
+UNION ALL
+SELECT 'paid_social' AS feed, a.hotel_code, strftime(m.month_start, '%Y-%m') AS month FROM active a CROSS JOIN months m LEFT JOIN u_paid_social u ON u.hotel_id = a.hotel_id AND u.month_start = m.month_start WHERE u.hotel_id IS NULL
+UNION ALL
+SELECT 'display_ads' AS feed, a.hotel_code, strftime(m.month_start, '%Y-%m') AS month FROM active a CROSS JOIN months m LEFT JOIN u_display_ads u ON u.hotel_id = a.hotel_id AND u.month_start = m.month_start WHERE u.hotel_id IS NULL
+UNION ALL
+SELECT 'ota' AS feed, a.hotel_code, strftime(m.month_start, '%Y-%m') AS month FROM active a CROSS JOIN months m LEFT JOIN u_ota u ON u.hotel_id = a.hotel_id AND u.month_start = m.month_start WHERE u.hotel_id IS NULL
+UNION ALL
+SELECT 'metasearch' AS feed, a.hotel_code, strftime(m.month_start, '%Y-%m') AS month FROM active a CROSS JOIN months m LEFT JOIN u_metasearch u ON u.hotel_id = a.hotel_id AND u.month_start = m.month_start WHERE u.hotel_id IS NULL
+UNION ALL
+SELECT 'sponsored_listing' AS feed, a.hotel_code, strftime(m.month_start, '%Y-%m') AS month FROM active a CROSS JOIN months m LEFT JOIN u_sponsored_listing u ON u.hotel_id = a.hotel_id AND u.month_start = m.month_start WHERE u.hotel_id IS NULL
