@@ -1,24 +1,30 @@
 """Trend plus yearly seasonality, fitted at the posterior mode, many series at once.
 
 The model is the additive one of Taylor and Letham, "Forecasting at Scale"
-(The American Statistician 72(1), 2018), with its default settings:
+(The American Statistician 72(1), 2018), with its default settings except the
+Fourier order:
 
 * ``y`` is divided by ``max |y|`` of the fitted points (1 when that is 0), and
   dates are mapped to ``t`` in [0, 1] over the fitted span;
 * trend ``k t + m + sum_j delta_j max(t - s_j, 0)``, with
   ``min(25, floor(0.8 n) - 1)`` changepoints ``s_j`` on evenly spaced fitted
   points within the first 80% of them (one changepoint at 0 when none fit);
-* yearly seasonality: Fourier terms of order 10, period 365.25 days, on days
-  since 1970-01-01;
+* yearly seasonality: Fourier terms of order 5, period 365.25 days, on days
+  since 1970-01-01. The usual order 10 is meant for daily data; with one point
+  per month, harmonics above 5 alias onto lower ones and differ only through
+  month lengths and leap days, so the fit would spend huge, cancelling
+  coefficients on them and swing wildly one day off its training dates;
 * priors ``k, m ~ N(0, 5)``, ``beta ~ N(0, 10)``, ``delta ~ Laplace(0, 0.05)``,
   ``sigma ~ half-N(0, 0.5)``.
 
-The posterior mode is found by majorize-minimize: for fixed ``sigma`` and the
-current ``|delta|`` the Laplace terms are bounded by quadratics, giving one
-ridge system per series; ``sigma`` then has the closed form
-``sigma^2 = (sqrt(n^2 + 16 RSS) - n) / 8``. Each step lowers the objective.
-Short monthly series can be interpolated exactly, where the mode sits at
-``sigma -> 0``; ``sigma`` therefore has a floor of 0.1% of the scale.
+The mode is found by majorize-minimize: for fixed ``sigma`` and the current
+``|delta|`` the Laplace terms are bounded by quadratics, giving one ridge
+system per series; ``sigma`` then has the closed form
+``sigma^2 = (sqrt(m^2 + 16 RSS) - m) / 8``. With ``m = n`` this is the joint
+posterior mode, which short monthly series can push to ``sigma -> 0`` by
+interpolating; ``m`` is therefore the residual degrees of freedom, ``n`` minus
+the fit's effective number of parameters (a restricted estimate), and
+``sigma`` has a floor of 0.1% of the scale.
 
 Predictions cover every given date, fitted or not. The band is
 ``yhat +/- 1.2816 sigma`` (80%), around the unclipped fit.
@@ -35,7 +41,7 @@ from collections.abc import Sequence
 import numpy as np
 
 YEAR_DAYS = 365.25
-FOURIER_ORDER = 10
+FOURIER_ORDER = 5
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 TREND_SD = 5.0
@@ -164,11 +170,14 @@ def _posterior_mode(x: np.ndarray, y: np.ndarray, w: np.ndarray, cp_on: np.ndarr
                                      1.0)
         a = gram[todo].copy()
         a[:, diag_idx, diag_idx] += sigma2[todo, None] * prec
-        new = np.linalg.solve(a, rhs[todo][..., None])[..., 0]
+        inv = np.linalg.inv(a)
+        new = np.einsum("bij,bj->bi", inv, rhs[todo])
         resid = (y[todo] - np.einsum("bnp,bp->bn", x[todo], new)) * w[todo]
         rss = (resid ** 2).sum(axis=1)
-        nt = n[todo]
-        # Stationary point of RSS/(2 s2) + (n/2) log s2 + s2 * sigma_prec / 2.
+        # Residual degrees of freedom: points minus the fit's effective parameters.
+        edf = np.einsum("bij,bji->b", inv, gram[todo])
+        nt = np.maximum(n[todo] - edf, 1.0)
+        # Stationary point of RSS/(2 s2) + (nt/2) log s2 + s2 * sigma_prec / 2.
         s2 = (np.sqrt(nt ** 2 + 4.0 * sigma_prec * rss) - nt) / (2.0 * sigma_prec)
         s2 = np.maximum(s2, SIGMA_FLOOR ** 2)
         change = np.abs(new - theta[todo]).max(axis=1) + np.abs(s2 - sigma2[todo])
