@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innsight.functions.metrics import round2
+from innsight.functions.metrics import round2, thousands
 from innsight.functions.months import month_title
 from innsight.functions.naming import safe_name
 from innsight.operators import baseline, forecast, series
@@ -179,7 +179,8 @@ def chart_data(rows: DataFrame) -> DataFrame:
         "y", "yhat", "yhat_lower", "yhat_upper", "split",
         F.coalesce(F.col("ds") == split_start, F.lit(False)).alias("is_split_start"),
         F.coalesce(F.col("ds") == forecast_start, F.lit(False)).alias("is_forecast_start"),
-        title.alias("title"), stem.alias("file_stem"))
+        title.alias("title"), stem.alias("file_stem"),
+        thousands("y").alias("y_label"), thousands("yhat").alias("yhat_label"))
 
 
 def forecast_chart_data(spark, root, names: Sequence[str] = ALL, *,
