@@ -139,7 +139,7 @@ def test_forecast_table_restarts_per_preset(spark, sf001, tmp_path):
 def test_chart_data_folders(spark, sf001, tmp_path):
     chart = forecasts.forecast_chart_data(spark, sf001, ["forecast_source_traffic_visits"],
                                           out_dir=str(tmp_path / "charts"))
-    folder = tmp_path / "charts" / "preset=forecast_source_traffic_visits"
+    folder = tmp_path / "charts" / "sourceTraffic" / "Visits"
     stems = {p.name for code in folder.iterdir() if code.is_dir() for p in code.iterdir()}
     assert stems == {f"file_stem={r.file_stem}" for r in
                      chart.select("file_stem").distinct().collect()}
