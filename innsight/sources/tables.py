@@ -9,7 +9,8 @@ pushes date filters into the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,25 +70,44 @@ class Tables:
 
     @classmethod
     def jdbc(cls, spark: SparkSession, url: str, properties: Mapping[str, str],
-             partitioning: Mapping[str, tuple[str, int, int, int]] | None = None,
+             partitioning: Mapping[str, tuple[str, int, int, int] | Sequence[str]] | None = None,
              schema: str | None = None) -> Tables:
         """Tables read over JDBC.
 
         ``properties`` carries the driver class, user and password; nothing is
-        hard-coded. ``partitioning`` maps a table name to
-        ``(column, lower_bound, upper_bound, num_partitions)`` so large fact
-        tables are read by many tasks in parallel, each with its own range of
-        the column (``hotel_id`` is the natural choice).
+        hard-coded. ``partitioning`` maps a table name either to
+        ``(column, lower_bound, upper_bound, num_partitions)``, for even ranges of
+        a numeric column, or to a list of SQL predicates, one task each. Fact
+        tables are best split by date (:func:`month_predicates`): a hotel that
+        holds a large share of the rows is then spread over many tasks, where a
+        ``hotel_id`` range would put it in one.
         """
         parts = dict(partitioning or {})
         props = dict(properties)
 
         def read(name: str) -> DataFrame:
             qualified = f"{schema}.{name}" if schema else name
-            if name in parts:
-                column, lower, upper, num = parts[name]
+            how = parts.get(name)
+            if how is None:
+                return spark.read.jdbc(url, qualified, properties=props)
+            if isinstance(how, tuple) and len(how) == 4 and isinstance(how[1], int):
+                column, lower, upper, num = how
                 return spark.read.jdbc(url, qualified, column=column, lowerBound=lower,
                                        upperBound=upper, numPartitions=num, properties=props)
-            return spark.read.jdbc(url, qualified, properties=props)
+            return spark.read.jdbc(url, qualified, predicates=list(how), properties=props)
 
         return cls(spark, read)
+
+
+def month_predicates(start: date, end: date, column: str = "date") -> list[str]:
+    """One ``column >= 'm' AND column < 'next m'`` predicate per month in ``[start, end)``,
+    plus one for NULL dates, so a predicate-partitioned read covers every row once."""
+    out = []
+    month = date(start.year, start.month, 1)
+    while month < end:
+        nxt = date(month.year + (month.month == 12), month.month % 12 + 1, 1)
+        out.append(f"{column} >= '{month.isoformat()}' AND {column} < '{nxt.isoformat()}'")
+        month = nxt
+    out.append(f"{column} < '{date(start.year, start.month, 1).isoformat()}' "
+               f"OR {column} >= '{month.isoformat()}' OR {column} IS NULL")
+    return out
