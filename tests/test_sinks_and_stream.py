@@ -151,3 +151,14 @@ def test_metrics_report_job(spark, sf001, tmp_path):
     forecasts.channel_mix_revenue_metrics_csv(spark, sf001, report_root=str(tmp_path))
     folder = tmp_path / "brandDotCom/prophet/channelMix/revenue"
     assert any(p.name.startswith("hotel_code=") for p in folder.iterdir())
+
+
+def test_all_feeds_write_each_report(spark, sf001, tmp_path):
+    from innsight.plans.feeds import FEEDS
+    gaps = jobs.missing_months_all_feeds(spark, sf001, report_root=str(tmp_path))
+    for feed in FEEDS.values():
+        path = Path(feed.report_path(str(tmp_path), custom=False))
+        lines = path.read_text().splitlines()
+        assert lines[0] == "Hotel Code,Missing Months"
+        codes = {r.hotel_code for r in gaps.where(F.col("feed") == feed.name).collect()}
+        assert len(lines) - 1 == len(codes)
