@@ -77,8 +77,3 @@ def in_range(c: Column | str, start: date, end: date) -> Column:
     """``start <= c < end`` on the raw date column, so it reaches the scan."""
     col = F.col(c) if isinstance(c, str) else c
     return (col >= F.lit(start)) & (col < F.lit(end))
-
-
-def month_array(months: Sequence[date]) -> Column:
-    """Literal array of month starts, repeats kept."""
-    return F.array(*[F.lit(m) for m in months])
