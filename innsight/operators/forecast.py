@@ -4,10 +4,11 @@ Plan shape: the packed series (one row per series, already hash-partitioned
 by series key) get their future months appended, are turned into parallel
 arrays (at most 37 points each), and go through ``mapInPandas`` in Arrow
 batches. Each Python task fits its series in vectorised chunks
-(:mod:`innsight.operators.model`) and returns the predictions as arrays, which
-Spark explodes back into rows with ``inline``. Clipping, band and scoring are
-native expressions. The fit is deterministic, so a lost task is simply
-recomputed.
+(:mod:`innsight.operators.model`) and returns the predictions as arrays.
+Clipping, band, scores and chart markers are native array expressions on the
+same one-row-per-series output, so nothing after the fit shuffles; ``inline``
+turns the arrays into rows only at the end. The fit is deterministic, so a
+lost task is simply recomputed.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from datetime import date
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innsight.functions.metrics import error_aggregates
+from innsight.functions.metrics import error_metrics
 from innsight.operators import model
 from innsight.operators.series import SERIES_KEYS
 
@@ -66,12 +67,19 @@ def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part
 
 
-def fit(rows: DataFrame, fit_on: str = "all") -> DataFrame:
-    """Fit each packed series and predict all its points, as long rows.
+def _nan_to_null(c: Column) -> Column:
+    return F.when(~F.isnan(c), c)
+
+
+def fit_packed(rows: DataFrame, fit_on: str = "all") -> DataFrame:
+    """Fit each packed series and predict all its points, keeping one row per series.
 
-    ``fit_on='all'`` fits on every row with a value (train and test);
-    ``fit_on='train'`` on train rows only, a true holdout. ``yhat`` is clipped to
-    the range of the fitted values; the band is around the unclipped fit.
+    Returns the series keys and ``pts: array<struct<ds, y, yhat, yhat_lower,
+    yhat_upper, split>>`` in month order. ``fit_on='all'`` fits on every point
+    with a value (train and test); ``fit_on='train'`` on train points only, a
+    true holdout. ``yhat`` is clipped to the range of the fitted values; the
+    band is around the unclipped fit. The rows keep the series partitioning of
+    their input, so per-series scores and markers need no further shuffle.
     """
     if fit_on not in ("all", "train"):
         raise ValueError("fit_on must be 'all' or 'train'")
@@ -91,33 +99,37 @@ def fit(rows: DataFrame, fit_on: str = "all") -> DataFrame:
         F.transform("pts", fitted_on).alias("fits"),
         F.array_min(fit_values).alias("y_lo"), F.array_max(fit_values).alias("y_hi"))
     fitted = arrays.mapInPandas(_fit_batches, _PACKED_SCHEMA)
-    exploded = fitted.select(
-        *SERIES_KEYS, "y_lo", "y_hi",
-        F.inline(F.arrays_zip(F.col("days").alias("day"), F.col("ys").alias("y"),
-                              F.col("splits").alias("split"), F.col("yhat").alias("raw"),
-                              F.col("lower").alias("lo"), F.col("upper").alias("hi"))))
+    zipped = F.arrays_zip(F.col("days").alias("day"), F.col("ys").alias("y"),
+                          F.col("splits").alias("split"), F.col("yhat").alias("raw"),
+                          F.col("lower").alias("lo"), F.col("upper").alias("hi"))
 
-    def nan_to_null(c: str):
-        return F.when(~F.isnan(F.col(c)), F.col(c))
+    def point(p):
+        raw = _nan_to_null(p["raw"])
+        clipped = F.when(raw.isNotNull(),
+                         F.least(F.greatest(raw, F.col("y_lo")), F.col("y_hi")))
+        return F.struct(F.date_add(F.lit(EPOCH), p["day"]).alias("ds"),
+                        _nan_to_null(p["y"]).alias("y"), clipped.alias("yhat"),
+                        _nan_to_null(p["lo"]).alias("yhat_lower"),
+                        _nan_to_null(p["hi"]).alias("yhat_upper"), p["split"].alias("split"))
 
-    raw = nan_to_null("raw")
-    clipped = F.when(raw.isNotNull(), F.least(F.greatest(raw, F.col("y_lo")), F.col("y_hi")))
-    return exploded.select(
-        *SERIES_KEYS, F.date_add(F.lit(EPOCH), F.col("day")).alias("ds"),
-        nan_to_null("y").alias("y"), clipped.alias("yhat"),
-        nan_to_null("lo").alias("yhat_lower"), nan_to_null("hi").alias("yhat_upper"), "split")
+    return fitted.select(*SERIES_KEYS, F.transform(zipped, point).alias("pts"))
+
+
+def fit(rows: DataFrame, fit_on: str = "all") -> DataFrame:
+    """:func:`fit_packed` as long rows, one per series point."""
+    return fit_packed(rows, fit_on).select(*SERIES_KEYS, F.inline("pts"))
 
 
-def accuracy(forecast: DataFrame) -> DataFrame:
-    """MAE, RMSE and MAPE per ``ok`` series, over test rows with a value and a prediction.
+def accuracy(packed: DataFrame) -> DataFrame:
+    """MAE, RMSE and MAPE per ``ok`` series of :func:`fit_packed` output.
 
-    A series is ``ok`` when some test row has a value; ``n_test`` counts its test
-    rows. One grouped pass over the forecast rows, no join.
+    A series is ``ok`` when some test point has a value; ``n_test`` counts its
+    test points. Only test points with a value and a prediction are scored,
+    with ``e = y - yhat``: MAE ``mean |e|``, RMSE ``sqrt(mean e^2)``, MAPE
+    ``100 * mean |e / y|`` over points with ``y != 0``. A point with ``y = 0``
+    and ``e != 0`` makes MAPE infinite: NULL, with ``mape_infinite`` true.
+    Everything is an array expression on the series row: no shuffle.
     """
-    test = F.col("split") == F.lit("test")
-    per_series = forecast.groupBy(*SERIES_KEYS).agg(
-        F.count_if(test).alias("n_test"),
-        F.max(test & F.col("y").isNotNull()).alias("_ok"),
-        *error_aggregates("y", "yhat", where=test))
-    return per_series.where(F.col("_ok")).select(
-        *SERIES_KEYS, F.col("n_test").cast("bigint"), "mae", "rmse", "mape", "mape_infinite")
+    test = F.filter("pts", lambda p: p["split"] == F.lit("test"))
+    return packed.where(F.exists(test, lambda p: p["y"].isNotNull())).select(
+        *SERIES_KEYS, F.size(test).cast("bigint").alias("n_test"), *error_metrics(test))

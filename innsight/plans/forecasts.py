@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions.metrics import round2, thousands
@@ -46,6 +46,13 @@ def prepared_series(spark: SparkSession, root: str | Tables, names: Sequence[str
     return tables, series.prepare(frame, presets, partitions=fit_partitions(spark))
 
 
+def packed_forecasts(spark: SparkSession, root: str | Tables, names: Sequence[str] = ALL, *,
+                     fit_on: str = "all", **kw) -> DataFrame:
+    """Fitted series of the named presets, one row per series (see ``forecast.fit_packed``)."""
+    _, prepared = prepared_series(spark, root, names, **kw)
+    return forecast.fit_packed(forecast.with_future(prepared), fit_on=fit_on)
+
+
 def forecasts(spark: SparkSession, root: str | Tables, names: Sequence[str] = ALL, *,
               fit_on: str = "all", **kw) -> tuple[DataFrame, DataFrame]:
     """Long forecast rows ``(preset, hotel_code, dimension, ds, y, yhat, band, split)``
@@ -148,25 +155,28 @@ def forecast_all_presets(spark, root, *, out_dir: str | None = None, **kw):
 
 def forecast_accuracy(spark, root, names: Sequence[str] = ALL, **kw):
     """In-sample MAE, RMSE and MAPE of every scored series of the presets."""
-    rows, _ = forecasts(spark, root, names, fit_on="all", **kw)
-    return forecast.accuracy(rows)
+    return forecast.accuracy(packed_forecasts(spark, root, names, fit_on="all", **kw))
 
 
 def forecast_holdout_accuracy(spark, root, names: Sequence[str] = ALL, **kw):
     """Out-of-sample accuracy: each series fitted on its train months only."""
-    rows, _ = forecasts(spark, root, names, fit_on="train", **kw)
-    return forecast.accuracy(rows)
+    return forecast.accuracy(packed_forecasts(spark, root, names, fit_on="train", **kw))
 
 
-def chart_data(rows: DataFrame) -> DataFrame:
-    """Chart content of forecast rows: markers, labels, title and file names.
+def chart_data(packed: DataFrame) -> DataFrame:
+    """Chart content of fitted series: markers, labels, title and file names.
 
-    Markers are window aggregates over the series partitioning the fit output
-    already has, so the fit runs once.
+    The split and forecast-start markers are the first test and first future
+    month of each series row, found before its points become rows, so no
+    window or shuffle follows the fit.
     """
-    w = Window.partitionBy("preset", "hotel_code", "dimension")
-    split_start = F.min(F.when(F.col("split") == F.lit("test"), F.col("ds"))).over(w)
-    forecast_start = F.min(F.when(F.col("split") == F.lit("future"), F.col("ds"))).over(w)
+    def first_ds(split: str):
+        return F.try_element_at(F.filter("pts", lambda p: p["split"] == F.lit(split)),
+                                F.lit(1))["ds"]
+
+    rows = packed.select(*series.SERIES_KEYS, first_ds("test").alias("_split_start"),
+                         first_ds("future").alias("_forecast_start"), F.inline("pts"))
+    split_start, forecast_start = F.col("_split_start"), F.col("_forecast_start")
     measure = F.regexp_replace(
         F.regexp_extract(F.col("preset"), r"^forecast_(?:visit_revenue|source_traffic|ref_domain"
                                           r"|channel_mix)_(.*)$", 1), "_", " ")
@@ -190,8 +200,7 @@ def forecast_chart_data(spark, root, names: Sequence[str] = ALL, *,
     With ``out_dir`` the rows are also written, one folder per preset, hotel
     code and file-safe series name.
     """
-    rows, _ = forecasts(spark, root, names, **kw)
-    chart = chart_data(rows)
+    chart = chart_data(packed_forecasts(spark, root, names, **kw))
     if out_dir is not None:
         write_chart_data(chart, out_dir)
     return chart

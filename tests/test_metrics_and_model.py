@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from innsight.functions.metrics import error_aggregates, round2
+from innsight.functions.metrics import error_aggregates, error_metrics, round2
 from innsight.functions.naming import safe_name, safe_name_py
 from innsight.operators import model
 
@@ -31,6 +31,26 @@ def test_zero_actuals(spark):
     assert infinite.mape is None and infinite.mape_infinite
 
 
+@pytest.mark.parametrize("pairs", [
+    [(100.0, 110.0), (200.0, 180.0)],
+    [(0.0, 0.0), (10.0, 9.0), (None, 3.0), (4.0, None)],
+    [(0.0, 1.0), (10.0, 9.0)],
+    [(0.0, 0.0)],
+    [(None, 1.0)],
+])
+def test_array_metrics_equal_grouped_metrics(spark, pairs):
+    df = spark.createDataFrame([("s", y, yh) for y, yh in pairs], "k string, y double, yhat double")
+    grouped = df.groupBy("k").agg(*error_aggregates()).drop("k").collect()[0]
+    packed = df.groupBy("k").agg(F.collect_list(F.struct("y", "yhat")).alias("pts"))
+    in_row = packed.select(*error_metrics("pts")).collect()[0]
+    assert in_row.mape_infinite == grouped.mape_infinite
+    for name in ("mae", "rmse", "mape"):
+        if grouped[name] is None:
+            assert in_row[name] is None, name
+        else:
+            assert in_row[name] == pytest.approx(grouped[name]), name
+
+
 def test_rounding_half_away_from_zero(spark):
     df = spark.createDataFrame([(2.675,), (0.125,), (-0.125,)], "x double")
     assert [r.r for r in df.select(round2("x").alias("r")).collect()] == [2.68, 0.13, -0.13]
