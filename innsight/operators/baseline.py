@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.metrics import error_aggregates
@@ -23,22 +23,26 @@ def _months_since_epoch(ds):
 
 
 def seasonal_baseline(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` (keys, ds, y, split) with ``yhat`` added; NULL ``y`` rows kept."""
+    """``rows`` (keys, ds, y, split) with ``yhat`` added; NULL ``y`` rows kept.
+
+    The line and the monthly residual means are window aggregates: one shuffle
+    by series key, then a second window over (key, month) on the same
+    partitioning. Rows with a NULL ``y`` take part only as prediction points.
+    """
     keys = list(keys)
-    t = _months_since_epoch(F.col("ds")).cast("double")
-    valued = rows.where(F.col("y").isNotNull()).select(*keys, "ds", "y", t.alias("t"))
-    line = valued.groupBy(*keys).agg(
-        F.coalesce(F.regr_slope("y", "t"), F.lit(0.0)).alias("_b"),
-        F.avg("y").alias("_ybar"), F.avg("t").alias("_tbar"))
-    line = line.select(*keys, "_b", (F.col("_ybar") - F.col("_b") * F.col("_tbar")).alias("_a"))
-    resid = valued.join(line, keys).select(
-        *keys, F.month("ds").alias("_m"), (F.col("y") - (F.col("_a") + F.col("_b") * F.col("t")))
-        .alias("_r"))
-    season = resid.groupBy(*keys, "_m").agg(F.avg("_r").alias("_s"))
-    out = (rows.select("*", F.month("ds").alias("_m"), t.alias("_t"))
-           .join(line, keys, "left").join(season, keys + ["_m"], "left"))
-    yhat = F.col("_a") + F.col("_b") * F.col("_t") + F.coalesce(F.col("_s"), F.lit(0.0))
-    return out.select(*keys, "ds", "y", yhat.alias("yhat"), "split")
+    per_series = Window.partitionBy(*keys)
+    per_month = Window.partitionBy(*keys, "_m")
+    valued = F.col("y").isNotNull()
+    staged = rows.select(*keys, "ds", "y", "split", _months_since_epoch(F.col("ds"))
+                         .cast("double").alias("_t"), F.month("ds").alias("_m"))
+    b = F.coalesce(F.regr_slope("y", "_t").over(per_series), F.lit(0.0))
+    tbar = F.avg(F.when(valued, F.col("_t"))).over(per_series)
+    line = staged.select("*", b.alias("_b"),
+                         (F.avg("y").over(per_series) - b * tbar).alias("_a"))
+    fitted = F.col("_a") + F.col("_b") * F.col("_t")
+    season = F.avg(F.when(valued, F.col("y") - fitted)).over(per_month)
+    yhat = fitted + F.coalesce(season, F.lit(0.0))
+    return line.select(*keys, "ds", "y", yhat.alias("yhat"), "split")
 
 
 def baseline_accuracy(forecast: DataFrame, keys: Sequence[str]) -> DataFrame:
