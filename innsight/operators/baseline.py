@@ -22,27 +22,38 @@ def _months_since_epoch(ds):
     return (F.year(ds) - 1970) * 12 + F.month(ds) - 1
 
 
-def seasonal_baseline(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` (keys, ds, y, split) with ``yhat`` added; NULL ``y`` rows kept.
+def seasonal_baseline(rows: DataFrame, keys: Sequence[str], fit_on: str = "all",
+                      out: str = "yhat") -> DataFrame:
+    """``rows`` (keys, ds, y, split and any other columns) with the prediction
+    ``out`` appended; NULL ``y`` rows kept.
+
+    ``fit_on='all'`` fits the line and the monthly means on every row with a
+    value; ``fit_on='train'`` on train rows only, so test rows are predicted
+    out of sample (a calendar month without train values gets no adjustment).
 
     The line and the monthly residual means are window aggregates: one shuffle
     by series key, then a second window over (key, month) on the same
     partitioning. Rows with a NULL ``y`` take part only as prediction points.
     """
+    if fit_on not in ("all", "train"):
+        raise ValueError("fit_on must be 'all' or 'train'")
     keys = list(keys)
     per_series = Window.partitionBy(*keys)
     per_month = Window.partitionBy(*keys, "_m")
     valued = F.col("y").isNotNull()
-    staged = rows.select(*keys, "ds", "y", "split", _months_since_epoch(F.col("ds"))
-                         .cast("double").alias("_t"), F.month("ds").alias("_m"))
-    b = F.coalesce(F.regr_slope("y", "_t").over(per_series), F.lit(0.0))
+    if fit_on == "train":
+        valued = valued & (F.col("split") == F.lit("train"))
+    fit_y = F.when(valued, F.col("y"))
+    staged = rows.select("*", _months_since_epoch(F.col("ds")).cast("double").alias("_t"),
+                         F.month("ds").alias("_m"))
+    b = F.coalesce(F.regr_slope(fit_y, "_t").over(per_series), F.lit(0.0))
     tbar = F.avg(F.when(valued, F.col("_t"))).over(per_series)
     line = staged.select("*", b.alias("_b"),
-                         (F.avg("y").over(per_series) - b * tbar).alias("_a"))
+                         (F.avg(fit_y).over(per_series) - b * tbar).alias("_a"))
     fitted = F.col("_a") + F.col("_b") * F.col("_t")
     season = F.avg(F.when(valued, F.col("y") - fitted)).over(per_month)
     yhat = fitted + F.coalesce(season, F.lit(0.0))
-    return line.select(*keys, "ds", "y", yhat.alias("yhat"), "split")
+    return line.select(*rows.columns, yhat.alias(out))
 
 
 def baseline_accuracy(forecast: DataFrame, keys: Sequence[str]) -> DataFrame:

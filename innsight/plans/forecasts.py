@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.functions.metrics import round2, thousands
+from innsight.functions.metrics import error_aggregates, round2, thousands
 from innsight.functions.months import month_title
 from innsight.functions.naming import safe_name
 from innsight.operators import baseline, forecast, series
@@ -25,6 +25,7 @@ from innsight.sinks.forecast_outputs import read_forecasts, write_chart_data, wr
 from innsight.sources.tables import Tables
 
 ALL = PRESET_ORDER
+METRIC_NAMES = ("mae", "rmse", "mape")
 
 
 def _tables(spark: SparkSession, root: str | Tables) -> Tables:
@@ -322,7 +323,49 @@ def baseline_forecast(spark, root, **kw):
     """Exact seasonal baseline on the website revenue series: trend line plus
     mean calendar-month residual."""
     kept = series_train_test_split(spark, root, **kw)
-    return baseline.seasonal_baseline(kept, ["hotel_code"])
+    return baseline.seasonal_baseline(kept, ["hotel_code"]).select(
+        "hotel_code", "ds", "y", "yhat", "split")
+
+
+def baseline_holdout_accuracy(spark, root, **kw):
+    """Out-of-sample accuracy of the baseline: fitted on train months, scored on test months.
+
+    The yardstick for ``forecast_holdout_accuracy``: a model that does not beat
+    it on a series adds nothing there.
+    """
+    kept = series_train_test_split(spark, root, **kw)
+    predicted = baseline.seasonal_baseline(kept, ["hotel_code"], fit_on="train")
+    return baseline.baseline_accuracy(predicted, ["hotel_code"])
+
+
+def forecast_vs_baseline(spark, root, names: Sequence[str] = ALL, **kw):
+    """Holdout accuracy of the model next to the seasonal baseline's, per scored series.
+
+    Both are fitted on the train months of every series of every preset and
+    scored on the same test months. The model's fitted points feed the
+    baseline's windows directly, so the fit runs once; ``winner`` compares MAE
+    (``tie`` when equal, NULL when either has none).
+    """
+    packed = packed_forecasts(spark, root, names, fit_on="train", **kw)
+    points = packed.select(*series.SERIES_KEYS, F.inline("pts")).select(
+        *series.SERIES_KEYS, "ds", "y", F.col("yhat").alias("model_yhat"), "split")
+    both = baseline.seasonal_baseline(points, series.SERIES_KEYS, fit_on="train",
+                                      out="baseline_yhat")
+    test = F.col("split") == F.lit("test")
+
+    model = error_aggregates("y", "model_yhat", where=test)
+    base = error_aggregates("y", "baseline_yhat", where=test)
+    scores = both.groupBy(*series.SERIES_KEYS).agg(
+        F.count_if(test).cast("bigint").alias("n_test"),
+        F.max(test & F.col("y").isNotNull()).alias("_ok"),
+        *[m.alias(f"model_{n}") for m, n in zip(model[:3], METRIC_NAMES)],
+        *[m.alias(f"baseline_{n}") for m, n in zip(base[:3], METRIC_NAMES)])
+    winner = (F.when(F.col("model_mae") < F.col("baseline_mae"), F.lit("model"))
+              .when(F.col("model_mae") > F.col("baseline_mae"), F.lit("baseline"))
+              .when(F.col("model_mae") == F.col("baseline_mae"), F.lit("tie")))
+    return scores.where(F.col("_ok")).select(
+        *series.SERIES_KEYS, "n_test", *[f"model_{n}" for n in METRIC_NAMES],
+        *[f"baseline_{n}" for n in METRIC_NAMES], winner.alias("winner"))
 
 
 def baseline_forecast_accuracy(spark, root, **kw):

@@ -109,3 +109,24 @@ def test_chart_markers_equal_brute_force(spark, odd, rows):
             days = s.loc[s["split"] == split, "ds"]
             flagged = s.loc[s[marker], "ds"]
             assert list(flagged) == ([days.min()] if len(days) else []), (key, marker)
+
+
+def test_model_versus_baseline(spark, odd):
+    both = forecasts.forecast_vs_baseline(spark, odd, NAMES).toPandas()
+    holdout = forecasts.forecast_holdout_accuracy(spark, odd, NAMES).toPandas()
+    assert len(both) == len(holdout) and len(both) > 0
+    merged = both.merge(holdout, on=SERIES_KEYS, how="left")
+    assert (merged["n_test_x"] == merged["n_test_y"]).all()
+    assert np.allclose(merged["model_mae"], merged["mae"], equal_nan=True)
+    website = both[both["preset"] == "forecast_visit_revenue_revenue"]
+    alone = forecasts.baseline_holdout_accuracy(spark, odd).toPandas()
+    joined = website.merge(alone, on="hotel_code")
+    assert len(joined) == len(alone)
+    assert np.allclose(joined["baseline_mae"], joined["mae"], equal_nan=True)
+    for r in both.itertuples():
+        if pd.isna(r.model_mae) or pd.isna(r.baseline_mae):
+            assert r.winner is None
+        else:
+            want = ("model" if r.model_mae < r.baseline_mae
+                    else "baseline" if r.model_mae > r.baseline_mae else "tie")
+            assert r.winner == want

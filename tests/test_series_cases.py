@@ -3,7 +3,10 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from innsight.functions.months import add_months
+from innsight.operators import baseline
 from innsight.plans import forecasts
 
 from .builders import LOADED, hotel, tables
@@ -84,3 +87,27 @@ def test_forecast_rows_and_future_month(spark):
     lo, hi = min(r.y for r in out if r.y is not None), max(r.y for r in out if r.y is not None)
     assert all(lo <= r.yhat <= hi for r in out)
     assert all(r.yhat_lower <= r.yhat_upper for r in out)
+
+
+def _revenue_series(spark, values):
+    """One hotel with made-up monthly website revenue ending December 2024."""
+    n = len(values)
+    facts = [(1, add_months(date(2024, 12, 1), -(n - 1 - k)), 1, 1, 1, Decimal(v), LOADED)
+             for k, v in enumerate(values)]
+    return tables(spark, hotel=[hotel(1, "H000001")], visit_revenue=facts)
+
+
+def test_baseline_holdout_ignores_test_values(spark):
+    values = [100 + 3 * k + (k % 12) for k in range(24)]
+    changed = values[:18] + [v * 5 for v in values[18:]]
+
+    def predictions(vals):
+        rows = forecasts.series_train_test_split(spark, _revenue_series(spark, vals), as_of=AS_OF)
+        out = baseline.seasonal_baseline(rows, ["hotel_code"], fit_on="train")
+        return [r.yhat for r in out.orderBy("ds").collect()]
+
+    assert predictions(values) == predictions(changed)
+    scores = [forecasts.baseline_holdout_accuracy(spark, _revenue_series(spark, v), as_of=AS_OF)
+              .collect()[0] for v in (values, changed)]
+    assert scores[0].n_test == scores[1].n_test == 6
+    assert scores[1].mae > scores[0].mae
