@@ -93,8 +93,10 @@ def test_stream_resumes_and_takes_late_rows(spark, tmp_path, checkpoint):
                    (2, 5): (10, Decimal("4.00"))}
 
 
-def test_stream_matches_batch_totals(spark, sf001, tmp_path, checkpoint):
-    rows = spark.read.parquet(f"{sf001}/visit_revenue.parquet")
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_matches_batch_totals(spark, folder, request, tmp_path, checkpoint):
+    root = request.getfixturevalue(folder)
+    rows = spark.read.parquet(f"{root}/visit_revenue.parquet")
     landing = tmp_path / "landing"
     for half in (0, 1):
         rows.where(F.year("loaded_at") % 2 == half).coalesce(1).write.mode("append").parquet(
@@ -103,7 +105,7 @@ def test_stream_matches_batch_totals(spark, sf001, tmp_path, checkpoint):
                                     str(tmp_path / "s"), max_files_per_trigger=1)
     q.awaitTermination()
     streamed = read_monthly_totals(spark, str(tmp_path / "r"))
-    batch = jobs.monthly_totals(spark, sf001)
+    batch = jobs.monthly_totals(spark, root)
     assert streamed.schema.simpleString() == batch.schema.simpleString()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert [f.name for f in RESULT_SCHEMA.fields][-1] == "month_start"
