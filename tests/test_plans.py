@@ -1,4 +1,4 @@
-"""Plan shape: filters reach the scan, audits stay in the JVM, one fit per run."""
+"""Plan shape: filters reach the scan, audits stay in the JVM, one fit per run, no shuffle after it."""
 
 from innsight.plans import forecasts, jobs
 
@@ -36,3 +36,24 @@ def test_all_presets_fit_in_one_pass(spark, sf001):
         scans = [line for line in plan.splitlines()
                  if f"{table}.parquet" in line and "Scan" in line]
         assert len(scans) == 1, table
+
+
+def _above_fit(plan: str) -> str:
+    """The part of a plan tree printed above (downstream of) the model fit."""
+    return plan[:plan.index("MapInPandas")]
+
+
+def test_nothing_shuffles_after_the_fit(spark, sf001):
+    names = ["forecast_visit_revenue_revenue", "forecast_channel_mix_revenue"]
+    for df in (forecasts.forecast_accuracy(spark, sf001, names),
+               forecasts.forecast_holdout_accuracy(spark, sf001, names),
+               forecasts.forecast_chart_data(spark, sf001, names)):
+        plan = _plan(df)
+        assert plan.count("MapInPandas") == 1
+        assert "Exchange" not in _above_fit(plan) and "Window" not in _above_fit(plan)
+
+
+def test_model_and_baseline_share_one_fit(spark, sf001):
+    plan = _plan(forecasts.forecast_vs_baseline(spark, sf001))
+    assert plan.count("MapInPandas") == 1
+    assert _above_fit(plan).count("Exchange") == 1
