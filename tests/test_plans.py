@@ -1,4 +1,5 @@
-"""Plan shape: filters reach the scan, audits stay in the JVM, one fit per run, no shuffle after it."""
+"""Plan shape: filters reach the scan, audits stay in the JVM, one fit per run and no
+shuffle after it."""
 
 from innsight.plans import forecasts, jobs
 
