@@ -28,8 +28,9 @@ def available_jobs() -> dict:
         for name, fn in vars(module).items():
             if inspect.isfunction(fn) and fn.__module__ == module.__name__ \
                     and not name.startswith("_"):
-                params = list(inspect.signature(fn).parameters)
-                if params[:2] == ["spark", "root"]:
+                sig = inspect.signature(fn)
+                returns_pair = str(sig.return_annotation).startswith("tuple")
+                if list(sig.parameters)[:2] == ["spark", "root"] and not returns_pair:
                     found[name] = fn
     return found
 
