@@ -6,10 +6,13 @@ DataFrame over all rows of its table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import language, mixing, simhash, topk, toxicity
+from innsight.llm import chunks, decontamination, language, lines, mixing, secrets, simhash, topk, toxicity, warc
+from innsight.llm.shared import shared_folder
 
 
 #: Score from which a document counts as toxic.
@@ -64,3 +67,33 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     model = language.fit(docs.where(~held_out), "doc_id", "text", "lang")
     return language.identify(docs.drop("lang"), "text", model).select(
         "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages that documents share, by document and place."""
+    return chunks.repeated_passages(_table(spark, tables, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Credentials in every document, with a digest of the places found by pattern."""
+    found = secrets.scan(_table(spark, tables, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"),
+                        "spans", "n_live", "n_shared", "repositories")
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """All pages written to new web archives in the shared folder, and read back from there."""
+    folder = f"{shared_folder(spark)}/warc-{uuid.uuid4().hex}"
+    warc.write_archives(_table(spark, tables, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the numbers and names changed or not."""
+    return decontamination.leaks(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of all documents that repeat an earlier line, word for word or nearly so."""
+    return lines.similar_lines(_table(spark, tables, "documents"))

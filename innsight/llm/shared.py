@@ -78,3 +78,9 @@ def components(links: DataFrame) -> DataFrame:
             return edges.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed(
                 "a", "node").union(edges.select("b", "b").distinct())
         before = state
+
+
+def without(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` but for the rows whose id is in the first column of ``ids``."""
+    gone = broadcast_if_small(stored(ids.select(F.col(ids.columns[0]).alias("_gone")).distinct()))
+    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight.llm.shared import columns_apart, components, stored
+from innsight.llm.shared import columns_apart, components, stored, without
 
 #: Fingerprints in one tile of a block's group.
 TILE = 20_000
@@ -193,3 +193,21 @@ def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     named = nodes.join(found, F.col("id") == F.col("node"), "left").select(
         F.col("fp").alias("fingerprint"), F.coalesce("component", "id").alias("component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
+                     words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+
+    Of rows that repeat an id one stays; rows without an id all stay.
+    """
+    groups = stored(simhash_components(docs, id_col, text_col, words_per_shingle=words_per_shingle, max_bits=max_bits)
+                    .where("doc_id is not null").groupBy("doc_id")
+                    .agg(F.max(F.expr("doc_id = component_id")).alias("first"), F.count(F.lit(1)).alias("rows")))
+    kept = without(docs, groups.where("not first"), id_col)
+    repeated = groups.where("first and rows > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    again = stored(repeated).select(F.col("doc_id").alias("_again"))
+    return without(kept, repeated, id_col).unionByName(
+        kept.join(again, F.col(id_col) == F.col("_again"), "left_semi").dropDuplicates([id_col]))
