@@ -158,7 +158,8 @@ def _counted(rows: DataFrame, pieces_of) -> DataFrame:
         for batch in batches:
             for text in batch.text:
                 found.update(pieces_of(text))
-        yield pd.DataFrame({"piece": list(found), "texts": list(found.values())})
+        if found:
+            yield pd.DataFrame({"piece": list(found), "texts": list(found.values())})
 
     return rows.select("text").mapInPandas(count, "piece string, texts long").groupBy("piece").agg(
         F.sum("texts").alias("texts"))

@@ -120,8 +120,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         len(content) if own else int(full) if full.isdigit() else None,
                         hashlib.sha256(content).hexdigest() if own else
                         fields.get(b"WARC-Payload-Digest", b"").decode("utf-8", "replace").removeprefix("sha256:")))
-                yield pd.DataFrame(rows, columns=names).astype(
-                    {"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
+                if rows:
+                    yield pd.DataFrame(rows, columns=names).astype(
+                        {"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
 
     schema = ("file string, offset long, successor long, file_bytes long, page_id long, url string, "
               "record_type string, refers_to long, payload_bytes long, payload_digest string")
