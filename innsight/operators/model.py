@@ -1,19 +1,16 @@
 """Trend plus yearly seasonality, fitted at the posterior mode, many series at once.
 
 The model is the additive one of Taylor and Letham, "Forecasting at Scale"
-(The American Statistician 72(1), 2018), with its default settings except the
-Fourier order:
+(The American Statistician 72(1), 2018), with its default priors:
 
 * ``y`` is divided by ``max |y|`` of the fitted points (1 when that is 0), and
   dates are mapped to ``t`` in [0, 1] over the fitted span;
 * trend ``k t + m + sum_j delta_j max(t - s_j, 0)``, with
   ``min(25, floor(0.8 n) - 1)`` changepoints ``s_j`` on evenly spaced fitted
   points within the first 80% of them (one changepoint at 0 when none fit);
-* yearly seasonality: Fourier terms of order 5, period 365.25 days, on days
-  since 1970-01-01. The usual order 10 is meant for daily data; with one point
-  per month, harmonics above 5 alias onto lower ones and differ only through
-  month lengths and leap days, so the fit would spend huge, cancelling
-  coefficients on them and swing wildly one day off its training dates;
+* yearly seasonality: six Fourier harmonics of the calendar month. One value per
+  month has a cycle of twelve numbers, which six harmonics describe in full;
+  higher ones would repeat lower ones;
 * priors ``k, m ~ N(0, 5)``, ``beta ~ N(0, 10)``, ``delta ~ Laplace(0, 0.05)``,
   ``sigma ~ half-N(0, 0.5)``.
 
@@ -24,7 +21,9 @@ system per series; ``sigma`` then has the closed form
 posterior mode, which short monthly series can push to ``sigma -> 0`` by
 interpolating; ``m`` is therefore the residual degrees of freedom, ``n`` minus
 the fit's effective number of parameters (a restricted estimate), and
-``sigma`` has a floor of 0.1% of the scale.
+``sigma`` has a floor of 0.1% of the scale. The search starts from a small
+``sigma``: from a large one the slope changes would shrink to zero at once and
+stay there. Series that have not settled after MAX_ITER rounds are logged.
 
 Predictions cover every given date, fitted or not. The band is
 ``yhat +/- 1.2816 sigma`` (80%), around the unclipped fit.
@@ -36,12 +35,14 @@ linear solves.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 
-YEAR_DAYS = 365.25
-FOURIER_ORDER = 5
+log = logging.getLogger(__name__)
+
+HARMONICS = 6
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 TREND_SD = 5.0
@@ -50,10 +51,11 @@ CHANGEPOINT_SCALE = 0.05
 SIGMA_SD = 0.5
 BAND_Z = 1.2815515655446004  # central 80% of a normal
 SIGMA_FLOOR = 1e-3
-MAX_ITER = 100
+SIGMA_START = 0.1
+MAX_ITER = 300
 TOL = 1e-6
 _DELTA_EPS = 1e-7
-_N_PARAMS = 2 + N_CHANGEPOINTS + 2 * FOURIER_ORDER
+_N_PARAMS = 2 + N_CHANGEPOINTS + 2 * HARMONICS
 
 
 def changepoints(t_fit: np.ndarray) -> np.ndarray:
@@ -66,16 +68,17 @@ def changepoints(t_fit: np.ndarray) -> np.ndarray:
     return np.zeros(1)
 
 
-def fourier(days: np.ndarray) -> np.ndarray:
-    """Yearly Fourier features, shape ``days.shape + (2 * FOURIER_ORDER,)``."""
-    angle = 2.0 * np.pi * days[..., None] * np.arange(1, FOURIER_ORDER + 1) / YEAR_DAYS
+def season(days: np.ndarray) -> np.ndarray:
+    """Fourier features of the calendar month, shape ``days.shape + (2 * HARMONICS,)``."""
+    month = days.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12
+    angle = 2.0 * np.pi * month[..., None] * np.arange(1, HARMONICS + 1) / 12
     return np.concatenate([np.sin(angle), np.cos(angle)], axis=-1)
 
 
 def _design(days: np.ndarray, t: np.ndarray, cps: np.ndarray, cp_on: np.ndarray) -> np.ndarray:
     hinge = np.maximum(t[:, :, None] - cps[:, None, :], 0.0) * cp_on[:, None, :]
     ones = np.ones_like(t)[..., None]
-    return np.concatenate([t[..., None], ones, hinge, fourier(days)], axis=-1)
+    return np.concatenate([t[..., None], ones, hinge, season(days)], axis=-1)
 
 
 def fit_predict(days: Sequence[np.ndarray], ys: Sequence[np.ndarray], fit: Sequence[np.ndarray]
@@ -154,14 +157,14 @@ def _posterior_mode(x: np.ndarray, y: np.ndarray, w: np.ndarray, cp_on: np.ndarr
     rhs = np.einsum("bni,bn->bi", xw, y)
     n = w.sum(axis=1)
     base = np.concatenate([np.full(2, 1.0 / TREND_SD ** 2), np.zeros(N_CHANGEPOINTS),
-                           np.full(2 * FOURIER_ORDER, 1.0 / SEASON_SD ** 2)])
+                           np.full(2 * HARMONICS, 1.0 / SEASON_SD ** 2)])
     lam = 1.0 / CHANGEPOINT_SCALE
     sigma_prec = 1.0 / SIGMA_SD ** 2
     cp_slice = slice(2, 2 + N_CHANGEPOINTS)
     diag_idx = np.arange(p)
 
     theta = np.zeros((b_count, p))
-    sigma2 = np.ones(b_count)
+    sigma2 = np.full(b_count, SIGMA_START ** 2)
     delta_abs = np.ones((b_count, N_CHANGEPOINTS))
     todo = np.arange(b_count)
     for _ in range(MAX_ITER):
@@ -187,4 +190,6 @@ def _posterior_mode(x: np.ndarray, y: np.ndarray, w: np.ndarray, cp_on: np.ndarr
         todo = todo[change > TOL]
         if todo.size == 0:
             break
+    if todo.size:
+        log.warning("%d of %d series have not settled after %d rounds", todo.size, b_count, MAX_ITER)
     return theta, sigma2

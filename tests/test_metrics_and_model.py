@@ -135,3 +135,18 @@ def test_spark_accuracy_laws(spark, sf001):
                                        "forecast_channel_mix_revenue"])
     bad = acc.where((F.col("rmse") < F.col("mae") - 1e-9) | (F.col("mae") < 0)).count()
     assert acc.count() > 0 and bad == 0
+
+
+def _monthly(n=36):
+    days = np.arange(np.datetime64("2022-01"), np.datetime64("2022-01") + n).astype("datetime64[D]").astype(float)
+    return days, np.arange(n)
+
+
+@pytest.mark.parametrize("shape", ["random", "alternating", "bend"])
+def test_model_recovers_any_cycle_and_a_bend(shape):
+    days, i = _monthly()
+    y = {"random": 100.0 + i + 40 * np.random.default_rng(3).normal(size=12)[i % 12],
+         "alternating": 100.0 + i + 30 * (-1.0) ** i,
+         "bend": 50.0 + 2 * i + 6 * np.maximum(i - 14, 0)}[shape]
+    (yhat,), _, _ = model.fit_predict([days], [y], [np.ones(36, bool)])
+    assert np.abs(yhat - y).max() <= 0.02 * np.ptp(y)
