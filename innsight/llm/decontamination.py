@@ -68,7 +68,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text
     wanted = broadcast_if_small(stored(items.select("hash").distinct()))
     found = (windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col).join(wanted, "hash", "left_semi")
              .select(F.col("id").alias("doc_id"), "at", "hash", _part("words").alias("doc_words")))
-    bare = lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    bare = lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
     slots = F.filter(F.zip_with(
         F.col("masked"), F.arrays_zip("item_words", "doc_words"),
         lambda m, w: F.when(m.rlike("[0-9]"), F.struct(bare(w["item_words"]).alias("item"), bare(w["doc_words"]).alias("doc")))),

@@ -26,7 +26,7 @@ SLICES = 4096
 def word_count(text: Column) -> Column:
     """Words between ASCII whitespace; 0 for null."""
     parts = F.split(text, SPACES)
-    blank = lambda part: F.when(part == "", 1).otherwise(0)
+    blank = lambda part: F.when(part == "", 1).otherwise(0)
     return F.coalesce((F.size(parts) - blank(parts[0])
                        - F.when(F.size(parts) > 1, blank(F.element_at(parts, -1))).otherwise(0)
                        ).cast("long"), F.lit(0).cast("long"))

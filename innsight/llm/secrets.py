@@ -91,8 +91,8 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_
         F.count_distinct(F.when(live, F.col("hash"))).alias("n_live"),
         F.count_distinct(F.when(~live, F.col("hash"))).alias("n_shared"),
         F.max("repositories").alias("repositories"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(PATTERNS)]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(PATTERNS)]
     zero = F.lit(0).cast("long")
     return found.join(by_doc, "doc_id", "left").select(
         "doc_id", *counts, _listed(F.col("base")).alias("base"),

@@ -30,8 +30,8 @@ SMALLEST_SHARED = 100
 
 def _record(page: str, html: Column, original: Column) -> Column:
     """Header and content of a page's record; ``original`` is the id it refers to, or null."""
-    field = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
-    identity = lambda x: F.concat(F.lit("<urn:page:"), x.cast("string"), F.lit(">"))
+    field = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
+    identity = lambda x: F.concat(F.lit("<urn:page:"), x.cast("string"), F.lit(">"))
     revisit = original.isNotNull()
     return F.concat(
         F.lit("WARC/1.1\r\n"),
