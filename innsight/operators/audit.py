@@ -89,7 +89,7 @@ def _paid_presence(tables: Tables, feeds: Sequence[Feed], months: Sequence[date]
     a NULL or unknown product count too.
     """
     fact = _month_filter(tables["paid_media"], months).select(
-        "hotel_id", "media_id", "paid_media_source_id", month_of("date").alias("month_start"))
+        "hotel_id", "media_id", "paid_media_source_id", month_of("date").alias("month_start")).distinct()
     channels = tables["media_channel"].where(
         F.col("name").isin([f.media_channel for f in feeds])).select(
         F.col("id").alias("_media_id"), F.col("name").alias("_channel"))
@@ -204,9 +204,10 @@ def monthly_totals(visit_revenue: DataFrame) -> DataFrame:
 def monthly_entry_counts(paid_media: DataFrame, media_channel: DataFrame) -> DataFrame:
     """Paid-media rows per hotel, channel name and month; unknown media ids drop out."""
     channels = media_channel.select(F.col("id").alias("_media_id"), F.col("name").alias("channel"))
-    labelled = paid_media.join(channels, paid_media["media_id"] == channels["_media_id"], "inner")
-    return (labelled.groupBy("hotel_id", "channel", month_of("date").alias("month_start"))
-            .agg(F.count(F.lit(1)).alias("entries")))
+    counts = (paid_media.groupBy("hotel_id", "media_id", month_of("date").alias("month_start"))
+              .agg(F.count(F.lit(1)).alias("entries")))
+    return (counts.join(channels, counts["media_id"] == channels["_media_id"], "inner")
+            .groupBy("hotel_id", "channel", "month_start").agg(F.sum("entries").alias("entries")))
 
 
 def zero_activity_months(tables: Tables, feeds: Sequence[Feed]) -> DataFrame:

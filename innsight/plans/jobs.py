@@ -79,11 +79,11 @@ def run_audit(spark: SparkSession, root: str | Tables, feed: str, *, as_of: date
     month_starts = (parse_months(months) if custom
                     else trailing_months(as_of or date.today(), RECENT_MONTHS))
     tables = _tables(spark, root)
-    result = _by_code_and_month(audit.missing_months(tables, FEEDS[feed], month_starts, sources))
+    gaps = audit.missing_months(tables, FEEDS[feed], month_starts, sources)
     if report_root is not None:
-        lines = audit.summary_lines(audit.missing_months_summary(result))
+        lines = audit.summary_lines(audit.missing_months_summary(gaps))
         write_missing_months_csv(lines, FEEDS[feed].report_path(report_root, custom))
-    return result
+    return _by_code_and_month(gaps)
 
 
 def missing_channel_mix_recent(spark, root, **kw):
@@ -189,7 +189,9 @@ def missing_sponsored_listing_custom(spark, root, months=CUSTOM_MONTHS, sources=
 
 def missing_months_summary(spark, root, *, as_of: date | None = AS_OF):
     """The website audit rolled up to one ascending month list per hotel code."""
-    return audit.missing_months_summary(missing_visit_revenue_recent(spark, root, as_of=as_of))
+    months = trailing_months(as_of or date.today(), RECENT_MONTHS)
+    return audit.missing_months_summary(
+        audit.missing_months(_tables(spark, root), FEEDS["visit_revenue"], months))
 
 
 def missing_months_csv(spark, root, *, as_of: date | None = AS_OF,

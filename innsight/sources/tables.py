@@ -71,7 +71,7 @@ class Tables:
     @classmethod
     def jdbc(cls, spark: SparkSession, url: str, properties: Mapping[str, str],
              partitioning: Mapping[str, tuple[str, int, int, int] | Sequence[str]] | None = None,
-             schema: str | None = None) -> Tables:
+             schema: str | None = None, names: Mapping[str, str] | None = None) -> Tables:
         """Tables read over JDBC.
 
         ``properties`` carries the driver class, user and password; nothing is
@@ -80,13 +80,15 @@ class Tables:
         a numeric column, or to a list of SQL predicates, one task each. Fact
         tables are best split by date (:func:`month_predicates`): a hotel that
         holds a large share of the rows is then spread over many tasks, where a
-        ``hotel_id`` range would put it in one.
+        ``hotel_id`` range would put it in one. ``names`` maps tables to the
+        names they have in the database, e.g. ``{"traffic_source": "source"}``.
         """
         parts = dict(partitioning or {})
         props = dict(properties)
 
         def read(name: str) -> DataFrame:
-            qualified = f"{schema}.{name}" if schema else name
+            stored_as = (names or {}).get(name, name)
+            qualified = f"{schema}.{stored_as}" if schema else stored_as
             how = parts.get(name)
             if how is None:
                 return spark.read.jdbc(url, qualified, properties=props)

@@ -123,19 +123,41 @@ def test_tables_pass_extra_columns_and_check_required(spark):
 
 
 def test_forecast_table_restarts_per_preset(spark, sf001, tmp_path):
-    from innsight.sinks.forecast_outputs import finished_presets, write_forecasts
+    from innsight.sinks.forecast_outputs import finished_presets, read_forecasts, write_forecasts
     out = str(tmp_path / "forecasts")
     names = ["forecast_visit_revenue_visits", "forecast_channel_mix_revenue"]
     assert write_forecasts(spark, sf001, out, names[:1]) == names[:1]
     assert write_forecasts(spark, sf001, out, names) == names[1:]
     assert finished_presets(spark, out) == names
-    table = spark.read.parquet(out)
+    table = read_forecasts(spark, out)
     assert {r.preset for r in table.select("preset").distinct().collect()} == set(names)
     first = table.where(F.col("preset") == names[0]).count()
     codes = [r.hotel_code for r in table.where(F.col("preset") == names[0])
              .select("hotel_code").distinct().limit(1).collect()]
     assert write_forecasts(spark, sf001, out, names[:1], hotel_codes=codes) == names[:1]
-    assert spark.read.parquet(out).where(F.col("preset") == names[0]).count() == first
+    assert read_forecasts(spark, out).where(F.col("preset") == names[0]).count() == first
+
+
+def test_written_forecasts_follow_the_run(spark, tmp_path):
+    from innsight.sinks.forecast_outputs import read_forecasts, write_forecasts
+    out, name = str(tmp_path / "forecasts"), "forecast_visit_revenue_visits"
+    rows = [_vr(h, f"2024-{m:02d}-03", 10 * m + h, "1.00") for h in (1, 2) for m in range(1, 13)]
+    both = tables(spark, hotel=[hotel(1, "0012345"), hotel(2, "BBBBBBB")], visit_revenue=rows)
+    one = tables(spark, hotel=[hotel(1, "0012345")], visit_revenue=rows)
+
+    def written():
+        found = read_forecasts(spark, out).groupBy("hotel_code").agg(F.min("ds").alias("first")).collect()
+        return {r.hotel_code: r.first.month for r in found}
+
+    january = {"as_of": date(2025, 1, 15), "history": 12}
+    assert write_forecasts(spark, both, out, [name], **january) == [name]
+    assert written() == {"0012345": 1, "BBBBBBB": 1}
+    assert write_forecasts(spark, both, out, [name], **january) == []
+    february = {"as_of": date(2025, 2, 15), "history": 12}
+    assert write_forecasts(spark, both, out, [name], hotel_codes=["BBBBBBB"], **february) == [name]
+    assert written() == {"0012345": 1, "BBBBBBB": 2}
+    assert write_forecasts(spark, one, out, [name], **february) == [name]
+    assert written() == {"0012345": 2}
 
 
 def test_chart_data_folders(spark, sf001, tmp_path):
