@@ -49,3 +49,11 @@ def test_jdbc_range_partitioning(spark):
     (_, table, kw), = fake.read.calls
     assert table == "channel_type"
     assert (kw["column"], kw["lowerBound"], kw["upperBound"], kw["numPartitions"]) == ("id", 1, 9, 3)
+
+
+def test_jdbc_tables_can_have_other_names(spark):
+    fake = _Session(spark)
+    tables = Tables.jdbc(fake, "jdbc:example://db", {}, schema="public", names={"traffic_source": "source"})
+    tables["traffic_source"]
+    tables["channel_type"]
+    assert [c[1] for c in fake.read.calls] == ["public.source", "public.channel_type"]
