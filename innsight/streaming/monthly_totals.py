@@ -5,17 +5,15 @@ A stateful aggregation keeps the running sums per hotel and month; there is no
 watermark, because rows may arrive months late and must still update their own
 month (the state is one small row per hotel-month, so it stays bounded by the
 registry times the calendar). In ``update`` mode every micro-batch emits the
-full new totals of the hotel-months it touched, and ``foreachBatch`` upserts
-them into a Parquet table partitioned by ``month_start``:
+full new totals of the hotel-months it touched, and ``foreachBatch`` adds them
+to the result folder under the batch's id. Readers take the latest totals of each
+hotel and month.
 
-* the touched partitions are read back, rows of the changed keys are replaced,
-* the merged rows are checkpointed (reliable storage, lineage cut) and written
-  with dynamic partition overwrite, so untouched months are never rewritten.
-
-Because the emitted rows are full totals rather than increments, replaying a
-batch after a failure writes the same result again. Progress and state live in
-the query's checkpoint location, so a restart resumes after the last
-completed batch without losing or double-counting rows.
+Nothing written is ever replaced or deleted, so a stop at any moment loses
+nothing: a batch that is replayed adds the same totals under the same id again.
+Progress and state live in the query's checkpoint location, which belongs to one
+result folder: a new checkpoint starts a new folder.
+:func:`compact_monthly_totals` sums up many batches in a new folder.
 
 For large state, run the session with the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``).
@@ -52,31 +50,10 @@ def running_totals(rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(28,2)")).alias("total_revenue"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def upsert_months(changed: DataFrame, result_dir: str) -> None:
-    """Replace the rows of ``changed``'s hotel-months in the table at ``result_dir``."""
-    spark = changed.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        raise RuntimeError("set a shared checkpoint folder (spark.checkpoint.dir or "
-                           "SparkContext.setCheckpointDir) before upserting")
-    changed = changed.select(*[f.name for f in RESULT_SCHEMA.fields])
-    merged = changed
-    if _exists(spark, result_dir):
-        touched = changed.select("month_start").distinct()
-        existing = (spark.read.schema(RESULT_SCHEMA).parquet(result_dir)
-                    .join(touched, "month_start", "left_semi"))
-        kept = existing.join(changed.select(*KEYS), KEYS, "left_anti")
-        merged = kept.select(*changed.columns).unionByName(changed)
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition("month_start").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month_start").parquet(result_dir))
+def append_totals(totals: DataFrame, result_dir: str, batch_id: int) -> None:
+    """Add a batch's totals to the table at ``result_dir``, in files of even size."""
+    (totals.select(*[f.name for f in RESULT_SCHEMA.fields]).hint("rebalance")
+     .write.mode("append").parquet(f"{result_dir}/batch_id={batch_id}"))
 
 
 def start_monthly_totals_stream(spark: SparkSession, source_dir: str, result_dir: str,
@@ -95,12 +72,7 @@ def start_monthly_totals_stream(spark: SparkSession, source_dir: str, result_dir
     totals = running_totals(reader.parquet(source_dir))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if not batch.isEmpty():
-                upsert_months(batch, result_dir)
-        finally:
-            batch.unpersist()
+        append_totals(batch, result_dir, batch_id)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint_location))
@@ -112,7 +84,18 @@ def start_monthly_totals_stream(spark: SparkSession, source_dir: str, result_dir
 
 
 def read_monthly_totals(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The current result table, in the column order of the batch totals."""
-    return spark.read.schema(RESULT_SCHEMA).parquet(result_dir).select(
-        "hotel_id", "month_start", "total_traffic", "total_booking", "total_room_nights",
-        "total_revenue")
+    """The latest totals of every hotel and month, in the column order of the batch totals."""
+    totals = ["total_traffic", "total_booking", "total_room_nights", "total_revenue"]
+    written = spark.read.schema(T.StructType([*RESULT_SCHEMA.fields, T.StructField("batch_id", T.LongType())]))
+    return (written.parquet(result_dir).groupBy(*KEYS)
+            .agg(F.max_by(F.struct(*totals), "batch_id").alias("latest")).select(*KEYS, "latest.*"))
+
+
+def compact_monthly_totals(spark: SparkSession, result_dir: str, new_dir: str) -> None:
+    """Write the current totals to ``new_dir``, which must not exist, as the oldest batch there.
+
+    Run it while the stream is stopped, then start the stream with ``new_dir`` and
+    its usual checkpoint. The old folder is left for its owner to remove.
+    """
+    totals = read_monthly_totals(spark, result_dir).select(*[f.name for f in RESULT_SCHEMA.fields])
+    totals.hint("rebalance").write.mode("errorifexists").parquet(f"{new_dir}/batch_id=-1")

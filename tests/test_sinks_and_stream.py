@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from innsight.operators import audit
 from innsight.plans import forecasts, jobs
 from innsight.sinks.csv_reports import write_metrics_csv, write_missing_months_csv
-from innsight.streaming.monthly_totals import (RESULT_SCHEMA, read_monthly_totals,
-                                               start_monthly_totals_stream)
+from innsight.streaming import monthly_totals
+from innsight.streaming.monthly_totals import (RESULT_SCHEMA, compact_monthly_totals,
+                                               read_monthly_totals, start_monthly_totals_stream)
 
 from .builders import LOADED, SCHEMAS, hotel, tables
 
@@ -111,6 +112,42 @@ def test_stream_matches_batch_totals(spark, folder, request, tmp_path, checkpoin
     assert [f.name for f in RESULT_SCHEMA.fields][-1] == "month_start"
 
 
+def test_stream_survives_a_stop_within_a_batch(spark, tmp_path, monkeypatch):
+    landing, result, state = (str(tmp_path / d) for d in ("landing", "result", "state"))
+
+    def land(*rows):
+        tables(spark, visit_revenue=list(rows))["visit_revenue"].coalesce(1).write.mode("append").parquet(landing)
+
+    def run(folder=result):
+        start_monthly_totals_stream(spark, landing, folder, state).awaitTermination()
+
+    def totals(folder=result):
+        return {r.hotel_id: r.total_traffic for r in read_monthly_totals(spark, folder).collect()}
+
+    land(_vr(1, "2024-01-03", 10, "1.00"), _vr(2, "2024-01-03", 20, "1.00"), _vr(3, "2024-01-03", 30, "1.00"))
+    run()
+    land(_vr(1, "2024-01-09", 1, "1.00"), _vr(2, "2024-01-09", 2, "1.00"))
+    whole = monthly_totals.append_totals
+
+    def stopped(batch, folder, batch_id):
+        whole(batch.where("hotel_id = 1"), folder, batch_id)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(monthly_totals, "append_totals", stopped)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run()
+    assert totals() == {1: 11, 2: 20, 3: 30}
+    monkeypatch.setattr(monthly_totals, "append_totals", whole)
+    run()
+    assert totals() == {1: 11, 2: 22, 3: 30}
+
+    compacted = str(tmp_path / "compacted")
+    compact_monthly_totals(spark, result, compacted)
+    land(_vr(3, "2024-01-10", 3, "1.00"))
+    run(compacted)
+    assert totals(compacted) == {1: 11, 2: 22, 3: 33}
+
+
 def test_tables_pass_extra_columns_and_check_required(spark):
     t = tables(spark, hotel=[hotel(1, "AAAAAAA")])
     extra = t["hotel"].withColumn("region", F.lit("north"))
