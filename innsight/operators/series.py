@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innsight.functions.months import add_months, in_range, month_of, month_start
@@ -203,24 +203,18 @@ def series_status(tables: Tables, prepared: DataFrame, presets: Sequence[Preset]
                   hotel_codes: Sequence[str] | None = None) -> DataFrame:
     """Why each series of each requested code is or is not scored.
 
-    A requested code with no series in a preset gets one ``no_data`` row. The
-    placeholders are unioned with the series rows and dropped by a window over
-    (preset, code) wherever a series exists, so the prepared series are
-    computed once and only one row per series is shuffled.
+    A requested code with no series in a preset gets one ``no_data`` row. Which
+    codes have series is found by a distinct with partial aggregation, so a
+    hotel with very many series is never brought together in one task.
     """
     cols = ["preset", "hotel_code", "dimension", "status", "n_points", "n_test"]
-    per_series = prepared.select(*cols, F.lit(False).alias("_placeholder"))
     codes = requested_codes(tables["hotel"], hotel_codes)
-    wanted = codes.select(
+    absent = codes.select(
         F.explode(F.array(*[F.lit(p.name) for p in presets])).alias("preset"), "hotel_code",
         F.lit(None).cast("string").alias("dimension"), F.lit("no_data").alias("status"),
-        F.lit(0).cast("bigint").alias("n_points"), F.lit(None).cast("bigint").alias("n_test"),
-        F.lit(True).alias("_placeholder"))
-    both = per_series.unionByName(wanted)
-    has_series = F.max(~F.col("_placeholder")).over(Window.partitionBy("preset", "hotel_code"))
-    return (both.select("*", has_series.alias("_has_series"))
-            .where(~F.col("_placeholder") | ~F.col("_has_series"))
-            .select(*cols))
+        F.lit(0).cast("bigint").alias("n_points"), F.lit(None).cast("bigint").alias("n_test")
+    ).join(prepared.select("preset", "hotel_code").distinct(), ["preset", "hotel_code"], "left_anti")
+    return prepared.select(*cols).unionByName(absent.select(*cols))
 
 
 def presets_named(names: Sequence[str]) -> list[Preset]:

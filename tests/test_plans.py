@@ -58,3 +58,7 @@ def test_model_and_baseline_share_one_fit(spark, sf001):
     plan = _plan(forecasts.forecast_vs_baseline(spark, sf001))
     assert plan.count("MapInPandas") == 1
     assert _above_fit(plan).count("Exchange") == 1
+
+
+def test_series_status_brings_no_hotel_together(spark, sf001):
+    assert "Window" not in _plan(forecasts.series_status(spark, sf001))
