@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.shared import stored
@@ -72,28 +72,50 @@ def chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInPandas(split, "doc_id long, start int, length int, high long, low long")
 
 
+def _numbered(parts: DataFrame, same: Column) -> DataFrame:
+    """``parts`` with ``run``, which grows where a part does not follow the one before or ``same`` changes."""
+    in_doc = Window.partitionBy("doc_id").orderBy("start")
+    follows = (F.col("start") == F.lag(F.col("start") + F.col("length")).over(in_doc)) & (same == F.lag(same).over(in_doc))
+    return (parts.withColumn("begins", F.when(follows, 0).otherwise(1))
+            .withColumn("run", F.sum("begins").over(in_doc)).drop("begins"))
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    """Neighbouring parts with the same first document as one."""
+    return (_numbered(parts, F.col("first_doc_id")).groupBy("doc_id", "run")
+            .agg(F.min("start").alias("start"), F.sum("length").alias("length"),
+                 F.min("first_doc_id").alias("first_doc_id")).drop("run"))
+
+
+def _covered(parts: DataFrame, to: str, same: Column | None = None) -> DataFrame:
+    """``parts`` with a column ``to``: bytes of its run of neighbours, those with the ``same`` value if given."""
+    return _numbered(parts, F.lit(True) if same is None else same).withColumn(to, F.sum("length").over(Window.partitionBy("doc_id", "run"))).drop("run")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                       shortest: int = 100) -> DataFrame:
     """Passages that occur in more than one document.
 
     One row per document and passage: ``doc_id``, ``start`` and ``length`` in
-    bytes of the UTF-8 text, ``first_doc_id``, the smallest id with one of its
-    chunks, and ``repeated``, whether a document with a smaller id has it, so
-    that it may go. ``shortest`` is the least number of bytes that whole
-    repeated chunks cover; the chunks at either end of a passage, some 40 bytes
-    each, are not part of it. Rows without id or text have no passages, and
-    rows with the same id count as one document.
+    bytes of the UTF-8 text, ``first_doc_id``, the smallest id with its chunks,
+    and ``repeated``, whether that is another document, so that the passage may
+    go. A stretch that several earlier documents hold in parts gives a passage
+    for each part. ``shortest`` is the least number of bytes that whole
+    repeated chunks of the stretch cover; less than that from earlier documents
+    does not count as repeated and stays part of the passage around it. The
+    chunks at either end of a stretch, some 40 bytes each, are not part of it.
+    Rows without id or text have no passages, and rows with the same id count
+    as one document.
     """
     chunks = stored(chunked(docs, id_col, text_col))
     digest = ["high", "low"]
     shared = (chunks.groupBy(*digest).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
               .where("first_doc_id < last").drop("last"))
     found = chunks.join(shared, digest).select("doc_id", "start", "length", "first_doc_id").distinct()
-    in_doc = Window.partitionBy("doc_id").orderBy("start")
-    begins = F.when(F.col("start") == F.lag(F.col("start") + F.col("length")).over(in_doc), 0).otherwise(1)
-    return (found.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_doc))
-            .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.sum("length").alias("length"),
-                                          F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("length") >= shortest)
-            .select("doc_id", "start", "length", "first_doc_id",
-                    (F.col("first_doc_id") < F.col("doc_id")).alias("repeated")))
+    parts = _merged(found)
+    earlier = F.col("first_doc_id") < F.col("doc_id")
+    parts = _covered(parts, "from_earlier", earlier)
+    parts = _covered(parts.withColumn("first_doc_id", F.when(
+        earlier & (F.col("from_earlier") >= shortest), F.col("first_doc_id")).otherwise(F.col("doc_id"))), "shared")
+    return (_merged(parts.where(F.col("shared") >= shortest))
+            .select("doc_id", "start", "length", "first_doc_id", earlier.alias("repeated")))
