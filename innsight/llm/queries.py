@@ -17,6 +17,8 @@ from innsight.llm.shared import shared_folder
 
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
+#: Owners that may hold a credential in use; an example that is widely copied has more.
+MOST_OWNERS = 5
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -76,7 +78,7 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document, with a digest of the places found by pattern."""
-    found = secrets.scan(_table(spark, tables, "documents"))
+    found = secrets.scan(_table(spark, tables, "documents"), most_owners=MOST_OWNERS)
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"),
                         "spans", "n_live", "n_shared", "repositories")
 

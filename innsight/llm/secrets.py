@@ -4,8 +4,9 @@ Patterns find assignments, access keys and hex strings. Long random-looking
 tokens are candidates as well; a credential in use belongs to one owner, while
 an example from a manual is copied by many. So every candidate's hash is
 counted over the whole corpus by distinct owner and repository: what only few
-owners have counts as live, and live tokens add spans to what the patterns
-find. Everything is built from native column expressions.
+of both have counts as live, and live tokens add spans to what the patterns
+find. A mirrored text adds no owners. Everything is built from native column
+expressions.
 """
 
 from __future__ import annotations
@@ -56,16 +57,18 @@ def _listed(found: Column) -> Column:
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-         repository_col: str = "doc_id", *, most_owners: int = 1) -> DataFrame:
+         repository_col: str = "doc_id", *, most_owners: int = 1, most_repositories: int = 20) -> DataFrame:
     """Per row of ``docs``: its id, found secrets, and which of them look live.
 
     Columns: ``n_assign``, ``n_access``, ``n_hex``; ``base`` and ``spans``, the
     places found by pattern and all places, as ``kind:start:end`` by start;
-    ``n_live`` and ``n_shared``, the values that at most or more than
-    ``most_owners`` owners hold; ``repositories``, the largest number of
-    repositories that hold one of the values. Null and empty texts have no
-    spans; a null owner or repository is one of its own. Every row of a
-    repeated id is returned, with the live tokens of all of them.
+    ``n_live``, the values that at most ``most_owners`` owners and
+    ``most_repositories`` repositories hold, and ``n_shared``, the others;
+    ``repositories``, the largest number of repositories that hold one of the
+    values. Exact copies of a text count for the owner of the smallest id only.
+    Null and empty texts have no spans; a null owner or repository is one of
+    its own. Every row of a repeated id is returned, with the live tokens of
+    all of them.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     some = F.when(text.rlike(ANY), text)
@@ -75,17 +78,19 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_
     none = F.array().cast(SPAN)
     found = stored(docs.select(
         F.col(id_col).alias("doc_id"), F.col(owner_col).alias("owner"), F.col(repository_col).alias("repository"),
+        F.xxhash64(some).alias("copy"),
         F.coalesce(base, none).alias("base"), F.coalesce(tokens, none).alias("tokens")))
     # Tokens inside what a pattern found say nothing new.
     fresh = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    candidates = found.select("doc_id", "owner", "repository", F.explode(F.concat("base", fresh)).alias("s")).select(
-        "doc_id", "owner", "repository", "s", F.sha2(F.col("s.value"), 256).alias("hash"))
-    owners = (candidates.groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("n"))
+    candidates = found.select("doc_id", "owner", "repository", "copy", F.explode(F.concat("base", fresh)).alias("s")).select(
+        "doc_id", "owner", "repository", "copy", "s", F.sha2(F.col("s.value"), 256).alias("hash"))
+    owners = (candidates.groupBy("hash", "copy").agg(F.min(F.struct("doc_id", "owner")).alias("first"))
+              .groupBy("hash", "first.owner").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("hash").agg(F.count(F.lit(1)).alias("owners")))
     copies = (candidates.select("hash", "repository").distinct().groupBy("hash")
               .agg(F.count(F.lit(1)).alias("repositories")))
     held = candidates.join(owners.join(copies, "hash"), "hash")
-    live = F.col("owners") <= most_owners
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     by_doc = held.groupBy("doc_id").agg(
         F.collect_set(F.when(live & (F.col("s.kind") == len(PATTERNS)), F.col("s"))).alias("added"),
         F.count_distinct(F.when(live, F.col("hash"))).alias("n_live"),
