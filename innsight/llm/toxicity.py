@@ -88,9 +88,13 @@ class Lexicon:
                      for end in ((0, t[:2]), (1, t[-2:]))}
         self.memory: dict[str, float] = {}
 
+    def listed(self, word: str) -> float:
+        """Weight of the term that this lower-case word is or begins with; 0 without one."""
+        return max([self.terms.get(word + END, 0.0), *(self.terms.get(word[:n], 0.0) for n in self.stems if n <= len(word))])
+
     def weight(self, word: str) -> float:
         """Chance that a text with this lower-case word is toxic; 0 for other words."""
-        best = max([self.terms.get(word + END, 0.0), *(self.terms.get(word[:n], 0.0) for n in self.stems if n <= len(word))])
+        best = self.listed(word)
         if not best and word not in self.regular:
             best = max((self.fuzzy[t] for t in self.near(word)), default=0.0)
         return best
@@ -219,10 +223,14 @@ def learn(rows: DataFrame, id_col: str, text_col: str, label_col: str, *, sample
     strong -= {p[:n] for p in strong for n in range(1, len(p)) if p[:n] in strong and used[p] >= 0.9 * used[p[:n]]}
     kept = {p for p in strong if not any(p[:n] in strong for n in range(1, len(p)))}
     kept = _explaining(toxic, sorted(kept, key=lambda p: (-surprise(p), p))[:terms], used)
-    whole = [p[:-1] for p in kept if p.endswith(END) and len(p) > SHORTEST_FUZZY]
+    # A stem stands for whole words, which are misspelled as well.
+    stems = frozenset(p for p in kept if not p.endswith(END))
+    whole = [p[:-1] for p in sorted({*kept, *(p for p, a in used.items() if a >= 0.9 * (a + harmless.get(p, 0))
+                                              and any(p[:n] in stems for n in range(SHORTEST_STEM, len(p))))})
+             if p.endswith(END) and len(p) > SHORTEST_FUZZY]
     lexicon = Lexicon({p: (used[p] + 0.5) / (used[p] + harmless.get(p, 0) + 1) for p in kept},
                       dict.fromkeys(whole, 1.0), frozenset())
-    regular = _counted(clean, lambda t: {w for w in WORD.findall(t.lower()) if lexicon.near(w)}).collect() if whole else []
+    regular = _counted(clean, lambda t: {w for w in WORD.findall(t.lower()) if lexicon.near(w) and not lexicon.listed(w)}).collect() if whole else []
     once = Counter(t for r in regular if r.texts == 1 for t in lexicon.near(r.piece))
     for term in whole:
         # Regular words seen once tell how many more there are that were never seen.
