@@ -6,13 +6,15 @@ DataFrame over all rows of its table.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import chunks, decontamination, language, lines, mixing, secrets, simhash, topk, toxicity, warc
-from innsight.llm.shared import shared_folder
+from innsight.llm import (bpe, chunks, decontamination, language, lines, mixing, prefixes, secrets, simhash, topk, toxicity,
+                          warc, whitening)
+from innsight.llm.shared import shared_folder, stored
 
 
 #: Score from which a document counts as toxic.
@@ -99,3 +101,54 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Lines of all documents that repeat an earlier line, word for word or nearly so."""
     return lines.similar_lines(_table(spark, tables, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector along the 32 components of most variance, with its distance from the mean.
+
+    Components are turned into whole numbers first. ``deviation`` is the squared
+    distance times the squared number of vectors, so that it is a whole number.
+    """
+    rows = _table(spark, tables, "embeddings").where(whitening.sound(F.col("embedding"))).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("x"))
+    fitted = whitening.fit(rows, "x", components=32)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    n = F.lit(fitted.n).cast("long")
+    apart = F.zip_with("x", F.array(*map(F.lit, fitted.sums)), lambda x, total: n * x - total)
+    explained = F.array(*map(F.lit, fitted.explained.tolist()))
+    return (whitening.whiten(rows, "x", fitted)
+            .select("vec_id", F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: total + x * x).alias("deviation"),
+                    F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error")))
+
+
+def tokenised_documents(spark: SparkSession, tables: str, ranks: str | None = None) -> DataFrame:
+    """Token ids of every document and what they decode to, as digests.
+
+    ``ranks`` is a local file of merge ranks; without it, the one for many
+    languages in the folder ``TOKENIZER_DIR`` names.
+    """
+    known = bpe.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return bpe.decode(bpe.encode(docs, "text", known), "tokens", known).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def conversation_prefixes(spark: SparkSession, tables: str) -> DataFrame:
+    """Beginnings that conversations share once each starts like the one its group of twenty is named after.
+
+    How many turns are taken from there, up to three, follows from the CRC of the id.
+    """
+    own = stored(prefixes.pack(_table(spark, tables, "conversations")))
+    spines = own.where("conv_id % 20 = 0").select(F.col("conv_id").alias("named"), F.col("path").alias("start"))
+    taken = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4 * prefixes.RECORD).cast("int")
+    start = F.coalesce(F.substring("start", F.lit(1), taken), F.lit(b""))
+    rest = F.substring("path", taken + 1, F.length("path"))
+    rebuilt = own.join(spines, F.expr("conv_id - conv_id % 20 = named"), "left").select(
+        "conv_id", F.concat(start, rest).alias("path"))
+    return prefixes.trie(rebuilt)
