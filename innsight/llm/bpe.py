@@ -1,18 +1,19 @@
 """Byte-level BPE: texts to token ids and back.
 
 A text is split into pre-tokens by a pattern. Within each, the adjacent pair of
-lowest merge rank is merged until no pair has a rank. The next pair comes from a
-queue with a bucket of places per rank; a bitmap of several levels, each bit of
-which stands for a word of the level below, leads to the lowest bucket in use by
-a few find-first-set steps. Places of pairs that a merge has broken up stay in
-their buckets and are skipped when met. So the work grows with the length of a
+lowest merge rank is merged until no pair has a rank. The distinct
+pre-tokens of a batch of texts are merged together, as one linked list of tokens with
+borders. The pairs wait in a queue with a bucket of places per rank; a bitmap of several levels,
+each bit of which stands for a word of the level below, leads to the lowest bucket
+in use by a few find-first-set steps. Places of pairs that a merge has broken up stay
+in their buckets and are skipped when met. So the work grows with the length of a
 pre-token, not with its square, however long it is.
 """
 
 from __future__ import annotations
 
 import base64
-from heapq import heappop, heappush
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,11 @@ from pyspark.sql import functions as F
 
 #: Contractions, then runs of letters, digits or signs with a blank before them, then white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Bytes of pre-tokens whose ids a task remembers, and the longest one that it does.
-REMEMBERED, LONGEST_REMEMBERED = 128 << 20, 64
 #: Bits in a word of the bitmap.
 WORD = 256
 BITS = [1 << i for i in range(WORD)]
+#: Rank of a pair that does not merge.
+NONE = -1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,46 +37,45 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Places by rank: lowest rank first, within a rank the leftmost place first."""
+    """Places by rank; the bucket of the lowest rank comes first."""
 
     def __init__(self, ranks: int):
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list[np.ndarray]] = {}
         self.levels = []
         while ranks > 1 or not self.levels:
             ranks = -(-ranks // WORD)
             self.levels.append([0] * ranks)
 
-    def push(self, rank: int, place: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, place)
-            return
-        self.buckets[rank] = [place]
-        for level in self.levels:
-            bit = BITS[rank % WORD]
-            rank //= WORD
-            word = level[rank]
-            level[rank] = word | bit
-            if word:
-                break
-
-    def pop(self) -> tuple[int, int]:
+    def push(self, ranks: np.ndarray, places: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        ranks, places = ranks[order], places[order]
+        starts = np.flatnonzero(np.diff(ranks, prepend=NONE))
+        stops = starts.tolist()[1:] + [ranks.size]
+        for rank, start, stop in zip(ranks[starts].tolist(), starts.tolist(), stops):
+            bucket = self.buckets.get(rank)
+            if bucket is not None:
+                bucket.append(places[start:stop])
+                continue
+            self.buckets[rank] = [places[start:stop]]
+            for level in self.levels:
+                rank, bit = rank // WORD, BITS[rank % WORD]
+                word = level[rank]
+                level[rank] = word | bit
+                if word:
+                    break
+
+    def pop(self) -> tuple[int, np.ndarray]:
         rank = 0
         for level in reversed(self.levels):
             word = level[rank]
             rank = rank * WORD + (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        del self.buckets[rank]
         at = rank
         for level in self.levels:
-            bit = BITS[at % WORD]
-            at //= WORD
+            at, bit = at // WORD, BITS[at % WORD]
             level[at] ^= bit
             if level[at]:
                 break
-        return rank, bucket[0]
+        return rank, np.concatenate(self.buckets.pop(rank))
 
 
 class Tokenizer:
@@ -84,66 +84,95 @@ class Tokenizer:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.single = np.array([ranks[bytes([i])] for i in range(256)])
         self.split = regex.compile(pattern).findall
-        self.queue = RankQueue(max(ranks.values()) + 1)
-        self.known = _Known(self)
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one pre-token."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        rank_of, queue, n = self.ranks.get, self.queue, len(piece)
-        # A token is known by its start; these hold the starts of its neighbours and the rank of the pair it leads.
-        after, before = list(range(1, n + 1)), list(range(-1, n))
-        pair = [rank_of(piece[i:i + 2]) for i in range(n - 1)] + [None]
-        for i, rank in enumerate(pair):
-            if rank is not None:
-                queue.push(rank, i)
-        while queue.buckets:
-            rank, i = queue.pop()
-            if pair[i] != rank:
-                continue
-            gone = after[i]
-            end = after[i] = after[gone]
-            before[end] = i
-            pair[gone] = None
-            pair[i] = rank_of(piece[i:after[end]]) if end < n else None
-            if pair[i] is not None:
-                queue.push(pair[i], i)
-            left = before[i]
-            if left >= 0:
-                pair[left] = rank_of(piece[left:end])
-                if pair[left] is not None:
-                    queue.push(pair[left], left)
-        ids, i = [], 0
-        while i < n:
-            ids.append(self.ranks[piece[i:after[i]]])
-            i = after[i]
-        return ids
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text; none for null."""
-        return np.frombuffer(b"".join(map(self.known.__getitem__, self.split(text or ""))), np.int32)
+        self.queue = RankQueue(max(self.tokens) + 1)
+        pairs = sorted((ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items()
+                       for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+        self.pairs, self.merged = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """What pairs of tokens merge to, or NONE."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), self.pairs.size - 1)
+        return np.where(self.pairs[at] == pair, self.merged[at], NONE)
+
+    def merge(self, pieces: list[bytes], singly: bool = False) -> list[bytes]:
+        """Ids of each pre-token, as four bytes each.
+
+        The pairs of a bucket are merged at once. That would differ from taking
+        them one after the other only where a merge makes a pair of lower rank,
+        which the usual vocabularies rule out; pre-tokens where it happens are
+        done again ``singly``.
+        """
+        if not pieces:
+            return []
+        ends = np.cumsum([len(piece) for piece in pieces])
+        token = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
+        owner, border = np.repeat(np.arange(ends.size), np.diff(ends, prepend=0)), np.zeros(token.size + 1, bool)
+        border[0] = border[ends] = True
+        # A token is known by its start. These hold its neighbours and what the pair it leads merges to.
+        after, before = np.arange(1, token.size + 1), np.arange(-1, token.size)
+        pair, alive = np.full(token.size, NONE), np.ones(token.size, bool)
+        again, queue = np.zeros(ends.size, bool), self.queue
+        rank, places = 0, np.flatnonzero(~border[1:])
+        while True:
+            found = pair[places] = self._rank(token[places], token[after[places]])
+            again[owner[places[(found != NONE) & (found < rank)]]] = True
+            some = found != NONE
+            queue.push(found[some], places[some])
+            if not queue.buckets:
+                break
+            rank, at = queue.pop()
+            at = at[pair[at] == rank]
+            if at.size > 1:
+                at.sort()
+                if singly:
+                    first = np.unique(owner[at], return_index=True)[1]
+                    later = np.delete(at, first)
+                    queue.push(np.full(later.size, rank), later)
+                    at = at[first]
+                # Of pairs that overlap, as in a run of one letter, every second one stays.
+                order, alone = np.arange(at.size), np.append(True, after[at[:-1]] != at[1:])
+                at = at[(order - np.maximum.accumulate(np.where(alone, order, 0))) % 2 == 0]
+            gone = after[at]
+            end = after[gone]
+            touching = np.append(False, end[:-1] == at[1:])[:at.size] & ~border[at]
+            next_to = at[touching]
+            if next_to.size:
+                between = self._rank(np.full(next_to.size, rank), token[next_to])
+                again[owner[next_to[(between != NONE) & (between < rank)]]] = True
+            token[at], after[at], before[end], pair[gone], pair[at], alive[gone] = rank, end, at, NONE, NONE, False
+            places = np.concatenate([at[~border[end]], before[at[~border[at] & ~touching]]])
+        ids = token[alive].astype(np.int32).tobytes()
+        stops = (4 * np.cumsum(np.bincount(owner[alive]))).tolist()
+        merged = [ids[a:b] for a, b in zip([0, *stops], stops)]
+        if not singly and again.any():
+            redo = np.flatnonzero(again).tolist()
+            for i, one in zip(redo, self.merge([pieces[i] for i in redo], singly=True)):
+                merged[i] = one
+        return merged
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of whole texts; none for null."""
+        places = _Places()
+        found = [np.fromiter(map(places.__getitem__, self.split(text or "")), np.int32) for text in texts]
+        ids = [self.ranks.get(piece.encode()) for piece in places]
+        ids = [None if i is None else i.to_bytes(4, sys.byteorder) for i in ids]
+        merged = iter(self.merge([piece.encode() for piece, known in zip(places, ids) if known is None]))
+        ids = [next(merged) if known is None else known for known in ids]
+        return [np.frombuffer(b"".join(map(ids.__getitem__, some.tolist())), np.int32) for some in found]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-class _Known(dict):
-    """Ids of pre-tokens as bytes, worked out when first asked for."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.room = tokenizer, REMEMBERED
+class _Places(dict):
+    """Numbers for pre-tokens in the order in which they are first asked for."""
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.merge(piece.encode()), np.int32).tobytes()
-        if len(piece) <= LONGEST_REMEMBERED:
-            self.room -= len(piece) + len(ids) + 150  # what Python adds to an entry
-            if self.room < 0:
-                self.clear()
-                self.room = REMEMBERED
-            self[piece] = ids
-        return ids
+    def __missing__(self, piece: str) -> int:
+        place = self[piece] = len(self)
+        return place
 
 
 def _on_executors(spark: SparkSession, ranks: dict[bytes, int], pattern: str):
@@ -164,14 +193,14 @@ def encode(docs: DataFrame, text_col: str, ranks: dict[bytes, int], to: str = "t
 
     Null and empty texts have no ids. All rows and other columns stay; a column
     already called ``to`` is replaced. The strings of special tokens are
-    ordinary text. A text is held in memory while it is encoded, whatever its
-    length. The ranks are broadcast, so their size is that of the vocabulary.
+    ordinary text. A batch of texts is held in memory while it is encoded,
+    whatever their length. The ranks are broadcast, so their size is that of the vocabulary.
     """
     tokenizer = _on_executors(docs.sparkSession, ranks, pattern)
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = [tokenizer().encode(text.as_py()) for text in texts]
+        found = tokenizer().encode(texts.to_pylist())
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
 

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -27,25 +28,33 @@ def _texts():
 
 
 def test_ids_are_those_of_the_known_encoder(ranks, known):
-    own = bpe.Tokenizer(ranks)
-    for text in _texts():
-        ids = own.encode(text).tolist()
-        assert ids == known.encode_ordinary(text) and own.decode(ids) == text.encode()
-
-
-def test_memory_limit_changes_no_ids(ranks, known, monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED", 1_000)
-    own = bpe.Tokenizer(ranks)
-    text = " ".join(f"word{i % 70}" for i in range(500))
-    assert own.encode(text).tolist() == known.encode_ordinary(text) and len(own.known) < 20
-
-
-def test_queue_gives_lowest_rank_then_leftmost_place():
-    rng, queue = random.Random(1), bpe.RankQueue(70_000)
-    entries = [(rng.choice([0, 5, 255, 256, 65_536, rng.randrange(70_000)]), i) for i in range(500)]
-    for entry in rng.sample(entries, len(entries)):
-        queue.push(*entry)
-    assert [queue.pop() for _ in entries] == sorted(entries) and not queue.buckets
+    own, texts = bpe.Tokenizer(ranks), _texts()
+    for text, ids in zip(texts, own.encode(texts)):
+        assert ids.tolist() == known.encode_ordinary(text) and own.decode(ids.tolist()) == text.encode()
+
+
+def test_any_order_of_ranks():
+    rng = random.Random(5)
+    for _ in range(20):
+        tokens = {"".join(rng.choice("abc") for _ in range(rng.randrange(2, 6))).encode() for _ in range(60)}
+        order = [*(bytes([i]) for i in range(256)), *rng.sample(sorted(tokens), len(tokens))]
+        ranks = {token: i for i, token in enumerate(order)}
+        known = tiktoken.Encoding("mixed", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        texts = ["".join(rng.choice("abc") for _ in range(rng.choice([3, 10, 60]))) for _ in range(100)]
+        assert [x.tolist() for x in bpe.Tokenizer(ranks).encode(texts)] == [known.encode_ordinary(x) for x in texts]
+
+
+def test_queue_gives_the_lowest_rank_with_all_its_places():
+    rng, queue, want = random.Random(1), bpe.RankQueue(70_000), {}
+    for _ in range(20):
+        ranks = [rng.choice([0, 5, 255, 256, 65_536, rng.randrange(70_000)]) for _ in range(30)]
+        places = [rng.randrange(10**6) for _ in ranks]
+        queue.push(np.array(ranks), np.array(places))
+        for rank, place in zip(ranks, places):
+            want.setdefault(rank, []).append(place)
+        rank, found = queue.pop()
+        assert rank == min(want) and sorted(found.tolist()) == sorted(want.pop(rank))
+    assert set(queue.buckets) == set(want)
 
 
 def test_rows_and_columns_stay(spark, ranks, known):
