@@ -21,9 +21,13 @@ system per series; ``sigma`` then has the closed form
 posterior mode, which short monthly series can push to ``sigma -> 0`` by
 interpolating; ``m`` is therefore the residual degrees of freedom, ``n`` minus
 the fit's effective number of parameters (a restricted estimate), and
-``sigma`` has a floor of 0.1% of the scale. The search starts from a small
-``sigma``: from a large one the slope changes would shrink to zero at once and
-stay there. Series that have not settled after MAX_ITER rounds are logged.
+``sigma`` has a floor of 0.1% of the scale. Series that have not settled after
+MAX_ITER rounds are logged.
+
+Where a search ends depends on the ``sigma`` it starts from: from a large one,
+slope changes shrink to zero at once and stay there; from a small one, they are found
+first and dropped where noise explains them as well. Both are tried, and the one with
+the higher joint posterior density is kept.
 
 Predictions cover every given date, fitted or not. The band is
 ``yhat +/- 1.2816 sigma`` (80%), around the unclipped fit.
@@ -37,6 +41,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -51,11 +56,28 @@ CHANGEPOINT_SCALE = 0.05
 SIGMA_SD = 0.5
 BAND_Z = 1.2815515655446004  # central 80% of a normal
 SIGMA_FLOOR = 1e-3
-SIGMA_START = 0.1
+SIGMA_STARTS = (0.1, 0.001)
 MAX_ITER = 300
 TOL = 1e-6
 _DELTA_EPS = 1e-7
-_N_PARAMS = 2 + N_CHANGEPOINTS + 2 * HARMONICS
+_N_PARAMS = 2 + N_CHANGEPOINTS + 2 * HARMONICS - 1
+_CHANGES = slice(2, 2 + N_CHANGEPOINTS)
+_PRECISION = np.concatenate([np.full(2, 1.0 / TREND_SD ** 2), np.zeros(N_CHANGEPOINTS),
+                             np.full(2 * HARMONICS - 1, 1.0 / SEASON_SD ** 2)])
+
+
+@dataclass
+class Fit:
+    """A fitted series: predictions, noise, and how often and how much its slope may change.
+
+    ``change_rate`` counts possible slope changes per month of history,
+    ``change_size`` is their mean absolute size in y per month.
+    """
+
+    yhat: np.ndarray
+    noise_sd: float = np.nan
+    change_rate: float = np.nan
+    change_size: float = np.nan
 
 
 def changepoints(t_fit: np.ndarray) -> np.ndarray:
@@ -69,10 +91,13 @@ def changepoints(t_fit: np.ndarray) -> np.ndarray:
 
 
 def season(days: np.ndarray) -> np.ndarray:
-    """Fourier features of the calendar month, shape ``days.shape + (2 * HARMONICS,)``."""
-    month = days.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12
-    angle = 2.0 * np.pi * month[..., None] * np.arange(1, HARMONICS + 1) / 12
-    return np.concatenate([np.sin(angle), np.cos(angle)], axis=-1)
+    """Fourier features of the calendar month; the last sine is zero in every month and left out."""
+    angle = 2.0 * np.pi * (_months(days) % 12)[..., None] * np.arange(1, HARMONICS + 1) / 12
+    return np.concatenate([np.sin(angle[..., :-1]), np.cos(angle)], axis=-1)
+
+
+def _months(days: np.ndarray) -> np.ndarray:
+    return days.astype("datetime64[D]").astype("datetime64[M]").astype(int)
 
 
 def _design(days: np.ndarray, t: np.ndarray, cps: np.ndarray, cp_on: np.ndarray) -> np.ndarray:
@@ -83,14 +108,21 @@ def _design(days: np.ndarray, t: np.ndarray, cps: np.ndarray, cp_on: np.ndarray)
 
 def fit_predict(days: Sequence[np.ndarray], ys: Sequence[np.ndarray], fit: Sequence[np.ndarray]
                 ) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+    """:func:`fit_series` as lists of ``yhat``, ``lower`` and ``upper``, the 80% band of the noise."""
+    fits = fit_series(days, ys, fit)
+    return ([f.yhat for f in fits], [f.yhat - BAND_Z * f.noise_sd for f in fits],
+            [f.yhat + BAND_Z * f.noise_sd for f in fits])
+
+
+def fit_series(days: Sequence[np.ndarray], ys: Sequence[np.ndarray], fit: Sequence[np.ndarray]) -> list[Fit]:
     """Fit each series on its ``fit`` points with finite ``y`` and predict all its dates.
 
-    ``days`` are days since 1970-01-01 in ascending order. Returns per series
-    ``yhat``, ``lower`` and ``upper``; all NaN for series with under 2 fitted points.
+    ``days`` are days since 1970-01-01 in ascending order. All values are NaN
+    for series with under 2 fitted points.
     """
     b_count = len(days)
     if b_count == 0:
-        return [], [], []
+        return []
     lengths = np.array([len(d) for d in days])
     width = int(lengths.max())
     day = np.zeros((b_count, width))
@@ -125,51 +157,62 @@ def fit_predict(days: Sequence[np.ndarray], ys: Sequence[np.ndarray], fit: Seque
         cp_on[b, :len(s)] = 1.0
 
     x = _design(day, t, cps, cp_on)
-    theta = np.zeros((b_count, _N_PARAMS))
-    sigma2 = np.ones(b_count)
-    active = np.nonzero(fitted)[0]
-    if active.size:
-        theta[active], sigma2[active] = _posterior_mode(x[active], ys_scaled[active], w[active],
-                                                        cp_on[active])
-    pred = np.einsum("bnp,bp->bn", x, theta) * y_scale[:, None]
-    sigma = np.sqrt(sigma2) * y_scale
-    half = BAND_Z * sigma[:, None]
-    out_hat, out_lo, out_hi = [], [], []
-    for b in range(b_count):
-        n = lengths[b]
-        if fitted[b]:
-            out_hat.append(pred[b, :n])
-            out_lo.append(pred[b, :n] - half[b])
-            out_hi.append(pred[b, :n] + half[b])
-        else:
-            nan = np.full(n, np.nan)
-            out_hat.append(nan)
-            out_lo.append(nan)
-            out_hi.append(nan)
-    return out_hat, out_lo, out_hi
-
-
-def _posterior_mode(x: np.ndarray, y: np.ndarray, w: np.ndarray, cp_on: np.ndarray
-                    ) -> tuple[np.ndarray, np.ndarray]:
+    out = [Fit(np.full(n, np.nan)) for n in lengths]
+    known = np.nonzero(fitted)[0]
+    if not known.size:
+        return out
+    data = x[known], ys_scaled[known], w[known], cp_on[known]
+    theta, sigma2 = best_mode(*data)
+    pred = np.einsum("bnp,bp->bn", data[0], theta) * y_scale[known, None]
+    months = np.maximum(_months(small[known]) - _months(big[known]), 1)
+    changes = np.maximum(cp_on[known].sum(axis=1), 1)
+    size = np.abs(theta[:, _CHANGES] * cp_on[known]).sum(axis=1) / changes * y_scale[known] / months
+    for i, b in enumerate(known):
+        out[b] = Fit(pred[i, :lengths[b]], float(np.sqrt(sigma2[i]) * y_scale[b]),
+                     float(changes[i] / months[i]), float(size[i]))
+    return out
+
+
+def best_mode(x: np.ndarray, y: np.ndarray, w: np.ndarray, cp_on: np.ndarray,
+              starts: Sequence[float] = SIGMA_STARTS) -> tuple[np.ndarray, np.ndarray]:
+    """Parameters and noise variance of each series, from the start that leads to the highest density."""
+    theta, sigma2 = _posterior_mode(x, y, w, cp_on, starts[0])
+    best = log_density(x, y, w, cp_on, theta, sigma2)
+    for start in starts[1:]:
+        found = _posterior_mode(x, y, w, cp_on, start)
+        value = log_density(x, y, w, cp_on, *found)
+        better = value > best + TOL
+        theta[better], sigma2[better], best[better] = found[0][better], found[1][better], value[better]
+    return theta, sigma2
+
+
+def log_density(x: np.ndarray, y: np.ndarray, w: np.ndarray, cp_on: np.ndarray, theta: np.ndarray,
+                sigma2: np.ndarray) -> np.ndarray:
+    """Logarithm of each series' joint posterior density, but for a constant."""
+    rss = (((y - np.einsum("bnp,bp->bn", x, theta)) * w) ** 2).sum(axis=1)
+    changes = (np.abs(theta[:, _CHANGES]) * cp_on).sum(axis=1)
+    return -(rss / sigma2 + w.sum(axis=1) * np.log(sigma2) + (_PRECISION * theta ** 2).sum(axis=1)
+             + sigma2 / SIGMA_SD ** 2) / 2 - changes / CHANGEPOINT_SCALE
+
+
+def _posterior_mode(x: np.ndarray, y: np.ndarray, w: np.ndarray, cp_on: np.ndarray,
+                    start: float) -> tuple[np.ndarray, np.ndarray]:
     b_count, _, p = x.shape
     xw = x * w[:, :, None]
     gram = np.einsum("bni,bnj->bij", xw, x)
     rhs = np.einsum("bni,bn->bi", xw, y)
     n = w.sum(axis=1)
-    base = np.concatenate([np.full(2, 1.0 / TREND_SD ** 2), np.zeros(N_CHANGEPOINTS),
-                           np.full(2 * HARMONICS, 1.0 / SEASON_SD ** 2)])
     lam = 1.0 / CHANGEPOINT_SCALE
     sigma_prec = 1.0 / SIGMA_SD ** 2
-    cp_slice = slice(2, 2 + N_CHANGEPOINTS)
     diag_idx = np.arange(p)
 
     theta = np.zeros((b_count, p))
-    sigma2 = np.full(b_count, SIGMA_START ** 2)
+    sigma2 = np.full(b_count, start ** 2)
     delta_abs = np.ones((b_count, N_CHANGEPOINTS))
     todo = np.arange(b_count)
     for _ in range(MAX_ITER):
-        prec = np.broadcast_to(base, (todo.size, p)).copy()
-        prec[:, cp_slice] = np.where(cp_on[todo] > 0, lam / np.maximum(delta_abs[todo], _DELTA_EPS),
+        prec = np.broadcast_to(_PRECISION, (todo.size, p)).copy()
+        prec[:, _CHANGES] = np.where(cp_on[todo] > 0, lam / np.maximum(delta_abs[todo], _DELTA_EPS),
                                      1.0)
         a = gram[todo].copy()
         a[:, diag_idx, diag_idx] += sigma2[todo, None] * prec
@@ -186,7 +229,7 @@ def _posterior_mode(x: np.ndarray, y: np.ndarray, w: np.ndarray, cp_on: np.ndarr
         change = np.abs(new - theta[todo]).max(axis=1) + np.abs(s2 - sigma2[todo])
         theta[todo] = new
         sigma2[todo] = s2
-        delta_abs[todo] = np.abs(new[:, cp_slice])
+        delta_abs[todo] = np.abs(new[:, _CHANGES])
         todo = todo[change > TOL]
         if todo.size == 0:
             break

@@ -150,3 +150,46 @@ def test_model_recovers_any_cycle_and_a_bend(shape):
          "bend": 50.0 + 2 * i + 6 * np.maximum(i - 14, 0)}[shape]
     (yhat,), _, _ = model.fit_predict([days], [y], [np.ones(36, bool)])
     assert np.abs(yhat - y).max() <= 0.02 * np.ptp(y)
+
+
+def _two_bends(count):
+    """Exact trends with two clear bends, every second one with a cycle; not all changes can be large."""
+    rng, i = np.random.default_rng(8), np.arange(36)
+    for k in range(count):
+        first, second = rng.integers(5, 12), rng.integers(16, 25)
+        turns = rng.choice([-1, 1], 2) * rng.uniform(3, 8, 2)
+        trend = 100 + rng.normal() * 2 * i + turns[0] * np.maximum(i - first, 0) + turns[1] * np.maximum(i - second, 0)
+        yield trend + (k % 2) * 20 * rng.normal(size=12)[i % 12]
+
+
+def test_two_bends_are_recovered_with_and_without_a_cycle():
+    days, _ = _monthly()
+    series = list(_two_bends(100))
+    yhat, _, _ = model.fit_predict([days] * 100, series, [np.ones(36, bool)] * 100)
+    missed = np.array([np.abs(f - y).max() / np.ptp(y) for f, y in zip(yhat, series)])
+    assert (missed <= 0.02).mean() >= 0.9 and missed.max() <= 0.06
+
+
+def test_other_starts_lead_to_no_better_fit(monkeypatch):
+    days, i = _monthly()
+    noise = np.random.default_rng(4).normal(0, 12, (40, 36))
+    series = [*_two_bends(40), *(100 + i + noise)]
+    found = []
+    real = model.best_mode
+
+    def both(x, y, w, cp_on):
+        for starts in (model.SIGMA_STARTS, (0.3, 0.1, 0.03, 0.01, 0.003, 0.001)):
+            found.append(model.log_density(x, y, w, cp_on, *real(x, y, w, cp_on, starts)))
+        return real(x, y, w, cp_on)
+
+    monkeypatch.setattr(model, "best_mode", both)
+    model.fit_series([days] * 80, series, [np.ones(36, bool)] * 80)
+    assert np.mean(found[1] > found[0] + 0.5) <= 0.05
+
+
+def test_band_holds_its_share_of_fresh_values():
+    rng, (days, i) = np.random.default_rng(9), _monthly()
+    signal = [100 + k % 7 * i / 3 + 15 * rng.normal(size=12)[i % 12] for k in range(300)]
+    _, lo, hi = model.fit_predict([days] * 300, [s + rng.normal(0, 8, 36) for s in signal], [np.ones(36, bool)] * 300)
+    fresh = [s + rng.normal(0, 8, 36) for s in signal]
+    assert 0.65 <= np.mean([(a <= y) & (y <= b) for a, b, y in zip(lo, hi, fresh)]) <= 0.9
