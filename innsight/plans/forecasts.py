@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions.metrics import error_aggregates, round2, thousands
-from innsight.functions.months import month_title
+from innsight.functions.months import add_months, month_title
 from innsight.functions.naming import safe_name
 from innsight.operators import baseline, forecast, series
-from innsight.plans.params import AS_OF, HISTORY_MONTHS
+from innsight.operators.future_band import future_half_width
+from innsight.plans.params import AS_OF, HISTORY_MONTHS, RECENT_MONTHS
 from innsight.plans.presets import PRESET_ORDER, PRESETS, SOURCES
 from innsight.sinks.csv_reports import write_metrics_csv
 from innsight.sinks.forecast_outputs import read_forecasts, write_chart_data, write_forecasts
@@ -164,6 +165,40 @@ def forecast_holdout_accuracy(spark, root, names: Sequence[str] = ALL, **kw):
     return forecast.accuracy(packed_forecasts(spark, root, names, fit_on="train", **kw))
 
 
+def forecast_rolling_backtest(spark, root, names: Sequence[str] = ALL, *, as_of: date | None = AS_OF,
+                              hotel_codes: Sequence[str] | None = None, history: int = HISTORY_MONTHS,
+                              months: int = RECENT_MONTHS):
+    """The last ``months`` months of every series, each predicted from earlier months only.
+
+    One row per series and month, with the value a year before as a yardstick
+    and ``outside`` where the actual value lies outside the 80% band. Every
+    series is read and packed once and fitted once per month, all in one pass.
+    """
+    as_of = as_of or date.today()
+    presets = series.presets_named(names)
+    frame = series.preset_frame(_tables(spark, root), presets, as_of, history, hotel_codes)
+    origins = forecast.rolling_origins(series.pack(frame, presets, fit_partitions(spark)),
+                                       add_months(as_of, -months))
+    return forecast.backtest(forecast.fit_packed(origins, fit_on="train"))
+
+
+def forecast_future_band(spark, root, **kw):
+    """Next month's revenue per booking channel with a band that also covers changes of the trend.
+
+    See :mod:`innsight.operators.future_band`.
+    """
+    fitted = packed_forecasts(spark, root, ["forecast_channel_mix_revenue"], **kw)
+    last = F.array_max(F.transform(F.filter("pts", lambda p: p["y"].isNotNull()), lambda p: p["ds"]))
+    future = F.element_at("pts", -1)
+    ahead = F.months_between(future["ds"], last).cast("bigint")
+    half = future_half_width(F.col("noise_sd"), F.col("change_rate"), F.col("change_size"), F.col("months_ahead"))
+    return fitted.select(
+        "hotel_code", F.col("dimension").alias("channel_type"), future["ds"].alias("ds"), ahead.alias("months_ahead"),
+        future["fit"].alias("fit"), future["yhat"].alias("yhat"), *forecast.MODEL_COLUMNS).withColumn("_half", half).select(
+        "hotel_code", "channel_type", "ds", "months_ahead", "fit", "yhat", (F.col("fit") - F.col("_half")).alias("yhat_lower"),
+        (F.col("fit") + F.col("_half")).alias("yhat_upper"), *forecast.MODEL_COLUMNS)
+
+
 def chart_data(packed: DataFrame) -> DataFrame:
     """Chart content of fitted series: markers, labels, title and file names.
 
