@@ -19,7 +19,7 @@ from innsight.functions.months import add_months, month_title
 from innsight.functions.naming import safe_name
 from innsight.operators import baseline, forecast, series
 from innsight.operators.future_band import future_half_width
-from innsight.plans.params import AS_OF, HISTORY_MONTHS, RECENT_MONTHS
+from innsight.plans.params import HISTORY_MONTHS, RECENT_MONTHS, report_date
 from innsight.plans.presets import PRESET_ORDER, PRESETS, SOURCES
 from innsight.sinks.csv_reports import write_metrics_csv
 from innsight.sinks.forecast_outputs import read_forecasts, write_chart_data, write_forecasts
@@ -39,15 +39,22 @@ def fit_partitions(spark: SparkSession) -> int:
 
 
 def prepared_series(spark: SparkSession, root: str | Tables, names: Sequence[str] = ALL, *,
-                    as_of: date | None = AS_OF, hotel_codes: Sequence[str] | None = None,
+                    as_of: date | None = None, hotel_codes: Sequence[str] | None = None,
                     history: int = HISTORY_MONTHS) -> tuple[Tables, DataFrame]:
     """Series rows of the named presets with split, gate and status columns."""
     tables = _tables(spark, root)
     presets = series.presets_named(names)
-    frame = series.preset_frame(tables, presets, as_of or date.today(), history, hotel_codes)
+    frame = series.preset_frame(tables, presets, report_date(as_of), history, hotel_codes)
     return tables, series.prepare(frame, presets, partitions=fit_partitions(spark))
 
 
+def series_digest(spark: SparkSession, root: str | Tables, name: str, *, as_of: date, history: int) -> str:
+    """Number and order-free hash of a preset's monthly values: differs when the tables give other series."""
+    frame = series.preset_frame(_tables(spark, root), [PRESETS[name]], as_of, history)
+    n, total = frame.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*frame.columns).cast("decimal(38,0)"))).first()
+    return f"{n}/{total}"
+
+
 def packed_forecasts(spark: SparkSession, root: str | Tables, names: Sequence[str] = ALL, *,
                      fit_on: str = "all", **kw) -> DataFrame:
     """Fitted series of the named presets, one row per series (see ``forecast.fit_packed``)."""
@@ -165,7 +172,7 @@ def forecast_holdout_accuracy(spark, root, names: Sequence[str] = ALL, **kw):
     return forecast.accuracy(packed_forecasts(spark, root, names, fit_on="train", **kw))
 
 
-def forecast_rolling_backtest(spark, root, names: Sequence[str] = ALL, *, as_of: date | None = AS_OF,
+def forecast_rolling_backtest(spark, root, names: Sequence[str] = ALL, *, as_of: date | None = None,
                               hotel_codes: Sequence[str] | None = None, history: int = HISTORY_MONTHS,
                               months: int = RECENT_MONTHS):
     """The last ``months`` months of every series, each predicted from earlier months only.
@@ -174,7 +181,7 @@ def forecast_rolling_backtest(spark, root, names: Sequence[str] = ALL, *, as_of:
     and ``outside`` where the actual value lies outside the 80% band. Every
     series is read and packed once and fitted once per month, all in one pass.
     """
-    as_of = as_of or date.today()
+    as_of = report_date(as_of)
     presets = series.presets_named(names)
     frame = series.preset_frame(_tables(spark, root), presets, as_of, history, hotel_codes)
     origins = forecast.rolling_origins(series.pack(frame, presets, fit_partitions(spark)),
@@ -252,6 +259,7 @@ def channel_mix_metrics(accuracy_rows: DataFrame) -> DataFrame:
 def _metrics_report(spark, root, name: str, report_root: str | None, **kw):
     metrics = channel_mix_metrics(forecast_accuracy(spark, root, [name], **kw))
     if report_root is not None:
+        metrics = metrics.persist()  # so that the files and the result come from one fit
         write_metrics_csv(metrics, f"{report_root.rstrip('/')}/{PRESETS[name].metrics_folder}")
     return metrics
 
@@ -259,8 +267,8 @@ def _metrics_report(spark, root, name: str, report_root: str | None, **kw):
 def channel_mix_room_nights_metrics_csv(spark, root, *, report_root: str | None = None, **kw):
     """Rounded accuracy per hotel and booking channel of the room-nights forecast.
 
-    With ``report_root`` one CSV per hotel code is written under the preset's
-    metrics folder; nothing, with a warning, when no series is scored.
+    With ``report_root`` one CSV per hotel code is written to a new run folder under
+    the preset's metrics folder; nothing, with a warning, when no series is scored.
     """
     return _metrics_report(spark, root, "forecast_channel_mix_room_nights", report_root, **kw)
 
@@ -284,49 +292,49 @@ def series_train_test_split(spark, root, **kw):
     return series.series_rows(kept).select("hotel_code", "ds", "y", "split")
 
 
-def series_gap_fill_channel_mix(spark, root, *, as_of: date | None = AS_OF,
+def series_gap_fill_channel_mix(spark, root, *, as_of: date | None = None,
                                 hotel_codes: Sequence[str] | None = None,
                                 history: int = HISTORY_MONTHS):
     """Channel-mix revenue series with their absent months filled in as empty."""
     tables = _tables(spark, root)
     presets = [PRESETS["forecast_channel_mix_revenue"]]
-    frame = series.preset_frame(tables, presets, as_of or date.today(), history, hotel_codes)
+    frame = series.preset_frame(tables, presets, report_date(as_of), history, hotel_codes)
     return series.gap_fill(frame, presets).select(
         "hotel_code", F.col("dimension").alias("channel_type"), "ds", "y", "filled")
 
 
 def _monthly(spark, root, source, as_of, hotel_codes, history, fanout=None):
     tables = _tables(spark, root)
-    out = series.monthly_series(tables, SOURCES[source], as_of or date.today(), history,
+    out = series.monthly_series(tables, SOURCES[source], report_date(as_of), history,
                                 hotel_codes, fanout)
     return out
 
 
-def monthly_series_visit_revenue(spark, root, *, as_of=AS_OF, hotel_codes=None,
+def monthly_series_visit_revenue(spark, root, *, as_of=None, hotel_codes=None,
                                  history=HISTORY_MONTHS):
     """Website sums per hotel code and month over the history window."""
     return _monthly(spark, root, "visit_revenue", as_of, hotel_codes, history)
 
 
-def monthly_series_source_traffic(spark, root, *, as_of=AS_OF, hotel_codes=None,
+def monthly_series_source_traffic(spark, root, *, as_of=None, hotel_codes=None,
                                   history=HISTORY_MONTHS):
     """Sums per hotel code, traffic source name and month over the history window."""
     return _monthly(spark, root, "source_traffic", as_of, hotel_codes, history)
 
 
-def monthly_series_ref_domain(spark, root, *, as_of=AS_OF, hotel_codes=None,
+def monthly_series_ref_domain(spark, root, *, as_of=None, hotel_codes=None,
                               history=HISTORY_MONTHS):
     """Sums per hotel code, referring domain and month over the history window."""
     return _monthly(spark, root, "ref_domain", as_of, hotel_codes, history)
 
 
-def monthly_series_channel_mix(spark, root, *, as_of=AS_OF, hotel_codes=None,
+def monthly_series_channel_mix(spark, root, *, as_of=None, hotel_codes=None,
                                history=HISTORY_MONTHS):
     """Sums per hotel code, booking channel name and month over the history window."""
     return _monthly(spark, root, "channel_mix", as_of, hotel_codes, history)
 
 
-def monthly_series_ref_domain_parity(spark, root, *, as_of=AS_OF, hotel_codes=None,
+def monthly_series_ref_domain_parity(spark, root, *, as_of=None, hotel_codes=None,
                                      history=HISTORY_MONTHS):
     """Referring-domain sums multiplied by the row count of ``traffic_source``.
 

@@ -8,16 +8,19 @@ report write it when given ``report_root``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.functions.months import parse_months, trailing_months
-from innsight.operators import audit, hotels
+from innsight.functions.months import month_start, parse_months, trailing_months
+from innsight.operators import audit, feed_health, hotels
 from innsight.plans.feeds import FEED_ORDER, FEEDS
-from innsight.plans.params import AD_PRODUCTS, AS_OF, CUSTOM_MONTHS, RECENT_MONTHS
+from innsight.plans.params import CUSTOM_MONTHS, RECENT_MONTHS, report_date
+from innsight.session import shared_dir
 from innsight.sinks.csv_reports import write_missing_months_csv
 from innsight.sources.tables import Tables
 
@@ -64,20 +67,20 @@ def hotel_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- audits
 
-def run_audit(spark: SparkSession, root: str | Tables, feed: str, *, as_of: date | None = AS_OF,
+def run_audit(spark: SparkSession, root: str | Tables, feed: str, *, as_of: date | None = None,
               months: Sequence[str] | None = None, sources: Sequence[str] | None = None,
               report_root: str | None = None) -> DataFrame:
     """Gaps of one feed as ``(hotel_code, month)``.
 
     With ``months`` (``'YYYY-MM'`` strings, repeats kept) the custom months are
     audited, else the ``RECENT_MONTHS`` complete months before ``as_of``
-    (``None`` means today). Month strings are validated before any table is read.
+    (today, if not given). Month strings are validated before any table is read.
     With ``report_root`` the code-to-months summary CSV is written to the feed's
     report folder, replacing an earlier one.
     """
     custom = months is not None
     month_starts = (parse_months(months) if custom
-                    else trailing_months(as_of or date.today(), RECENT_MONTHS))
+                    else trailing_months(report_date(as_of), RECENT_MONTHS))
     tables = _tables(spark, root)
     gaps = audit.missing_months(tables, FEEDS[feed], month_starts, sources)
     if report_root is not None:
@@ -156,45 +159,45 @@ def missing_display_ads_custom(spark, root, months=CUSTOM_MONTHS, **kw):
     return run_audit(spark, root, "display_ads", months=months, **kw)
 
 
-def missing_ota_recent(spark, root, sources=AD_PRODUCTS, **kw):
+def missing_ota_recent(spark, root, sources=None, **kw):
     """Recent months without an OTA entry from the chosen ad products."""
     return run_audit(spark, root, "ota", sources=sources, **kw)
 
 
-def missing_ota_custom(spark, root, months=CUSTOM_MONTHS, sources=AD_PRODUCTS, **kw):
+def missing_ota_custom(spark, root, months=CUSTOM_MONTHS, sources=None, **kw):
     """Listed months without an OTA entry from the chosen ad products."""
     return run_audit(spark, root, "ota", months=months, sources=sources, **kw)
 
 
-def missing_metasearch_recent(spark, root, sources=AD_PRODUCTS, **kw):
+def missing_metasearch_recent(spark, root, sources=None, **kw):
     """Recent months without a METASEARCH entry from the chosen ad products."""
     return run_audit(spark, root, "metasearch", sources=sources, **kw)
 
 
-def missing_metasearch_custom(spark, root, months=CUSTOM_MONTHS, sources=AD_PRODUCTS, **kw):
+def missing_metasearch_custom(spark, root, months=CUSTOM_MONTHS, sources=None, **kw):
     """Listed months without a METASEARCH entry from the chosen ad products."""
     return run_audit(spark, root, "metasearch", months=months, sources=sources, **kw)
 
 
-def missing_sponsored_listing_recent(spark, root, sources=AD_PRODUCTS, **kw):
+def missing_sponsored_listing_recent(spark, root, sources=None, **kw):
     """Recent months without a SPONSORED LISTING entry from the chosen ad products."""
     return run_audit(spark, root, "sponsored_listing", sources=sources, **kw)
 
 
-def missing_sponsored_listing_custom(spark, root, months=CUSTOM_MONTHS, sources=AD_PRODUCTS,
+def missing_sponsored_listing_custom(spark, root, months=CUSTOM_MONTHS, sources=None,
                                      **kw):
     """Listed months without a SPONSORED LISTING entry from the chosen ad products."""
     return run_audit(spark, root, "sponsored_listing", months=months, sources=sources, **kw)
 
 
-def missing_months_summary(spark, root, *, as_of: date | None = AS_OF):
+def missing_months_summary(spark, root, *, as_of: date | None = None):
     """The website audit rolled up to one ascending month list per hotel code."""
-    months = trailing_months(as_of or date.today(), RECENT_MONTHS)
+    months = trailing_months(report_date(as_of), RECENT_MONTHS)
     return audit.missing_months_summary(
         audit.missing_months(_tables(spark, root), FEEDS["visit_revenue"], months))
 
 
-def missing_months_csv(spark, root, *, as_of: date | None = AS_OF,
+def missing_months_csv(spark, root, *, as_of: date | None = None,
                        report_path: str | None = None):
     """The website audit summary as report lines; written as one CSV when given a path."""
     lines = audit.summary_lines(missing_months_summary(spark, root, as_of=as_of))
@@ -203,12 +206,12 @@ def missing_months_csv(spark, root, *, as_of: date | None = AS_OF,
     return lines
 
 
-def missing_months_all_feeds(spark, root, *, as_of: date | None = AS_OF,
+def missing_months_all_feeds(spark, root, *, as_of: date | None = None,
                              sources: Mapping[str, Sequence[str] | None] | None = None,
                              report_root: str | None = None):
     """All ten recent audits in one plan, tagged by feed: ``(feed, hotel_code, month)``."""
     tables = _tables(spark, root)
-    months = trailing_months(as_of or date.today(), RECENT_MONTHS)
+    months = trailing_months(report_date(as_of), RECENT_MONTHS)
     feeds = [FEEDS[n] for n in FEED_ORDER]
     result = audit.missing_months_by_feed(tables, feeds, months, sources)
     if report_root is not None:
@@ -221,11 +224,11 @@ def missing_months_all_feeds(spark, root, *, as_of: date | None = AS_OF,
     return result
 
 
-def feed_coverage_matrix(spark, root, *, as_of: date | None = AS_OF,
+def feed_coverage_matrix(spark, root, *, as_of: date | None = None,
                          sources: Mapping[str, Sequence[str] | None] | None = None):
     """Per active hotel and recent month, whether each of the ten feeds has usable data."""
     tables = _tables(spark, root)
-    months = trailing_months(as_of or date.today(), RECENT_MONTHS)
+    months = trailing_months(report_date(as_of), RECENT_MONTHS)
     return audit.coverage_matrix(tables, [FEEDS[n] for n in FEED_ORDER], months, sources)
 
 
@@ -237,7 +240,7 @@ def missing_months_custom_all_feeds(spark, root, *, months: Sequence[str] = CUST
     return audit.missing_months_by_feed(_tables(spark, root), feeds, month_starts, sources)
 
 
-def feed_coverage_rate(spark, root, *, as_of: date | None = AS_OF,
+def feed_coverage_rate(spark, root, *, as_of: date | None = None,
                        sources: Mapping[str, Sequence[str] | None] | None = None):
     """Per feed and recent month, how many active hotels have usable data, and the share.
 
@@ -252,9 +255,9 @@ def feed_coverage_rate(spark, root, *, as_of: date | None = AS_OF,
         (F.count_if(F.col("present")) / F.count(F.lit(1))).alias("share_present"))
 
 
-def hotel_month_grid(spark, root, *, as_of: date | None = AS_OF):
+def hotel_month_grid(spark, root, *, as_of: date | None = None):
     """Every expected cell of a recent audit: active hotel times recent month."""
-    months = trailing_months(as_of or date.today(), RECENT_MONTHS)
+    months = trailing_months(report_date(as_of), RECENT_MONTHS)
     return audit.hotel_month_grid(_tables(spark, root)["hotel"], months)
 
 
@@ -278,3 +281,36 @@ def zero_activity_months(spark, root):
     """Hotel-months whose website, traffic-source or referring-domain sums are all zero."""
     feeds = [FEEDS["visit_revenue"], FEEDS["source_traffic"], FEEDS["ref_domain"]]
     return audit.zero_activity_months(_tables(spark, root), feeds)
+
+
+# --------------------------------------------------------------------------- feed health
+
+def feed_outages(spark, root, *, as_of: date | None = None):
+    """Every run of months without usable data per active hotel and feed since the hotel opened."""
+    return feed_health.outages(_tables(spark, root), [FEEDS[n] for n in FEED_ORDER], month_start(report_date(as_of)))
+
+
+def feed_quarantine(spark, root, *, out_dir: str | None = None):
+    """Check every row of the five fact feeds, part them into clean and set aside, and count them by month.
+
+    Clean rows go to ``<out_dir>/run=<id>/clean/<table>`` with their columns
+    unchanged, the others to ``.../aside/<table>`` with all their ``reasons``.
+    Without ``out_dir`` a new folder in the session's shared folder takes them.
+    Rows without values stay clean, as audits may count their month as present.
+    """
+    tables = _tables(spark, root)
+    folder = f"{(out_dir or shared_dir(spark)).rstrip('/')}/run={uuid.uuid4().hex}"
+    counts = []
+    for table in feed_health.FACTS:
+        feed_health.checked_rows(tables, table).write.parquet(f"{folder}/checked/{table}")
+        checked = spark.read.parquet(f"{folder}/checked/{table}")
+        feed_health.clean_rows(checked).write.parquet(f"{folder}/clean/{table}")
+        feed_health.rows_set_aside(checked).write.parquet(f"{folder}/aside/{table}")
+        counts.append(feed_health.quarantine_counts(checked, table))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def late_data_triangle(spark, root, *, as_of: date | None = None):
+    """How much of each month's revenue was known at each later month end, per website feed."""
+    feeds = ("visit_revenue", "channel_mix", "source_traffic", "top_ref_domain")
+    return feed_health.late_data(_tables(spark, root), dict.fromkeys(feeds, "revenue"), month_start(report_date(as_of)))

@@ -1,25 +1,25 @@
-"""Default parameters of the packaged jobs.
-
-Every job also takes these as keyword arguments; the defaults describe one
-reporting run so that each job can be started with only a session and a table
-folder.
-"""
+"""Default parameters of the packaged jobs; every job also takes them as keyword arguments."""
 
 from __future__ import annotations
 
 from datetime import date
 
-# Report date: mid-January 2025. Recent audits then cover July to December 2024,
-# and forecasts the 36 complete months January 2022 to December 2024; January
-# 2025 is the current, incomplete month.
-AS_OF = date(2025, 1, 15)
-
-# Month list of the custom audits.
+# Month list of the custom audits, unless another is given.
 CUSTOM_MONTHS = ("2023-12", "2024-01", "2024-03")
 
-# Ad products the source-filtered audits keep by default.
-AD_PRODUCTS = ("Roomseeker TravelAds",)
-
 # Months in a recent audit and in a forecast history.
 RECENT_MONTHS = 6
 HISTORY_MONTHS = 36
+
+_fixed: date | None = None
+
+
+def report_date(as_of: date | None = None) -> date:
+    """The date reports count back from: ``as_of``, else the one fixed for this process, else today."""
+    return as_of or _fixed or date.today()
+
+
+def fix_report_date(day: date | None) -> None:
+    """Let all jobs of this process count back from ``day``, as for a rerun of old reports; None ends that."""
+    global _fixed
+    _fixed = day

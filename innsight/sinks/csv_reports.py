@@ -11,6 +11,7 @@ Spark write.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame
@@ -70,21 +71,30 @@ def write_missing_months_csv(lines: DataFrame, path: str) -> str:
     return write_single_csv(out.orderBy(out["Hotel Code"].asc_nulls_last()), path)
 
 
-def write_metrics_csv(metrics: DataFrame, folder: str) -> bool:
-    """One CSV per hotel code under ``folder/hotel_code=<code>/``, headed
-    ``Hotel Code,Channel Type,MAE,RMSE,MAPE (%)``.
+def write_metrics_csv(metrics: DataFrame, folder: str) -> str | None:
+    """One file ``<hotel code>/evaluation_metrics.csv`` per hotel code in a new folder ``run=<id>`` of ``folder``.
 
-    Only the hotels present are replaced. Writes nothing and logs a warning when
-    there are no metrics.
+    Headed ``Hotel Code,Channel Type,MAE,RMSE,MAPE (%)``. Ids sort by time, so the
+    last folder holds the latest reports, and no hotel that is no longer scored.
+    Returns the new folder; without metrics, writes nothing and logs a warning.
     """
-    if metrics.isEmpty():
-        log.warning("no evaluation metrics to export to %s", folder)
-        return False
     out = metrics.select(
-        metrics["hotel_code"].alias("hotel_code"),
-        metrics["hotel_code"].alias("Hotel Code"),
-        metrics["channel_type"].alias("Channel Type"),
-        metrics["mae"].alias("MAE"), metrics["rmse"].alias("RMSE"),
-        metrics["mape"].alias("MAPE (%)"))
-    write_csv_folder(out.repartition("hotel_code"), folder, ["hotel_code"], dynamic=True)
-    return True
+        metrics["hotel_code"], metrics["hotel_code"].alias("Hotel Code"), metrics["channel_type"].alias("Channel Type"),
+        metrics["mae"].alias("MAE"), metrics["rmse"].alias("RMSE"), metrics["mape"].alias("MAPE (%)"))
+    spark = metrics.sparkSession
+    jvm, top, fs, _ = _fs(spark, f"{folder.rstrip('/')}/run={time.time_ns()}-{uuid.uuid4().hex[:8]}")
+    staging = jvm.org.apache.hadoop.fs.Path(top, "._staging")
+    write_csv_folder(out.repartition("hotel_code"), staging.toString(), ["hotel_code"])
+    hotels = [s.getPath() for s in fs.listStatus(staging) if s.isDirectory()]
+    # One small file per hotel of the registry; the rows were written by the tasks.
+    for hotel in hotels:
+        part = next(s.getPath() for s in fs.listStatus(hotel) if s.getPath().getName().startswith("part-"))
+        target = jvm.org.apache.hadoop.fs.Path(top, hotel.getName().removeprefix("hotel_code="))
+        fs.mkdirs(target)
+        fs.rename(part, jvm.org.apache.hadoop.fs.Path(target, "evaluation_metrics.csv"))
+    if hotels:
+        fs.delete(staging, True)  # made above, in this call
+        return top.toString()
+    fs.delete(top, True)  # made above, in this call, and empty
+    log.warning("no evaluation metrics to export to %s", folder)
+    return None

@@ -1,5 +1,6 @@
 import math
 import os
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from innsight.plans.params import fix_report_date
 from innsight.sources.schemas import SCHEMAS
 
 
@@ -17,6 +19,14 @@ def data_dir() -> Path:
     return Path(root)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def report_day():
+    """The tables end in the month of this day."""
+    fix_report_date(date(2025, 1, 15))
+    yield
+    fix_report_date(None)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[*]")

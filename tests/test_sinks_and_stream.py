@@ -52,14 +52,19 @@ def test_audit_writes_its_report_folder(spark, sf001, tmp_path):
 
 def test_metrics_files_per_hotel(spark, sf001, tmp_path):
     metrics = forecasts.channel_mix_room_nights_metrics_csv(spark, sf001)
-    assert write_metrics_csv(metrics, str(tmp_path / "m"))
-    folders = [p for p in (tmp_path / "m").iterdir() if p.name.startswith("hotel_code=")]
-    assert len(folders) == metrics.select("hotel_code").distinct().count()
-    first = next(folders[0].glob("part-*.csv")).read_text().splitlines()[0]
-    assert first == "Hotel Code,Channel Type,MAE,RMSE,MAPE (%)"
+    write_metrics_csv(metrics, str(tmp_path / "m"))
+    (run,) = (tmp_path / "m").iterdir()
+    files = {p.parent.name: p.read_text().splitlines() for p in run.glob("*/evaluation_metrics.csv")}
+    assert {c: len(lines) - 1 for c, lines in files.items()} == {
+        r.hotel_code: r["count"] for r in metrics.groupBy("hotel_code").count().collect()}
+    assert {lines[0] for lines in files.values()} == {"Hotel Code,Channel Type,MAE,RMSE,MAPE (%)"}
+    one = metrics.where(F.col("hotel_code") == min(files))
+    latest = write_metrics_csv(one, str(tmp_path / "m"))
+    assert latest.endswith(max(p.name for p in (tmp_path / "m").iterdir()))
+    assert [p.name for p in Path(latest.removeprefix("file:")).iterdir() if not p.name.startswith(".")] == [min(files)]
     empty = metrics.where(F.lit(False))
     assert not write_metrics_csv(empty, str(tmp_path / "none"))
-    assert not (tmp_path / "none").exists()
+    assert not any((tmp_path / "none").iterdir())
 
 
 def _vr(hotel_id, day, traffic, revenue):
@@ -195,6 +200,12 @@ def test_written_forecasts_follow_the_run(spark, tmp_path):
     assert written() == {"0012345": 1, "BBBBBBB": 2}
     assert write_forecasts(spark, one, out, [name], **february) == [name]
     assert written() == {"0012345": 2}
+    # In the same month: other values redo the preset, and a chosen hotel without series leaves nothing.
+    more = tables(spark, hotel=[hotel(1, "0012345"), hotel(2, "BBBBBBB")], visit_revenue=rows)
+    assert write_forecasts(spark, more, out, [name], **february) == [name]
+    assert write_forecasts(spark, more, out, [name], **february) == []
+    assert write_forecasts(spark, one, out, [name], hotel_codes=["BBBBBBB"], **february) == [name]
+    assert written() == {"0012345": 2}
 
 
 def test_chart_data_folders(spark, sf001, tmp_path):
@@ -211,7 +222,7 @@ def test_chart_data_folders(spark, sf001, tmp_path):
 def test_metrics_report_job(spark, sf001, tmp_path):
     forecasts.channel_mix_revenue_metrics_csv(spark, sf001, report_root=str(tmp_path))
     folder = tmp_path / "brandDotCom/prophet/channelMix/revenue"
-    assert any(p.name.startswith("hotel_code=") for p in folder.iterdir())
+    assert any(folder.glob("run=*/*/evaluation_metrics.csv"))
 
 
 def test_all_feeds_write_each_report(spark, sf001, tmp_path):
