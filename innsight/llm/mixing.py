@@ -2,10 +2,11 @@
 
 Every source gets a target number of words. Dividing it by the source's words
 gives the copies each document should have on average: the whole part is
-allotted to every document, and the rest is drawn by Pareto sampling. Each
-document has a random number u from its id; documents are ranked by the odds
-u / (1 - u) divided by the odds of their inclusion, and taken in that order
-until the source has the words it still needs.
+allotted to every document, and the rest is drawn by Pareto sampling. The odds of
+a document's inclusion grow with its size. Each document has a random number u
+from its id; documents are ranked by the odds u / (1 - u) divided by the odds of
+their inclusion, and taken in that order while they fit into the words the source
+still needs. The one later document that fits best fills what is left.
 
 The cut in that order is found from sums per source and slice of the order,
 then within one slice, so no source is ever sorted in one task. What comes out
@@ -74,42 +75,51 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
         ((F.shiftrightunsigned(draw, 12) + 0.5) / float(1 << 52)).alias("u")))
     drawn = stored(sized.select("_m.*"))
-    targets = stored(source_targets(weigh(drawn.groupBy("source").agg(F.sum("size").alias("source_size"))),
-                                    share, most_copies))
+    totals = stored(drawn.groupBy("source").agg(F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("texts")))
+    targets = stored(source_targets(weigh(totals.drop("texts")), share, most_copies))
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = (targets.withColumn("whole", F.floor(copies)).withColumn("odds_of", copies - F.floor(copies))
-            .select(F.col("source").alias("of"), "source_size", "target", "whole", "odds_of",
-                    (F.col("odds_of") * F.col("source_size")).alias("needed")))
+    part = copies - F.floor(copies)
+    plan = (targets.join(totals.select(F.col("source").alias("of"), "texts"), F.expr("source <=> of"))
+            .select("of", "source_size", "target", F.floor(copies).alias("whole"), (part * F.col("source_size")).alias("needed"),
+                    # Odds of inclusion for each word of a document; a text of average size has those of the part.
+                    F.when(part > 0, part / (1 - part) * F.col("texts") / F.col("source_size")).alias("odds_by_word")))
     plan = broadcast_if_small(stored(plan))
     same_source = F.expr("source <=> of")
 
-    # Odds grow with u, so slices of u are slices of the Pareto order within a source.
-    ranked = (drawn.where("size > 0").join(plan, same_source).where("odds_of > 0")
-              .select("source", "size", "u", "odds_of", "needed", F.floor(F.col("u") * SLICES).alias("slice")))
+    ranked = (drawn.where("size > 0").join(plan, same_source).where("odds_by_word > 0")
+              .select("source", "size", "needed", _rank(F.col("u"), F.col("size"), F.col("odds_by_word")).alias("rank"))
+              .withColumn("slice", F.floor(F.col("rank") * SLICES)))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
     slices = ranked.groupBy("source", "slice", "needed").agg(F.sum("size").alias("words")).withColumn("upto", upto)
     cuts = broadcast_if_small(stored(
         slices.where("upto > needed").groupBy(F.col("source").alias("of"))
         .agg(F.min(F.struct("slice", (F.col("upto") - F.col("words")).alias("before"))).alias("cut"))))
-    running = Window.partitionBy("source").orderBy("rank", "size").rowsBetween(Window.unboundedPreceding, 0)
-    last = (ranked.join(cuts, same_source & F.expr("slice = cut.slice"))
-            .withColumn("rank", _pareto(F.col("u"), F.col("odds_of")))
-            .withColumn("upto", F.col("cut.before") + F.sum("size").over(running))
-            .where("upto - size / 2 <= needed").groupBy("source").agg(F.max("rank").alias("last")))
+    # Rows of equal rank are taken together.
+    running = Window.partitionBy("source").orderBy("rank")
+    last = stored(ranked.join(cuts, same_source & F.expr("slice = cut.slice"))
+                  .withColumn("upto", F.col("cut.before") + F.sum("size").over(running)).where("upto <= needed")
+                  .groupBy("source").agg(F.max("rank").alias("last"), F.max("upto").alias("taken")))
     # Where no document of that slice fits, all earlier slices are taken; without a cut, all are.
     ends = (plan.join(cuts.withColumnRenamed("of", "source"), same_source, "left").drop("source")
-            .join(last, same_source, "left")
-            .withColumn("last", F.when(F.col("cut").isNull(), float("inf")).when(F.col("odds_of") > 0, F.coalesce(
-                "last", _pareto(F.col("cut.slice") / SLICES, F.col("odds_of"))))))
-    ends = broadcast_if_small(stored(ends.select(
-        F.struct("of", "source_size", "target", "whole", "odds_of", "last").alias("_s"))))
-    drawn_too = F.when(F.col("_s.odds_of") > 0, _pareto(F.col("_m.u"), F.col("_s.odds_of")) <= F.col("_s.last"))
+            .join(last, same_source, "left").drop("source")
+            .withColumn("last", F.when(F.col("cut").isNull(), 1.0).otherwise(F.coalesce("last", F.col("cut.slice") / SLICES - 1e-15)))
+            .withColumn("left", F.when(F.col("cut").isNotNull(), F.col("needed") - F.coalesce("taken", "cut.before"))))
+    ends = broadcast_if_small(stored(ends))
+    # The document that brings the source closest to its target, if any does.
+    later = (ranked.drop("needed").join(ends, same_source).where("rank > last and abs(size - left) < left")
+             .groupBy("source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("left")).alias("off"), "rank")).alias("best")))
+    ends = ends.join(later, same_source, "left").select(F.struct(
+        "of", "source_size", "target", "whole", "odds_by_word", "last", F.col("best.rank").alias("extra")).alias("_s"))
+    ends = broadcast_if_small(stored(ends))
+    rank = _rank(F.col("_m.u"), F.col("_m.size"), F.col("_s.odds_by_word"))
+    drawn_too = (F.col("_s.odds_by_word") > 0) & ((rank <= F.col("_s.last")) | rank.eqNullSafe(F.col("_s.extra")))
     taken = F.when(F.col("_m.size") > 0, F.col("_s.whole") + F.when(drawn_too, 1).otherwise(0)).otherwise(0)
     return (sized.join(ends, F.col("_m.source").eqNullSafe(F.col("_s.of")))
             .withColumn("mix", F.struct("_m.size", "_s.source_size", "_s.target", taken.cast("int").alias("copies")))
             .drop("_m", "_s"))
 
 
-def _pareto(u: Column, inclusion: Column) -> Column:
-    """Random odds divided by the odds of inclusion."""
-    return (u / (1 - u)) / (inclusion / (1 - inclusion))
+def _rank(u: Column, size: Column, odds_by_word: Column) -> Column:
+    """Random odds divided by the odds of inclusion, brought between 0 and 1."""
+    ratio = u / (1 - u) / (size * odds_by_word)
+    return ratio / (1 + ratio)

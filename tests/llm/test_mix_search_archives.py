@@ -29,12 +29,40 @@ def test_mix_meets_its_targets(spark):
     for s, target in want.items():
         mine = [r for r in out if r.source == s]
         assert abs(mine[0].target - target) < 1e-6 * target
-        assert abs(sum(r.copies * r["size"] for r in mine) - target) <= 60
+        assert abs(sum(r.copies * r["size"] for r in mine) - target) <= 1
     assert max(r.copies for r in out) <= 3 and all(r.copies == 0 for r in out if r["size"] == 0)
     assert sorted(map(str, out)) == sorted(map(str, mixing.mix(docs).select("doc_id", "source", "mix.*").collect()))
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_draw_matches_plain_pareto_sampling(spark):
+    rng = np.random.default_rng(2)
+    sizes = [int(n) for n in [*rng.integers(1, 40, 400), 900, 900, 2_000]]
+    docs = spark.createDataFrame([(i, "w " * n, s, "clash") for s in ("a", "b") for i, n in enumerate(sizes)],
+                                 "doc_id long, text string, source string, size string")
+    rows = mixing.mix(docs.union(docs.where("doc_id = 5"))).select("doc_id", "source", "size", "mix.copies", F.shiftrightunsigned(
+        F.xxhash64(F.col("doc_id").cast("string"), F.lit(7)), 12).alias("draw"), F.col("mix.size").alias("n"), "mix.target").collect()
+    assert len(rows) == 2 * len(sizes) + 2 and {r["size"] for r in rows} == {"clash"}
+    for source in ("a", "b"):
+        mine = [r for r in rows if r.source == source]
+        whole, needed = divmod(mine[0].target, sum(r.n for r in mine))
+        odds = lambda r: (r.draw + 0.5) / 2**52 / (1 - (r.draw + 0.5) / 2**52) / r.n
+        taken, words, later = set(), 0, []
+        for rank in sorted({odds(r) for r in mine}):
+            group = [r for r in mine if odds(r) == rank]
+            if not later and words + sum(r.n for r in group) <= needed:
+                taken, words = taken | {r.doc_id for r in group}, words + sum(r.n for r in group)
+            else:
+                later.append(group[0])
+        left = needed - words
+        best = min(later, key=lambda r: (abs(r.n - left), odds(r)))
+        if abs(best.n - left) < left:
+            taken.add(best.doc_id)
+        assert {r.doc_id for r in mine if r.copies > whole} == taken and {r.copies for r in mine} <= {whole, whole + 1}
+    short, long = (np.mean([r.copies for r in rows if r.source == "a" and lo <= r.n < hi]) for lo, hi in ((1, 10), (30, 40)))
+    assert long > short
+
+
 def test_words_are_split_at_ascii_whitespace(spark):
     texts = ["", " ", "a", " a\t\x0bb\r\n", "a b c", None]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(mixing.word_count(F.col("text"))).collect()
