@@ -93,15 +93,39 @@ def _values() -> Column:
         F.slice("words", begin(k) + 1, begin(k + 1) - begin(k)), " "))
 
 
+def _bare(word: Column) -> Column:
+    """A word in lower case, without punctuation at its ends."""
+    return F.regexp_replace(F.lower(word), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+
+
+def short_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``(doc_id, item_id)`` where a text holds all words of an item in a row.
+
+    Both have columns ``id`` and ``text``. For items too short for a window; with
+    placeholders, so few words would match anything. There is one pass over a
+    text for each length among the items, and none without such items.
+    """
+    words = F.filter(F.transform(F.split(_spaced("text"), " "), _bare), lambda w: w != "")
+    items = stored(items.select(F.col("id").alias("item_id"), words.alias("item")).where(F.size("item") > 0))
+    lengths = [r.n for r in items.select(F.size("item").alias("n")).distinct().collect()]
+    if not lengths:
+        return items.select(F.col("item_id").alias("doc_id"), "item_id")
+    runs = F.flatten(F.array(*[F.when(F.size("words") >= n, F.transform(
+        F.sequence(F.lit(1), F.size("words") - n + 1), lambda i: F.slice("words", i, F.lit(n))))
+        .otherwise(F.array().cast("array<array<string>>")) for n in lengths]))
+    return (docs.select(F.col("id").alias("doc_id"), words.alias("words")).select("doc_id", F.explode(runs).alias("item"))
+            .join(broadcast_if_small(items), "item").select("doc_id", "item_id").distinct())
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
           item_col: str = "item_id", item_text_col: str = "text", similarity: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark item: ``(doc_id, item_id, share, exact)``.
 
     ``share`` is the part of the item's windows found in the document with
     consistent slots, at least ``similarity``; ``exact`` says that all slot
-    values are the item's own. Null texts and rows without id match nothing, and
-    so do items and documents of fewer than five words. Rows that repeat an id
-    count as one text.
+    values are the item's own. An item whose template has fewer than five parts has
+    to occur word for word. Null texts, texts without words and rows without id
+    match nothing. Rows that repeat an id count as one text.
     """
     template = template_of(benchmark, item_text_col)
     items = stored(windows(benchmark, item_col, item_text_col, template).where("id is not null").select(
@@ -110,10 +134,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text
     wanted = broadcast_if_small(stored(items.select("hash").distinct()))
     found = (windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, template).join(wanted, "hash", "left_semi")
              .select(F.col("id").alias("doc_id"), "at", "hash", _values().alias("doc_words")))
-    bare = lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
     slots = F.filter(F.zip_with(
         F.col("masked"), F.arrays_zip("item_words", "doc_words"),
-        lambda m, w: F.when(m.rlike("[0-9]"), F.struct(bare(w["item_words"]).alias("item"), bare(w["doc_words"]).alias("doc")))),
+        lambda m, w: F.when(m.rlike("[0-9]"), F.struct(_bare(w["item_words"]).alias("item"), _bare(w["doc_words"]).alias("doc")))),
         lambda s: s.isNotNull())
     # Windows of one occurrence lie at the same distance from those of the item.
     occurrences = (found.join(items, "hash").withColumn("slots", slots)
@@ -127,5 +150,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text
     own = F.when(F.forall("slots", lambda s: s["item"] == s["doc"]), F.col("places"))
     matched = (occurrences.groupBy("doc_id", "item_id").agg(covered("places").alias("found"), covered(own).alias("own"))
                .withColumn("exact", F.col("own") == F.col("found")))
-    return (matched.join(sizes, "item_id").withColumn("share", F.col("found") / F.col("n"))
+    long = (matched.join(sizes, "item_id").withColumn("share", F.col("found") / F.col("n"))
             .where(F.col("share") >= similarity).select("doc_id", "item_id", "share", "exact"))
+    short = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).where(
+        "id is not null and text is not null").join(sizes, F.col("id") == F.col("item_id"), "left_anti")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
+    return long.unionByName(short_leaks(texts, short).select(
+        "doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(True).alias("exact")))

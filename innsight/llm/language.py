@@ -34,28 +34,28 @@ def labelled_sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
 class Model:
     """Log frequencies per language: ``words`` and, by their length, character ``grams``."""
 
-    def __init__(self, languages: list[str], counts: list[tuple[str, int, list[int]]]):
+    def __init__(self, languages: list[str], grams: list[tuple[int, str]], counts: np.ndarray):
         self.languages = languages
-        self.known: dict[tuple[int, str], np.ndarray] = {}
+        sizes = np.array([size for size, _ in grams], int)
         totals = np.zeros((LONGEST + 1, len(languages)))
-        for _, size, n in counts:
-            totals[size] += n
-        for gram, size, n in counts:
-            share = (np.array(n) + 0.1) / (totals[size] + 1)
-            self.known[size, gram] = np.log(share)
+        np.add.at(totals, sizes, counts)
+        self.scores = np.log((counts + 0.1) / (totals[sizes] + 1))
+        self.known = {gram: i for i, gram in enumerate(grams)}
         self.memory: dict[str, np.ndarray] = {}
         self.nothing = np.zeros(len(languages))
 
     def word(self, word: str) -> np.ndarray:
         """Scores of a lower-case word, relative to their mean."""
-        score = self.known.get((0, word))
-        if score is None:
+        place = self.known.get((0, word))
+        if place is not None:
+            score = self.scores[place]
+        else:
             framed = f" {word} "
             for size in range(min(LONGEST, len(framed)), 0, -1):
                 found = [x for i in range(len(framed) - size + 1)
                          if (x := self.known.get((size, framed[i:i + size]))) is not None]
                 if found:
-                    score = np.mean(found, axis=0)
+                    score = self.scores[found].mean(axis=0)
                     break
             else:
                 return self.nothing
@@ -80,13 +80,11 @@ class Model:
         return self.languages[best], float(1 / odds.sum())
 
 
-def fit(rows: DataFrame, id_col: str, text_col: str, language_col: str, *, sample: int = 20_000,
-        words: int = 100_000, grams: int = 100_000) -> Model:
+def fit(rows: DataFrame, id_col: str, text_col: str, language_col: str, *, sample: int = 5_000) -> Model:
     """Count words and n-grams in at most ``sample`` labelled rows.
 
-    The model keeps the ``words`` most frequent words and ``grams`` most
-    frequent n-grams, so its size is bounded. Rows without text or language are
-    left out.
+    The model keeps all their words and n-grams; ``sample`` bounds its size. Rows
+    without text or language are left out.
     """
     known = labelled_sample(rows.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull()),
                             id_col, sample)
@@ -103,16 +101,12 @@ def fit(rows: DataFrame, id_col: str, text_col: str, language_col: str, *, sampl
     each = [F.sum(F.when(F.col("language") == x, F.col("count")).otherwise(0)).alias(f"n{i}")
             for i, x in enumerate(languages)]
 
-    def frequent(counts: DataFrame, most: int) -> list:
-        total = sum((F.col(f"n{i}") for i in range(len(languages))), F.lit(0))
-        return [(r.gram, r["size"], list(r)[2:]) for r in counts.orderBy(
-            F.desc(total), "size", "gram").limit(most).collect()]
-
     if not languages:
-        return Model([], [])
-    return Model(languages, frequent(token.select("language", "count", F.col("word").alias("gram"), F.lit(0).alias(
-        "size")).groupBy("gram", "size").agg(*each), words) + frequent(
-            pieces.groupBy("gram", "size").agg(*each), grams))
+        return Model([], [], np.empty((0, 0)))
+    words = token.select("language", "count", F.col("word").alias("gram"), F.lit(0).alias("size"))
+    counts = words.unionByName(pieces).groupBy("size", "gram").agg(*each).toPandas()
+    return Model(languages, list(zip(counts["size"].tolist(), counts["gram"])),
+                 counts.drop(columns=["size", "gram"]).to_numpy(float))
 
 
 def identify(docs: DataFrame, text_col: str, model: Model, to: str = "language") -> DataFrame:

@@ -191,9 +191,8 @@ def _explaining(toxic: DataFrame, ranked: list[str], used: dict[str, int]) -> li
     return kept
 
 
-def learn(rows: DataFrame, id_col: str, text_col: str, label_col: str, *, sample: int = 10_000,
-          terms: int = 5_000) -> Lexicon:
-    """Lexicon from at most ``sample`` labelled rows, of at most ``terms`` terms.
+def learn(rows: DataFrame, id_col: str, text_col: str, label_col: str, *, sample: int = 10_000) -> Lexicon:
+    """Lexicon from at most ``sample`` labelled rows, which bound its size.
 
     A term is kept if at least 90% of the texts with it are toxic, if that could
     hardly come about by chance among all terms counted, and if it explains
@@ -207,8 +206,7 @@ def learn(rows: DataFrame, id_col: str, text_col: str, label_col: str, *, sample
     if not n_toxic or not n_clean:
         return Lexicon({}, {}, frozenset())
     base = n_toxic / (n_toxic + n_clean)
-    used = {r.piece: r.texts for r in _counted(toxic, _pieces).where(F.col("texts") >= 3)
-            .orderBy(F.desc("texts"), "piece").limit(20 * terms).collect()}
+    used = {r.piece: r.texts for r in _counted(toxic, _pieces).where(F.col("texts") >= 3).collect()}
     candidates = frozenset(used)
     harmless = {r.piece: r.texts for r in _counted(clean, lambda t: _pieces(t) & candidates).collect()}
 
@@ -222,7 +220,7 @@ def learn(rows: DataFrame, id_col: str, text_col: str, label_col: str, *, sample
     # Of stems that occur in the same texts the longest says most, and makes shorter and longer ones needless.
     strong -= {p[:n] for p in strong for n in range(1, len(p)) if p[:n] in strong and used[p] >= 0.9 * used[p[:n]]}
     kept = {p for p in strong if not any(p[:n] in strong for n in range(1, len(p)))}
-    kept = _explaining(toxic, sorted(kept, key=lambda p: (-surprise(p), p))[:terms], used)
+    kept = _explaining(toxic, sorted(kept, key=lambda p: (-surprise(p), p)), used)
     # A stem stands for whole words, which are misspelled as well.
     stems = frozenset(p for p in kept if not p.endswith(END))
     whole = [p[:-1] for p in sorted({*kept, *(p for p, a in used.items() if a >= 0.9 * (a + harmless.get(p, 0))
