@@ -307,7 +307,7 @@ def _monthly(spark, root, source, as_of, hotel_codes, history, fanout=None):
     tables = _tables(spark, root)
     out = series.monthly_series(tables, SOURCES[source], report_date(as_of), history,
                                 hotel_codes, fanout)
-    return out
+    return out.orderBy(*out.columns[:out.columns.index("ds") + 1])
 
 
 def monthly_series_visit_revenue(spark, root, *, as_of=None, hotel_codes=None,

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from innsight.plans import jobs
+from innsight.plans import forecasts, jobs
 
 from .plain import month, months_from, read, total
 
@@ -74,5 +74,9 @@ def test_all_feeds_and_summaries(spark, root):
 
 
 def test_reports_are_in_order(spark, root):
+    ids = [r.id for r in jobs.hotels_active(spark, root).collect()]
+    assert ids == sorted(ids)
+    series = [(r.hotel_code, r.channel_type, r.ds) for r in forecasts.monthly_series_channel_mix(spark, root).collect()]
+    assert series == sorted(series)
     rows = [(r.hotel_code is None, r.hotel_code or "", r.month) for r in jobs.missing_visit_revenue_recent(spark, root).collect()]
     assert rows == sorted(rows)
