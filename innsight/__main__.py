@@ -17,14 +17,14 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from innsight.plans import forecasts, jobs
+from innsight.plans import forecast_run, forecasts, insights, jobs
 
-OPTIONAL = {"as_of", "months", "sources", "hotel_codes", "report_root", "out_dir", "report_path"}
+OPTIONAL = {"as_of", "months", "sources", "hotel_codes", "website_channels", "report_root", "out_dir", "report_path"}
 
 
 def available_jobs() -> dict:
     found = {}
-    for module in (jobs, forecasts):
+    for module in (jobs, forecasts, forecast_run, insights):
         for name, fn in vars(module).items():
             if inspect.isfunction(fn) and fn.__module__ == module.__name__ \
                     and not name.startswith("_"):
@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--months", help="comma-separated YYYY-MM list")
     parser.add_argument("--sources", help="semicolon-separated ad products")
     parser.add_argument("--hotel-codes", help="comma-separated hotel codes")
+    parser.add_argument("--website-channels", help="semicolon-separated booking channels that stand for the website")
     parser.add_argument("--report-root")
     parser.add_argument("--report-path")
     parser.add_argument("--out-dir")
@@ -56,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
         "months": args.months.split(",") if args.months else None,
         "sources": args.sources.split(";") if args.sources is not None else None,
         "hotel_codes": args.hotel_codes.split(",") if args.hotel_codes else None,
+        "website_channels": args.website_channels.split(";") if args.website_channels else None,
         "report_root": args.report_root, "report_path": args.report_path,
         "out_dir": args.out_dir,
     }

@@ -55,6 +55,14 @@ def with_future(prepared: DataFrame) -> DataFrame:
     return kept.select(*SERIES_KEYS, pts.alias("pts"))
 
 
+def with_months(prepared: DataFrame, start: date, months: int) -> DataFrame:
+    """Gated packed series with the ``months`` months from ``start`` on as future points."""
+    future = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda h: F.struct(
+        F.add_months(F.lit(start), h).alias("ds"), F.lit(None).cast("double").alias("y"),
+        F.lit(False).alias("filled"), F.lit("future").alias("split")))
+    return prepared.where("gate_ok").select(*SERIES_KEYS, F.concat("pts", future).alias("pts"))
+
+
 def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for start in range(0, len(batch), CHUNK):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions.metrics import error_aggregates, round2, thousands
-from innsight.functions.months import add_months, month_title
+from innsight.functions.months import add_months, month_start, month_title
 from innsight.functions.naming import safe_name
 from innsight.operators import baseline, forecast, series
 from innsight.operators.future_band import future_half_width
@@ -206,6 +206,33 @@ def forecast_future_band(spark, root, **kw):
         (F.col("fit") + F.col("_half")).alias("yhat_upper"), *forecast.MODEL_COLUMNS)
 
 
+def revenue_outlook(spark, root, *, as_of: date | None = None, horizon: int = 12, **kw):
+    """Revenue of the next ``horizon`` months per booking channel, hotel code and the whole portfolio.
+
+    Counts series with a value in the last six complete months. ``yhat`` and
+    ``last_year``, the same months a year before, are sums over those with enough
+    data to forecast (``n_series``); ``n_short`` tells how many have too little.
+    Levels add up, as each is a sum of the same series.
+    """
+    start = month_start(report_date(as_of))
+    _, prepared = prepared_series(spark, root, ["forecast_channel_mix_revenue"], as_of=start, **kw)
+    running = prepared.where(F.exists("pts", lambda p: p["y"].isNotNull() & (p["ds"] >= F.lit(add_months(start, -RECENT_MONTHS)))))
+    fitted = forecast.fit_packed(forecast.with_months(running, start, horizon))
+    before = lambda p: F.filter("pts", lambda q: q["ds"] == F.add_months(p["ds"], -12))
+    points = F.transform(F.filter("pts", lambda p: p["split"] == "future"), lambda p: F.struct(
+        p["ds"].alias("ds"), p["yhat"].alias("yhat"), F.get(before(p), F.lit(0))["y"].alias("last_year"),
+        F.lit(1).alias("forecast")))
+    short = running.where("not gate_ok").select("hotel_code", "dimension", F.explode(
+        F.array(*[F.lit(add_months(start, i)) for i in range(horizon)])).alias("ds"), F.lit(0).alias("forecast"))
+    rows = fitted.select("hotel_code", "dimension", F.inline(points)).unionByName(short, allowMissingColumns=True)
+    level = F.grouping_id()
+    return (rows.rollup("ds", "hotel_code", "dimension").agg(
+        F.when(level == 0, "channel").when(level == 1, "hotel").when(level == 3, "portfolio").alias("level"),
+        F.sum("yhat").alias("yhat"), F.sum("last_year").alias("last_year"), F.sum("forecast").alias("n_series"),
+        F.sum(1 - F.col("forecast")).alias("n_short")).where("level is not null")
+        .select("level", "hotel_code", F.col("dimension").alias("channel_type"), "ds", "yhat", "last_year", "n_series", "n_short"))
+
+
 def chart_data(packed: DataFrame) -> DataFrame:
     """Chart content of fitted series: markers, labels, title and file names.
 

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions.months import month_start, parse_months, trailing_months
-from innsight.operators import audit, feed_health, hotels
+from innsight.operators import audit, audit_history, feed_health, hotels, merge
 from innsight.plans.feeds import FEED_ORDER, FEEDS
-from innsight.plans.params import CUSTOM_MONTHS, RECENT_MONTHS, report_date
+from innsight.plans.params import CUSTOM_MONTHS, HISTORY_MONTHS, RECENT_MONTHS, report_date
 from innsight.session import shared_dir
 from innsight.sinks.csv_reports import write_missing_months_csv
 from innsight.sources.tables import Tables
@@ -65,6 +65,22 @@ def hotel_counts(spark: SparkSession, root: str) -> DataFrame:
     return hotels.hotel_counts(_tables(spark, root)["hotel"])
 
 
+def hotel_merge(spark: SparkSession, root: str | Tables, *, out_dir: str | None = None) -> DataFrame:
+    """Merge hotel rows that share a code, move their facts to the survivor and report on every hotel row.
+
+    The merged registry and the five fact tables go to
+    ``<out_dir>/run=<id>/<table>.parquet``, without ``out_dir`` in the session's
+    shared folder. Merging them again changes nothing.
+    """
+    tables = _tables(spark, root)
+    folder = f"{(out_dir or shared_dir(spark)).rstrip('/')}/run={uuid.uuid4().hex}"
+    merged = merge.survivors(tables["hotel"])
+    merge.merged_hotels(tables["hotel"], merged).write.parquet(f"{folder}/hotel.parquet")
+    for table in feed_health.FACTS:
+        merge.merged_facts(tables[table], merged).write.parquet(f"{folder}/{table}.parquet")
+    return merge.merge_report(tables, merged)
+
+
 # --------------------------------------------------------------------------- audits
 
 def run_audit(spark: SparkSession, root: str | Tables, feed: str, *, as_of: date | None = None,
@@ -314,3 +330,8 @@ def late_data_triangle(spark, root, *, as_of: date | None = None):
     """How much of each month's revenue was known at each later month end, per website feed."""
     feeds = ("visit_revenue", "channel_mix", "source_traffic", "top_ref_domain")
     return feed_health.late_data(_tables(spark, root), dict.fromkeys(feeds, "revenue"), month_start(report_date(as_of)))
+
+
+def missing_months_history(spark, root, *, as_of: date | None = None, history: int = HISTORY_MONTHS):
+    """Months that past monthly audits reported missing: since when, how often, and whether data has come in."""
+    return audit_history.reported_gaps(_tables(spark, root), [FEEDS[n] for n in FEED_ORDER], month_start(report_date(as_of)), history)
