@@ -193,3 +193,24 @@ def test_band_holds_its_share_of_fresh_values():
     _, lo, hi = model.fit_predict([days] * 300, [s + rng.normal(0, 8, 36) for s in signal], [np.ones(36, bool)] * 300)
     fresh = [s + rng.normal(0, 8, 36) for s in signal]
     assert 0.65 <= np.mean([(a <= y) & (y <= b) for a, b, y in zip(lo, hi, fresh)]) <= 0.9
+
+
+def test_fit_is_the_ridge_solution_where_months_lack_values():
+    """With fewer values than parameters, months without a value depend on the prior alone."""
+    days = _monthly(36)[0][[0, 3, 6, 14, 15, 19, 21, 25, 28, 34]]
+    y = np.array([0, 0, 0, 0, 2, 4, 3, 2, np.nan, 2])
+    found = []
+
+    def kept(x, y, w, cp_on, real=model.best_mode):
+        found.append((x[0], y[0], w[0] > 0, *(v[0] for v in real(x, y, w, cp_on))))
+        return real(x, y, w, cp_on)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(model, "best_mode", kept)
+        model.fit_series([days], [y], [np.ones(10, bool)])
+    (x, scaled, used, theta, sigma2), = found
+    free = model._PRECISION > 0
+    rest = scaled[used] - x[used][:, ~free] @ theta[~free]
+    rows = np.concatenate([x[used][:, free] / np.sqrt(sigma2), np.diag(np.sqrt(model._PRECISION[free]))])
+    want = np.linalg.lstsq(rows, np.concatenate([rest / np.sqrt(sigma2), np.zeros(free.sum())]))[0]
+    assert np.abs(x[:, free] @ (want - theta[free])).max() < 1e-6
