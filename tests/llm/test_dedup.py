@@ -127,15 +127,26 @@ def test_similar_lines_match_brute_force(spark):
     all_lines = [((d, i), set(line.lower().split())) for d, t in enumerate(texts) for i, line in enumerate(t.split("\n"))]
     all_lines = [x for x in all_lines if x[1]]
     jaccard = lambda a, b: len(a & b) / len(a | b)
-    want = {p for k, (p, a) in enumerate(all_lines) if any(jaccard(a, b) >= 0.8 for _, b in all_lines[:k])}
+    first = {}
+    for place, words in all_lines:
+        first.setdefault(frozenset(words), place)
+    want = {(p, first[frozenset(a)]) for p, a in all_lines if first[frozenset(a)] != p}
+    want |= {(p, q) for a, p in first.items() for b, q in first.items() if q < p and jaccard(a, b) >= 0.8}
     sets = dict(all_lines)
     found = lines.similar_lines(docs).collect()
-    assert {(r.doc_id, r.line_no) for r in found} == want and len(found) == len(want)
+    assert {((r.doc_id, r.line_no), (r.first_doc_id, r.first_line_no)) for r in found} == want and len(found) == len(want)
     for r in found:
         place, first = (r.doc_id, r.line_no), (r.first_doc_id, r.first_line_no)
         assert first < place and abs(jaccard(sets[place], sets[first]) - r.similarity) < 1e-9
 
 
+def test_a_line_is_linked_with_all_similar_lines(spark):
+    """The last line is similar to both others, which are not similar to each other."""
+    docs = _docs(spark, ["a b c d e f g h", "a b c d e f g i j k", "a b c d e f g h i j"])
+    found = {(r.doc_id, r.first_doc_id) for r in lines.similar_lines(docs).collect()}
+    assert found == {(2, 0), (2, 1)}
+
+
 def test_lines_go_and_untouched_documents_stay(spark):
     docs = _docs(spark, ["one two\nthree four", "five\nthree four", "three four", None, "", "alone"])
     left = {r.doc_id: r.text for r in lines.drop_similar_lines(docs).collect()}
