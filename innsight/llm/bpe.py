@@ -1,6 +1,6 @@
 """Byte-level BPE: texts to token ids and back.
 
-A text is split into pre-tokens by a pattern. Within each, the adjacent pair of
+A text is split into pre-tokens by a pattern, word by word where that gives the same. Within each, the adjacent pair of
 lowest merge rank is merged until no pair has a rank. The distinct
 pre-tokens of a batch of texts are merged together, as one linked list of tokens with
 borders. The pairs wait in a queue with a bucket of places per rank; a bitmap of several levels,
@@ -14,15 +14,19 @@ from __future__ import annotations
 
 import base64
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Contractions, then runs of letters, digits or signs with a blank before them, then white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Bytes of texts that are encoded together, and of pre-tokens that are merged together. Merging takes a hundred times their size in memory.
+TEXTS, PIECES = 1 << 24, 1 << 20
 #: Bits in a word of the bitmap.
 WORD = 256
 BITS = [1 << i for i in range(WORD)]
@@ -85,7 +89,7 @@ class Tokenizer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.single = np.array([ranks[bytes([i])] for i in range(256)])
-        self.split = regex.compile(pattern).findall
+        self.split, self.by_word = regex.compile(pattern).findall, pattern == PATTERN
         self.queue = RankQueue(max(self.tokens) + 1)
         pairs = sorted((ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items()
                        for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
@@ -155,14 +159,33 @@ class Tokenizer:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts; none for null."""
-        places = _Places()
-        found = [np.fromiter(map(places.__getitem__, self.split(text or "")), np.int32) for text in texts]
-        ids = [self.ranks.get(piece.encode()) for piece in places]
-        ids = [None if i is None else i.to_bytes(4, sys.byteorder) for i in ids]
-        merged = iter(self.merge([piece.encode() for piece, known in zip(places, ids) if known is None]))
-        ids = [next(merged) if known is None else known for known in ids]
+        words, pieces = _Words(), _Places()
+        found = [self._words(text or "", words) for text in texts]
+        inside = [[pieces[piece] for piece in self._pieces(word)] for word in words]
+        pieces = [piece.encode() for piece in pieces]
+        ids = [self.ranks.get(piece) for piece in pieces]
+        unknown = [piece for piece, known in zip(pieces, ids) if known is None]
+        merged = (one for group in _groups([*map(len, unknown)], PIECES) for one in self.merge(unknown[group]))
+        ids = [next(merged) if known is None else known.to_bytes(4, sys.byteorder) for known in ids]
+        ids = [ids[some[0]] if len(some) == 1 else b"".join([ids[i] for i in some]) for some in inside]
         return [np.frombuffer(b"".join(map(ids.__getitem__, some.tolist())), np.int32) for some in found]
 
+    def _pieces(self, word: str | tuple[str]) -> list[str]:
+        """Pre-tokens of a word with the blank before it, or of a beginning."""
+        if isinstance(word, tuple):
+            return self.split(word[0])
+        return [f" {word}"] if word.isascii() and word.isalpha() else self.split(f" {word}")
+
+    def _words(self, text: str, words: _Words) -> np.ndarray:
+        """Numbers of the words of a text, or of the text as a whole if it cannot be split at its blanks."""
+        if self.by_word:
+            first, *others = text.split(" ")
+            found = np.fromiter(map(words.__getitem__, [(first,), *others]), np.int32)
+            if found.min() >= 0:
+                return found
+        place = words[text,]
+        return np.array([place if place >= 0 else ~place], np.int32)
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
@@ -175,6 +198,25 @@ class _Places(dict):
         return place
 
 
+class _Words(_Places):
+    """Numbers for words that follow a blank, and for beginnings of texts, which are in a tuple.
+
+    No pre-token goes on from one word into the blank before the next. That does not hold where
+    more white space touches the blank; such words have negative numbers.
+    """
+
+    def __missing__(self, word: str | tuple[str]) -> int:
+        text = word[0] if isinstance(word, tuple) else word
+        place = self[word] = len(self) if text and text == text.strip() else ~len(self)
+        return place
+
+
+def _groups(sizes: Sequence[int], most: int) -> list[slice]:
+    """Neighbours together, up to about ``most`` in all."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most, prepend=-1)).tolist()
+    return [slice(a, b) for a, b in zip(starts, [*starts[1:], len(sizes)])]
+
+
 def _on_executors(spark: SparkSession, ranks: dict[bytes, int], pattern: str):
     """A function that gives each Python worker its one tokenizer."""
     sent, made = spark.sparkContext.broadcast((ranks, pattern)), []
@@ -193,14 +235,15 @@ def encode(docs: DataFrame, text_col: str, ranks: dict[bytes, int], to: str = "t
 
     Null and empty texts have no ids. All rows and other columns stay; a column
     already called ``to`` is replaced. The strings of special tokens are
-    ordinary text. A batch of texts is held in memory while it is encoded,
-    whatever their length. The ranks are broadcast, so their size is that of the vocabulary.
+    ordinary text. Texts are encoded a few at a time, so that memory is bounded by
+    TEXTS and the longest text. The ranks are broadcast, so their size is that of the vocabulary.
     """
     tokenizer = _on_executors(docs.sparkSession, ranks, pattern)
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = tokenizer().encode(texts.to_pylist())
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        found = [some for group in _groups(sizes, TEXTS) for some in tokenizer().encode(texts[group].to_pylist())]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
 
@@ -214,10 +257,12 @@ def decode(rows: DataFrame, ids_col: str, ranks: dict[bytes, int], to: str = "de
     All rows and other columns stay; a column already called ``to`` is replaced.
     An id without a token is an error.
     """
-    tokenizer = _on_executors(rows.sparkSession, ranks, PATTERN)
+    tokens = rows.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
     @F.arrow_udf("binary")
     def text(lists: pa.Array) -> pa.Array:
-        return pa.array([tokenizer().decode(ids.as_py() or []) for ids in lists], pa.binary())
+        token = tokens.value.__getitem__
+        return pa.array([b"".join(map(token, ids.values.to_numpy(zero_copy_only=False).tolist())) if ids.is_valid else b""
+                         for ids in lists], pa.binary())
 
     return rows.withColumn(to, text(ids_col))

@@ -33,6 +33,25 @@ def test_ids_are_those_of_the_known_encoder(ranks, known):
         assert ids.tolist() == known.encode_ordinary(text) and own.decode(ids.tolist()) == text.encode()
 
 
+def test_memory_is_bounded_by_a_few_texts(ranks, known, monkeypatch):
+    monkeypatch.setattr(bpe, "TEXTS", 1000)
+    monkeypatch.setattr(bpe, "PIECES", 100)
+    own, texts, sizes = bpe.Tokenizer(ranks), _texts()[:300], []
+    merge = own.merge
+    monkeypatch.setattr(own, "merge", lambda pieces, *a, **b: sizes.append(sum(map(len, pieces))) or merge(pieces, *a, **b))
+    assert [ids.tolist() for ids in own.encode(texts)] == [known.encode_ordinary(text) for text in texts]
+    assert len(sizes) > 1 and max(sizes) < 100 + max(len(text.encode()) for text in texts)
+    groups = bpe._groups([400, 700, 0, 5000, 10, 10], 1000)
+    assert [i for group in groups for i in range(6)[group]] == [*range(6)] and len(groups) == 3 and not bpe._groups([], 1000)
+
+
+def test_words_are_split_as_the_whole_text(ranks, known):
+    rng = random.Random(7)
+    texts = ["".join(rng.choice(["a", "é", "7", "'s", "'", ".", " ", " ", " ", "\n", "\t", "\xa0", "\x1c"]) for _ in range(rng.randrange(12)))
+             for _ in range(5000)]
+    assert [ids.tolist() for ids in bpe.Tokenizer(ranks).encode(texts)] == [known.encode_ordinary(text) for text in texts]
+
+
 def test_any_order_of_ranks():
     rng = random.Random(5)
     for _ in range(20):
