@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import base64
 import sys
+from array import array
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of texts that are encoded together, and of pre-tokens that are merged together. Merging takes a hundred times their size in memory.
 TEXTS, PIECES = 1 << 24, 1 << 20
+#: Texts that are decoded together.
+ROWS = 500
 #: Bits in a word of the bitmap.
 WORD = 256
 BITS = [1 << i for i in range(WORD)]
@@ -88,18 +92,19 @@ class Tokenizer:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.single = np.array([ranks[bytes([i])] for i in range(256)])
+        self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         self.split, self.by_word = regex.compile(pattern).findall, pattern == PATTERN
         self.queue = RankQueue(max(self.tokens) + 1)
         pairs = sorted((ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items()
                        for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
-        self.pairs, self.merged = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
+        self.pairs, merged = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
+        self.merged = merged.astype(np.int32)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """What pairs of tokens merge to, or NONE."""
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, pair), self.pairs.size - 1)
-        return np.where(self.pairs[at] == pair, self.merged[at], NONE)
+        return np.where(self.pairs[at] == pair, self.merged[at], np.int32(NONE))
 
     def merge(self, pieces: list[bytes], singly: bool = False) -> list[bytes]:
         """Ids of each pre-token, as four bytes each.
@@ -113,13 +118,13 @@ class Tokenizer:
             return []
         ends = np.cumsum([len(piece) for piece in pieces])
         token = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
-        owner, border = np.repeat(np.arange(ends.size), np.diff(ends, prepend=0)), np.zeros(token.size + 1, bool)
+        owner, border = np.repeat(np.arange(ends.size, dtype=np.int32), np.diff(ends, prepend=0)), np.zeros(token.size + 1, bool)
         border[0] = border[ends] = True
         # A token is known by its start. These hold its neighbours and what the pair it leads merges to.
-        after, before = np.arange(1, token.size + 1), np.arange(-1, token.size)
-        pair, alive = np.full(token.size, NONE), np.ones(token.size, bool)
+        after, before = np.arange(1, token.size + 1, dtype=np.int32), np.arange(-1, token.size, dtype=np.int32)
+        pair, alive = np.full(token.size, NONE, np.int32), np.ones(token.size, bool)
         again, queue = np.zeros(ends.size, bool), self.queue
-        rank, places = 0, np.flatnonzero(~border[1:])
+        rank, places = 0, np.flatnonzero(~border[1:]).astype(np.int32)
         while True:
             found = pair[places] = self._rank(token[places], token[after[places]])
             again[owner[places[(found != NONE) & (found < rank)]]] = True
@@ -161,13 +166,18 @@ class Tokenizer:
         """Ids of whole texts; none for null."""
         words, pieces = _Words(), _Places()
         found = [self._words(text or "", words) for text in texts]
-        inside = [[pieces[piece] for piece in self._pieces(word)] for word in words]
+        # One flat list of numbers, as a list for each word would take most of the memory.
+        inside, ends = array("i"), array("i", [0])
+        for word in words:
+            inside.extend([pieces[piece] for piece in self._pieces(word)])
+            ends.append(len(inside))
+        del words
         pieces = [piece.encode() for piece in pieces]
         ids = [self.ranks.get(piece) for piece in pieces]
         unknown = [piece for piece, known in zip(pieces, ids) if known is None]
         merged = (one for group in _groups([*map(len, unknown)], PIECES) for one in self.merge(unknown[group]))
         ids = [next(merged) if known is None else known.to_bytes(4, sys.byteorder) for known in ids]
-        ids = [ids[some[0]] if len(some) == 1 else b"".join([ids[i] for i in some]) for some in inside]
+        ids = [ids[inside[a]] if b - a == 1 else b"".join([ids[i] for i in inside[a:b]]) for a, b in pairwise(ends)]
         return [np.frombuffer(b"".join(map(ids.__getitem__, some.tolist())), np.int32) for some in found]
 
     def _pieces(self, word: str | tuple[str]) -> list[str]:
@@ -262,7 +272,9 @@ def decode(rows: DataFrame, ids_col: str, ranks: dict[bytes, int], to: str = "de
     @F.arrow_udf("binary")
     def text(lists: pa.Array) -> pa.Array:
         token = tokens.value.__getitem__
-        return pa.array([b"".join(map(token, ids.values.to_numpy(zero_copy_only=False).tolist())) if ids.is_valid else b""
-                         for ids in lists], pa.binary())
+        # Joined a few at a time, so that few texts are held twice.
+        parts = [pa.array([b"".join(map(token, ids.values.to_numpy(zero_copy_only=False).tolist())) if ids.is_valid else b""
+                           for ids in lists[start:start + ROWS]], pa.binary()) for start in range(0, len(lists), ROWS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return rows.withColumn(to, text(ids_col))

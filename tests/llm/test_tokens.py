@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -45,6 +46,17 @@ def test_memory_is_bounded_by_a_few_texts(ranks, known, monkeypatch):
     assert [i for group in groups for i in range(6)[group]] == [*range(6)] and len(groups) == 3 and not bpe._groups([], 1000)
 
 
+def test_memory_of_many_different_words(ranks):
+    own, rng = bpe.Tokenizer(ranks), random.Random(4)
+    # Made-up words, hardly one of them twice.
+    text = " ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(100_000))
+    tracemalloc.start()
+    own.encode([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 90 * len(text)
+
+
 def test_words_are_split_as_the_whole_text(ranks, known):
     rng = random.Random(7)
     texts = ["".join(rng.choice(["a", "é", "7", "'s", "'", ".", " ", " ", " ", "\n", "\t", "\xa0", "\x1c"]) for _ in range(rng.randrange(12)))
