@@ -9,9 +9,9 @@ Plan shape: the fact scan carries the history window as a pushed date filter
 and is reduced to one row per hotel id, label key and month with map-side
 partial aggregation, before any join. The much smaller monthly rows are then
 joined to the registry and the label table and re-summed per code and label;
-every measure of a table comes out of that one pass and is unpivoted into the
-presets that use it. Each series is then packed into one row holding its
-points as an array sorted by month (at most one point per month of the
+every measure of a table comes out of that one pass. The months of a code and label
+are then packed into one row, which becomes one series for each preset that uses the
+table, holding its points as an array sorted by month (at most one point per month of the
 window, so a group never grows with the fact tables); gap filling, split, gate
 and status are array expressions on that row, with no window sort and no
 further shuffle. The fit reads the same packed rows.
@@ -84,27 +84,42 @@ def monthly_series(tables: Tables, source: SeriesSource, as_of: date, history: i
     return result
 
 
-def preset_frame(tables: Tables, presets: Sequence[Preset], as_of: date, history: int = 36,
+def source_frame(tables: Tables, presets: Sequence[Preset], as_of: date, history: int = 36,
                  hotel_codes: Sequence[str] | None = None) -> DataFrame:
-    """Long frame ``(preset, hotel_code, dimension, ds, y)`` for ``presets``.
+    """Frame ``(source, hotel_code, dimension, ds, ys)``, ``ys`` being the values of the source's presets in their order.
 
     Each source table is scanned once for all its presets.
     """
     parts = []
-    for source_name in dict.fromkeys(p.source for p in presets):
+    for source_name, chosen in _by_source(presets).items():
         source = SOURCES[source_name]
-        chosen = [p for p in presets if p.source == source_name]
         monthly = monthly_series(tables, source, as_of, history, hotel_codes)
         dim = F.col(source.dimension) if source.dimension else F.lit(None).cast("string")
         parts.append(monthly.select(
-            F.col("hotel_code"), dim.alias("dimension"), F.col("ds"),
-            F.inline(F.array(*[F.struct(F.lit(p.name).alias("preset"),
-                                        F.col(p.measure).cast("double").alias("y"))
-                               for p in chosen]))))
+            F.lit(source_name).alias("source"), F.col("hotel_code"), dim.alias("dimension"), F.col("ds"),
+            F.array(*[F.col(p.measure).cast("double") for p in chosen]).alias("ys")))
     frame = parts[0]
     for p in parts[1:]:
         frame = frame.unionByName(p)
-    return frame.select(*SERIES_KEYS, "ds", "y")
+    return frame
+
+
+def preset_frame(tables: Tables, presets: Sequence[Preset], as_of: date, history: int = 36,
+                 hotel_codes: Sequence[str] | None = None) -> DataFrame:
+    """:func:`source_frame` as long rows ``(preset, hotel_code, dimension, ds, y)``."""
+    frame = _per_preset(source_frame(tables, presets, as_of, history, hotel_codes), presets)
+    return frame.select(*SERIES_KEYS, "ds", F.get("ys", F.col("_at")).alias("y"))
+
+
+def _by_source(presets: Sequence[Preset]) -> dict[str, list[Preset]]:
+    return {name: [p for p in presets if p.source == name] for name in dict.fromkeys(p.source for p in presets)}
+
+
+def _per_preset(rows: DataFrame, presets: Sequence[Preset]) -> DataFrame:
+    """``rows`` once for each preset of their source, with its name and its place ``_at`` among them."""
+    names = F.create_map(*[c for source, chosen in _by_source(presets).items()
+                           for c in (F.lit(source), F.array(*[F.lit(p.name) for p in chosen]))])
+    return rows.select("*", F.posexplode(names[F.col("source")]).alias("_at", "preset"))
 
 
 def _flag(presets: Sequence[Preset], attr: str, default) -> Column:
@@ -117,27 +132,37 @@ def _flag(presets: Sequence[Preset], attr: str, default) -> Column:
 
 
 def pack(frame: DataFrame, presets: Sequence[Preset], partitions: int | None = None) -> DataFrame:
-    """One row per series with ``pts: array<struct<ds, y, filled>>`` sorted by month.
+    """One row per series of a :func:`source_frame` with ``pts: array<struct<ds, y, filled>>`` sorted by month.
 
     Series of gap-filled presets get every absent month between their first
-    and last month, with ``y`` NULL and ``filled`` true. ``partitions`` fixes
-    the number of tasks downstream (the fit is CPU-bound, so it is not left to
-    size-based coalescing).
+    and last month, with ``y`` NULL and ``filled`` true. ``n_months`` counts the
+    points, ``n_values`` those with a value, and ``last_value`` is the month of the
+    last of these: plain numbers, so that series can be left out before their points
+    are looked at. Months are shuffled and collected once for all presets of a source.
+    ``partitions`` fixes the number of tasks downstream (the fit is CPU-bound, so it
+    is not left to size-based coalescing).
     """
+    keys = ["source", "hotel_code", "dimension"]
     if partitions:
-        frame = frame.repartition(partitions, *SERIES_KEYS)
-    packed = frame.groupBy(*SERIES_KEYS).agg(
-        F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("_pts"))
-    by_month = F.map_from_entries("_pts")
-    months = F.sequence(F.element_at("_pts", 1)["ds"], F.element_at("_pts", -1)["ds"],
-                        F.expr("interval 1 month"))
-    filled = F.transform(months, lambda d: F.struct(
-        d.alias("ds"), F.try_element_at(by_month, d).alias("y"),
-        (~F.map_contains_key(by_month, d)).alias("filled")))
-    plain = F.transform("_pts", lambda p: F.struct(
-        p["ds"].alias("ds"), p["y"].alias("y"), F.lit(False).alias("filled")))
-    return packed.select(*SERIES_KEYS, F.when(_flag(presets, "gap_fill", False), filled)
-                         .otherwise(plain).alias("pts"))
+        frame = frame.repartition(partitions, *keys)
+    values = [F.get("ys", F.lit(i)) for i in range(max(map(len, _by_source(presets).values())))]
+    collected = frame.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("ds", "ys"))).alias("_all"),
+        F.count(F.lit(1)).alias("_n"), F.min("ds").alias("_first"), F.max("ds").alias("_last"),
+        F.array(*[F.count(y) for y in values]).alias("_values"),
+        F.array(*[F.max(F.when(y.isNotNull(), F.col("ds"))) for y in values]).alias("_last_values"))
+    at = F.col("_at")
+    packed = _per_preset(collected, presets).select(
+        *SERIES_KEYS, "_n", "_first", "_last", F.get("_values", at).alias("n_values"),
+        F.get("_last_values", at).alias("last_value"), F.transform("_all", lambda p: F.struct(
+            p["ds"].alias("ds"), F.get(p["ys"], at).alias("y"), F.lit(False).alias("filled"))).alias("_pts"))
+    span = F.months_between("_last", "_first").cast("bigint") + 1
+    n_months = F.when(_flag(presets, "gap_fill", False), span).otherwise(F.col("_n"))
+    months = F.sequence("_first", "_last", F.expr("interval 1 month"))
+    absent = F.transform(F.array_except(months, F.col("_pts")["ds"]), lambda d: F.struct(
+        d.alias("ds"), F.lit(None).cast("double").alias("y"), F.lit(True).alias("filled")))
+    pts = F.when(n_months > F.col("_n"), F.sort_array(F.concat("_pts", absent))).otherwise(F.col("_pts"))
+    return packed.select(*SERIES_KEYS, pts.alias("pts"), n_months.alias("n_months"), "n_values", "last_value")
 
 
 def gap_fill(frame: DataFrame, presets: Sequence[Preset]) -> DataFrame:
@@ -147,7 +172,7 @@ def gap_fill(frame: DataFrame, presets: Sequence[Preset]) -> DataFrame:
 
 def prepare(frame: DataFrame, presets: Sequence[Preset], partitions: int | None = None
             ) -> DataFrame:
-    """Pack the series of a long frame and add split, gate and status.
+    """Pack the series of a :func:`source_frame` and add split, gate and status.
 
     Standard presets count every point (NULL ``y`` included) and split the first
     ``floor(0.75 n)`` points by date into train, the rest into test. Presets
@@ -158,38 +183,26 @@ def prepare(frame: DataFrame, presets: Sequence[Preset], partitions: int | None
     Returns one row per series: keys, ``pts: array<struct<ds, y, filled, split>>``,
     ``horizon``, ``n_points``, ``n_values``, ``n_test``, ``gate_ok``, ``status``.
     """
-    packed = pack(frame, presets, partitions)
     on_values = _flag(presets, "gate_non_null", False)
-    n_values = F.size(F.filter("pts", lambda p: p["y"].isNotNull()))
-    counted = packed.select(
+    counted = pack(frame, presets, partitions).select(
         "*", on_values.alias("_on_values"), _flag(presets, "horizon", 0).alias("horizon"),
-        n_values.alias("n_values"),
-        F.when(on_values, n_values).otherwise(F.size("pts")).alias("n_points"))
+        F.when(on_values, F.col("n_values")).otherwise(F.col("n_months")).alias("n_points"))
     n_train = F.floor(F.col("n_points") * F.lit(TRAIN_SHARE))
-    counted = counted.select("*", n_train.alias("_n_train"))
-
-    def position(p, i):
-        values_so_far = F.size(F.filter(F.slice("pts", 1, i + 1), lambda q: q["y"].isNotNull()))
-        return F.when(F.col("_on_values"), F.when(p["y"].isNotNull(), values_so_far)).otherwise(
-            i + 1)
+    gate = (F.col("n_points") >= MIN_POINTS) & (F.col("n_values") >= MIN_VALUES)
+    split_at = F.when(F.col("_on_values"), F.filter("pts", lambda p: p["y"].isNotNull())).otherwise(F.col("pts"))
+    counted = counted.select("*", n_train.alias("_n_train"), gate.alias("gate_ok"),
+                             F.get(split_at, (n_train - 1).cast("int"))["ds"].alias("_last_train"))
 
-    def with_split(p, i):
-        pos = position(p, i)
-        split = (F.when(pos.isNull(), F.lit(None).cast("string"))
-                 .when(pos <= F.col("_n_train"), F.lit("train")).otherwise(F.lit("test")))
+    def with_split(p):
+        split = (F.when(F.col("_on_values") & p["y"].isNull(), F.lit(None).cast("string"))
+                 .when(p["ds"] <= F.col("_last_train"), F.lit("train")).otherwise(F.lit("test")))
         return F.struct(p["ds"].alias("ds"), p["y"].alias("y"), p["filled"].alias("filled"),
                         split.alias("split"))
 
-    split_pts = F.transform("pts", with_split)
-    gate = (F.col("n_points") >= MIN_POINTS) & (F.col("n_values") >= MIN_VALUES)
-    with_splits = counted.select(*SERIES_KEYS, split_pts.alias("pts"), "horizon", "n_points",
-                                 "n_values", "_n_train", gate.alias("gate_ok"))
-    test_value = F.exists("pts", lambda p: (p["split"] == F.lit("test")) & p["y"].isNotNull())
     status = (F.when(~F.col("gate_ok"), F.lit("not_enough_data"))
-              .when(~test_value, F.lit("no_test_overlap")).otherwise(F.lit("ok")))
-    return with_splits.select(
-        *SERIES_KEYS, "pts", "horizon", F.col("n_points").cast("bigint").alias("n_points"),
-        F.col("n_values").cast("bigint").alias("n_values"),
+              .when(F.col("last_value") <= F.col("_last_train"), F.lit("no_test_overlap")).otherwise(F.lit("ok")))
+    return counted.select(
+        *SERIES_KEYS, F.transform("pts", with_split).alias("pts"), "horizon", "n_points", "n_values",
         F.when(F.col("gate_ok"), F.col("n_points") - F.col("_n_train")).cast("bigint")
         .alias("n_test"), "gate_ok", status.alias("status"))
 

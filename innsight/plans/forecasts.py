@@ -44,7 +44,7 @@ def prepared_series(spark: SparkSession, root: str | Tables, names: Sequence[str
     """Series rows of the named presets with split, gate and status columns."""
     tables = _tables(spark, root)
     presets = series.presets_named(names)
-    frame = series.preset_frame(tables, presets, report_date(as_of), history, hotel_codes)
+    frame = series.source_frame(tables, presets, report_date(as_of), history, hotel_codes)
     return tables, series.prepare(frame, presets, partitions=fit_partitions(spark))
 
 
@@ -183,7 +183,7 @@ def forecast_rolling_backtest(spark, root, names: Sequence[str] = ALL, *, as_of:
     """
     as_of = report_date(as_of)
     presets = series.presets_named(names)
-    frame = series.preset_frame(_tables(spark, root), presets, as_of, history, hotel_codes)
+    frame = series.source_frame(_tables(spark, root), presets, as_of, history, hotel_codes)
     origins = forecast.rolling_origins(series.pack(frame, presets, fit_partitions(spark)),
                                        add_months(as_of, -months))
     return forecast.backtest(forecast.fit_packed(origins, fit_on="train"))
@@ -325,7 +325,7 @@ def series_gap_fill_channel_mix(spark, root, *, as_of: date | None = None,
     """Channel-mix revenue series with their absent months filled in as empty."""
     tables = _tables(spark, root)
     presets = [PRESETS["forecast_channel_mix_revenue"]]
-    frame = series.preset_frame(tables, presets, report_date(as_of), history, hotel_codes)
+    frame = series.source_frame(tables, presets, report_date(as_of), history, hotel_codes)
     return series.gap_fill(frame, presets).select(
         "hotel_code", F.col("dimension").alias("channel_type"), "ds", "y", "filled")
 

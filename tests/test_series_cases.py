@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from innsight.functions.months import add_months
-from innsight.operators import baseline
+from innsight.operators import baseline, series
 from innsight.plans import forecasts
 
 from .builders import LOADED, hotel, tables
@@ -76,6 +76,19 @@ def test_gap_filled_series_gate_on_values(spark):
     assert got["forecast_channel_mix_room_nights"] == ("ok", 6)
 
 
+def test_months_are_packed_once_for_all_presets_of_a_table(spark):
+    t, presets = _series(spark, [3, 8], nulls={2: (0, 7)}), series.presets_named(
+        ["forecast_visit_revenue_revenue", "forecast_visit_revenue_visits"])
+    frame = series.source_frame(t, presets, AS_OF)
+    assert frame.count() == 3 + 8
+    got = {(r.preset, r.hotel_code): r for r in series.pack(frame, presets, 2).collect()}
+    assert len(got) == 4
+    revenue, visits = got["forecast_visit_revenue_revenue", "H000002"], got["forecast_visit_revenue_visits", "H000002"]
+    assert [p.y for p in revenue.pts] == [None, *range(101, 107), None] and [p.y for p in visits.pts] == [1] * 8
+    assert (revenue.n_months, revenue.n_values, revenue.last_value) == (8, 6, date(2024, 11, 1))
+    assert (visits.n_months, visits.n_values, visits.last_value) == (8, 8, date(2024, 12, 1))
+
+
 def test_forecast_rows_and_future_month(spark):
     months = [add_months(date(2024, 12, 1), -k) for k in range(12)]
     mix = [(1, 1, m, 5, Decimal(100 + m.month), LOADED) for m in months]
