@@ -144,7 +144,8 @@ def pack(frame: DataFrame, presets: Sequence[Preset], partitions: int | None = N
     """
     keys = ["source", "hotel_code", "dimension"]
     if partitions:
-        frame = frame.repartition(partitions, *keys)
+        # Only by columns that vary: after a constant one the grouping would shuffle again, into tasks by size.
+        frame = frame.repartition(partitions, "hotel_code", *(["dimension"] if any(p.dimension for p in presets) else []))
     values = [F.get("ys", F.lit(i)) for i in range(max(map(len, _by_source(presets).values())))]
     collected = frame.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("ds", "ys"))).alias("_all"),

@@ -89,6 +89,13 @@ def test_months_are_packed_once_for_all_presets_of_a_table(spark):
     assert (visits.n_months, visits.n_values, visits.last_value) == (8, 8, date(2024, 12, 1))
 
 
+@pytest.mark.parametrize("names", [["forecast_visit_revenue_visits"],
+                                   ["forecast_visit_revenue_visits", "forecast_channel_mix_revenue"]])
+def test_series_are_packed_in_the_given_number_of_tasks(spark, names):
+    frame = series.source_frame(_series(spark, [8, 8]), series.presets_named(names), AS_OF)
+    assert series.pack(frame, series.presets_named(names), partitions=5).rdd.getNumPartitions() == 5
+
+
 def test_forecast_rows_and_future_month(spark):
     months = [add_months(date(2024, 12, 1), -k) for k in range(12)]
     mix = [(1, 1, m, 5, Decimal(100 + m.month), LOADED) for m in months]
