@@ -28,7 +28,7 @@ from innsight.operators import model
 from innsight.operators.series import MIN_POINTS, SERIES_KEYS
 
 EPOCH = date(1970, 1, 1)
-CHUNK = 2048
+CHUNK = 4096
 
 FORECAST_COLUMNS = ["preset", "hotel_code", "dimension", "ds", "y", "yhat", "yhat_lower",
                     "yhat_upper", "split"]

@@ -33,8 +33,8 @@ Predictions cover every given date, fitted or not. The band is
 ``yhat +/- 1.2816 sigma`` (80%), around the unclipped fit.
 
 Everything is vectorised over a batch of series padded to a common length,
-so a Spark task fits thousands of series with a few hundred small batched
-linear solves.
+so a Spark task fits thousands of series with a few hundred rounds of array
+operations.
 """
 
 from __future__ import annotations
@@ -60,8 +60,10 @@ SIGMA_STARTS = (0.1, 0.001)
 MAX_ITER = 300
 TOL = 1e-6
 _DELTA_EPS = 1e-7
-#: Series with up to so many fitted points are solved together.
-SIZES = (6, 8, 11, 16, 24)
+#: Rounds of the search, and by how many fitted points series may differ that are solved together.
+STAGES = ((40, 1), (MAX_ITER - 40, 6))
+#: Matrix cells of the series that are solved together.
+GROUP_CELLS = 65536
 _CHANGES = slice(2, 2 + N_CHANGEPOINTS)
 _PRECISION = np.concatenate([np.full(2, 1.0 / TREND_SD ** 2), np.zeros(N_CHANGEPOINTS),
                              np.full(2 * HARMONICS - 1, 1.0 / SEASON_SD ** 2)])
@@ -152,10 +154,11 @@ def fit_series(days: Sequence[np.ndarray], ys: Sequence[np.ndarray], fit: Sequen
 
     cps = np.zeros((b_count, N_CHANGEPOINTS))
     cp_on = np.zeros((b_count, N_CHANGEPOINTS))
-    for b in np.nonzero(fitted)[0]:
-        s = changepoints(t[b][w[b] > 0])
-        cps[b, :len(s)] = s
-        cp_on[b, :len(s)] = 1.0
+    for n in np.unique(n_fit[fitted]).astype(int):
+        some = np.nonzero(n_fit == n)[0]
+        s = changepoints(t[some][w[some] > 0].reshape(-1, n).T)
+        cps[some, :len(s)] = s.T
+        cp_on[some, :len(s)] = 1.0
 
     x = _design(day, t, cps, cp_on)
     out = [Fit(np.full(n, np.nan)) for n in lengths]
@@ -177,10 +180,10 @@ def fit_series(days: Sequence[np.ndarray], ys: Sequence[np.ndarray], fit: Sequen
 def best_mode(x: np.ndarray, y: np.ndarray, w: np.ndarray, cp_on: np.ndarray,
               starts: Sequence[float] = SIGMA_STARTS) -> tuple[np.ndarray, np.ndarray]:
     """Parameters and noise variance of each series, from the start that leads to the highest density."""
-    theta, sigma2 = _posterior_mode(x, y, w, cp_on, starts[0])
+    modes = _posterior_modes(x, y, w, cp_on, starts)
+    theta, sigma2 = modes[0]
     best = log_density(x, y, w, cp_on, theta, sigma2)
-    for start in starts[1:]:
-        found = _posterior_mode(x, y, w, cp_on, start)
+    for found in modes[1:]:
         value = log_density(x, y, w, cp_on, *found)
         better = value > best + TOL
         theta[better], sigma2[better], best[better] = found[0][better], found[1][better], value[better]
@@ -196,75 +199,121 @@ def log_density(x: np.ndarray, y: np.ndarray, w: np.ndarray, cp_on: np.ndarray,
              + sigma2 / SIGMA_SD ** 2) / 2 - changes / CHANGEPOINT_SCALE
 
 
-def _posterior_mode(x: np.ndarray, y: np.ndarray, w: np.ndarray, cp_on: np.ndarray,
-                    start: float) -> tuple[np.ndarray, np.ndarray]:
-    """Parameters and noise variance where the search from ``start`` ends.
+def _posterior_modes(x: np.ndarray, y: np.ndarray, w: np.ndarray, cp_on: np.ndarray,
+                     starts: Sequence[float]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Parameters and noise variance where the search of each series ends, for each of ``starts``.
 
-    Series of similar length are solved together, on their fitted points and
-    with their own slope changes only.
-    """
-    theta = np.zeros((len(x), x.shape[2]))
-    sigma2 = np.full(len(x), start ** 2)
-    n = w.sum(axis=1).astype(int)
-    fitted_first = np.argsort(w == 0, axis=1, kind="stable")
-    unsettled = 0
-    for low, high in zip((0, *SIZES), (*SIZES, np.inf)):
-        some = np.nonzero((n > low) & (n <= high))[0]
-        if not some.size:
-            continue
-        at = fitted_first[some, :n[some].max()]
-        used = np.take_along_axis(w[some], at, axis=1)
-        columns = np.concatenate([[True, True], cp_on[some].any(axis=0), np.ones(2 * HARMONICS - 1, bool)]).nonzero()[0]
-        found, sigma2[some], left = _search(
-            x[some[:, None, None], at[..., None], columns] * used[..., None],
-            np.take_along_axis(y[some], at, axis=1) * used, n[some], columns, start)
-        theta[some[:, None], columns] = found
-        unsettled += left
-    if unsettled:
-        log.warning("%d of %d series have not settled after %d rounds", unsettled, len(x), MAX_ITER)
-    return theta, sigma2
-
-
-def _search(x: np.ndarray, y: np.ndarray, n: np.ndarray, columns: np.ndarray,
-            start: float) -> tuple[np.ndarray, np.ndarray, int]:
-    """Mode of series with ``n`` points each, padded with zeros, and how many have not settled.
-
-    ``columns`` are the parameters that ``x`` covers. The ridge system is solved in
-    its dual form, with one unknown per point instead of one per parameter: with the
-    prior variances ``V``, ``theta = V X' a`` where ``(X V X' + sigma^2 I) a = y``. The
-    residuals are ``sigma^2 a``, their degrees of freedom ``sigma^2`` times the trace
-    of the inverse. Short series then cost little, and the system stays well
-    conditioned where there are fewer points than parameters.
+    Series of similar length are solved together, in groups that fit the processor's
+    cache. The few that take many rounds are then brought together in wider groups.
     """
     count, width, p = x.shape
-    theta = np.zeros((count, p))
-    sigma2 = np.full(count, start ** 2)
+    theta = np.zeros((len(starts) * count, p))
+    theta[:, _CHANGES] = 1.0
+    sigma2 = np.repeat(np.square(starts), count)
+    n = np.tile(w.sum(axis=1).astype(int), len(starts))
+    fitted_last = np.argsort(w > 0, axis=1, kind="stable")
+    todo = np.arange(len(n))
+    for rounds, step in STAGES:
+        widths = np.minimum(-(-n[todo] // step) * step, width)
+        left = [todo[:0]]
+        for m in np.unique(widths):
+            group = todo[widths == m]
+            for some in np.array_split(group, -(-len(group) * m * m // GROUP_CELLS)):
+                at = some % count
+                points = fitted_last[at, width - m:]
+                used = np.take_along_axis(w[at], points, axis=1)
+                theta[some], sigma2[some], going = _search(
+                    x[at[:, None], points] * used[..., None], np.take_along_axis(y[at], points, axis=1) * used,
+                    m - n[some], cp_on[at].any(axis=0), theta[some], sigma2[some], rounds)
+                left.append(some[going])
+        todo = np.concatenate(left)
+    if todo.size:
+        log.warning("%d of %d searches have not settled after %d rounds", todo.size, len(n), MAX_ITER)
+    return [(theta[i:i + count], sigma2[i:i + count]) for i in range(0, len(n), count)]
+
+
+def _search(x: np.ndarray, y: np.ndarray, padding: np.ndarray, cp_on: np.ndarray, theta: np.ndarray,
+            sigma2: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``theta`` and ``sigma2`` after up to ``rounds`` more rounds, and which series have not settled.
+
+    The points of a series are in order of time, after ``padding`` points of zeros.
+    The ridge system is solved in its dual form, with one unknown per point instead
+    of one per parameter: with the prior variances ``V``, ``theta = V X' a`` where
+    ``(X V X' + sigma^2 I) a = y``. The residuals are ``sigma^2 a``, their degrees of
+    freedom ``sigma^2`` times the trace of the inverse. Short series then cost little,
+    and the system stays well conditioned where there are fewer points than parameters.
+
+    Series are the last axis of every array, so that each step runs over all of them.
+    """
+    columns = np.concatenate([[True, True], cp_on, np.ones(2 * HARMONICS - 1, bool)]).nonzero()[0]
+    changes = slice(2, 2 + int(cp_on.sum()))
+    steady = _PRECISION > 0
+    scaled = x[..., steady] / np.sqrt(_PRECISION[steady])
+    fixed = np.ascontiguousarray((scaled @ scaled.transpose(0, 2, 1)).transpose(1, 2, 0))
+    x = np.ascontiguousarray(x[..., columns].transpose(1, 2, 0))
+    y = np.ascontiguousarray(y.T)
+    variance = np.zeros((len(columns), len(theta)))
+    variance[:2] = TREND_SD ** 2
+    variance[changes.stop:] = SEASON_SD ** 2
     sigma_prec = 1.0 / SIGMA_SD ** 2
-    changes = slice(2, p - 2 * HARMONICS + 1)
-    variance = np.full((count, p), CHANGEPOINT_SCALE)
-    variance[:, :2] = TREND_SD ** 2
-    variance[:, changes.stop:] = SEASON_SD ** 2
-    diagonal = np.arange(width)
-    # What follows shrinks to the series that have not settled.
-    todo, padding, old, s2 = np.arange(count), width - n, theta, sigma2
-    for _ in range(MAX_ITER):
-        a = (x * variance[:, None, :]) @ x.transpose(0, 2, 1)
-        a[:, diagonal, diagonal] += s2[:, None]
-        inv = np.linalg.inv(a)
-        dual = inv @ y[..., None]
-        new = variance * (x.transpose(0, 2, 1) @ dual)[..., 0]
-        rss = s2 ** 2 * (dual[..., 0] ** 2).sum(axis=1)
+    theta, sigma2 = theta.copy(), sigma2.copy()
+    going = np.ones(len(theta), bool)
+    # What follows shrinks now and then to the series that have not settled.
+    todo, old, s2 = np.arange(len(theta)), theta[:, columns].T, sigma2
+    squares = x[:, changes] ** 2
+    later = x[:, 0] - x[:, None, 0]
+    room = np.empty((len(fixed), 2 * len(fixed), len(theta)))  # used again in every round
+    for _ in range(rounds):
+        variance[changes] = CHANGEPOINT_SCALE * np.maximum(np.abs(old[changes]), _DELTA_EPS)
+        dual, trace = _solve(fixed, later, np.einsum("ncb,cb->nb", x[:, changes], variance[changes]),
+                             np.einsum("ncb,cb->nb", squares, variance[changes]), s2, y, room)
+        new = variance * np.einsum("npb,nb->pb", x, dual)
+        rss = s2 ** 2 * (dual ** 2).sum(axis=0)
         # Residual degrees of freedom: points minus the fit's effective parameters.
-        nt = np.maximum(s2 * inv[:, diagonal, diagonal].sum(axis=1) - padding, 1.0)
+        nt = np.maximum(s2 * trace - padding, 1.0)
         # Stationary point of RSS/(2 s2) + (nt/2) log s2 + s2 * sigma_prec / 2.
         found = np.maximum((np.sqrt(nt ** 2 + 4.0 * sigma_prec * rss) - nt) / (2.0 * sigma_prec), SIGMA_FLOOR ** 2)
-        going = np.abs(new - old).max(axis=1) + np.abs(found - s2) > TOL
-        variance[:, changes] = CHANGEPOINT_SCALE * np.maximum(np.abs(new[:, changes]), _DELTA_EPS)
+        settled = (np.abs(new - old).max(axis=0) + np.abs(found - s2) <= TOL) & going[todo]
         old, s2 = new, found
-        if not going.all():
-            theta[todo], sigma2[todo] = new, found
-            todo, padding, x, y, variance, old, s2 = (v[going] for v in (todo, padding, x, y, variance, old, s2))
-        if todo.size == 0:
-            break
-    theta[todo], sigma2[todo] = old, s2
-    return theta, sigma2, todo.size
+        if settled.any():
+            theta[todo[settled][:, None], columns], sigma2[todo[settled]] = new[:, settled].T, found[settled]
+            going[todo[settled]] = False
+            live = going[todo]
+            if not live.any():
+                return theta, sigma2, going
+            if live.mean() < 0.8:
+                todo, padding, s2 = todo[live], padding[live], s2[live]
+                fixed, later, x, squares, y, variance, old = (
+                    v[..., live] for v in (fixed, later, x, squares, y, variance, old))
+                room = np.empty((*room.shape[:2], len(todo)))
+    live = going[todo]
+    theta[todo[live][:, None], columns], sigma2[todo[live]] = old[:, live].T, s2[live]
+    return theta, sigma2, going
+
+
+def _solve(fixed: np.ndarray, later: np.ndarray, slope: np.ndarray, square: np.ndarray, s2: np.ndarray,
+           y: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Solution ``a`` of ``(K + s2 I) a = y`` and the trace of the inverse, for all series at once.
+
+    ``K`` is ``fixed`` plus the covariance of the slope changes. Of two points that is
+    ``square + slope * later``, both taken at the earlier one and ``later`` being the time
+    between them, as a change adds to every later point in proportion to the time since. The matrix is
+    factored as ``L D L'``, row by row along with the inverse of ``L``.
+    """
+    n = len(fixed)
+    # In ``rows`` the matrix, right of its diagonal only, and beside it the identity.
+    rows[:, n:] = 0.0
+    pivot = np.empty_like(slope)
+    for i in range(n):
+        cov = np.multiply(later[i, i:], slope[i], out=rows[i, i:n])
+        cov += fixed[i, i:]
+        cov += square[i]
+        cov[0] += s2
+        rows[i, n + i] = 1.0
+        if i:
+            row = rows[i, i:n + i + 1]
+            row -= np.einsum("kb,kjb->jb", rows[:i, i] / pivot[:i], rows[:i, i:n + i + 1])
+        pivot[i] = cov[0]
+    inverse = rows[:, n:]
+    dual = np.einsum("ijb,ib->jb", inverse, np.einsum("ijb,jb->ib", inverse, y) / pivot)
+    return dual, (np.einsum("ijb,ijb->ib", inverse, inverse) / pivot).sum(axis=0)

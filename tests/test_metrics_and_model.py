@@ -114,6 +114,22 @@ def test_holdout_does_not_leak():
     assert np.array_equal(a[0], b[0])
 
 
+def test_systems_of_many_series_are_solved_at_once():
+    rng = np.random.default_rng(8)
+    n, count = 9, 40
+    t = np.sort(rng.random((n, count)), axis=0)
+    hinge = np.maximum(t[:, None] - t[None, :5], 0.0)
+    size, s2, y = rng.random((5, count)), rng.uniform(1e-3, 1, count), rng.normal(size=(n, count))
+    other = rng.normal(size=(n, 3, count))
+    fixed = np.einsum("apb,cpb->acb", other, other)
+    dual, trace = model._solve(fixed, t - t[:, None], np.einsum("njb,jb->nb", hinge, size),
+                               np.einsum("njb,jb->nb", hinge ** 2, size), s2, y, np.empty((n, 2 * n, count)))
+    for b in range(count):
+        system = fixed[..., b] + (hinge[..., b] * size[:, b]) @ hinge[..., b].T + s2[b] * np.eye(n)
+        assert np.allclose(dual[:, b], np.linalg.solve(system, y[:, b]))
+        assert np.isclose(trace[b], np.trace(np.linalg.inv(system)))
+
+
 def test_changepoints_follow_the_default_rule():
     t = np.linspace(0, 1, 36)
     cps = model.changepoints(t)
