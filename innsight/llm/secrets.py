Secret scan: search each text once per pattern (op9_secret_scan)

Symptom: op9_secret_scan took 1508 CPU seconds per GB of documents, nearly all of it in the stage that looks for patterns.
Evidence: its plan held the first look at a text 17 times, and each pattern's search three or four times, because an expression used in several places is evaluated in each; only 3 % of the texts have anything to find.
Fix: texts that pass the first look, and the matches of each pattern, are now columns of their own, so both are computed once; texts without matches are not split. The first look is two simpler patterns instead of one.
Effect: at 0.6 GB of input CPU 1694 -> 349 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 149 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 13117 -> 2083 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 338 -> 50 s, peak JVM execution memory of a task 137 -> 137 MB; with hot keys, at 0.6 GB of input CPU 409 -> 212 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -24,17 +24,17 @@ PATTERNS = {
 }
 #: Long tokens with letters and digits, for the corpus-wide count.
 TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])(?=[0-9+/_-]{0,200}[A-Za-z])[A-Za-z0-9+/_-]{20,}"
-#: A cheap look for any of the above.
-ANY = r"(?i)password|passwd|secret|token|api_?key|[A-Za-z0-9+/_-]{20}"
+#: Cheap looks for any of the above: a text without a name or a long run of token characters has none of them.
+NAMED = r"(?i)password|passwd|secret|token|api_?key"
+LONG = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20}"
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
-def spans(text: Column, pattern: str, group: int, shortest: int, kind: int) -> Column:
-    """Matches of ``pattern`` in code points, ends exclusive, leftmost and without overlap.
+def spans(text: Column, whole: Column, pattern: str, group: int, shortest: int, kind: int) -> Column:
+    """Places of ``whole``, all matches of ``pattern``, in code points, ends exclusive, leftmost and without overlap.
 
-    The pieces between the matches give their places.
+    The pieces between the matches give their places; a text without matches is not split.
     """
-    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     zipped = F.arrays_zip(whole.alias("m"), value.alias("v"), F.slice(
         F.split(text, pattern, -1), F.lit(1), F.size(whole)).alias("gap"))
@@ -46,7 +46,8 @@ def spans(text: Column, pattern: str, group: int, shortest: int, kind: int) -> C
                 (acc["at"] + F.length(x["gap"])).alias("start"), F.lit(kind).alias("kind"),
                 (acc["at"] + F.length(x["gap"]) + F.length(x["m"])).alias("end"),
                 x["v"].alias("value")))).alias("found")))["found"]
-    return F.filter(placed, lambda s: F.length(s["value"]) >= shortest)
+    return F.when(F.size(whole) > 0, F.filter(placed, lambda s: F.length(s["value"]) >= shortest)).otherwise(
+        F.array().cast(SPAN))
 
 
 def _listed(found: Column) -> Column:
@@ -70,16 +71,17 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_
     its own. Every row of a repeated id is returned, with the live tokens of
     all of them.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    some = F.when(text.rlike(ANY), text)
-    base = F.concat(*[spans(some, pattern, group, shortest, i)
-                      for i, (pattern, group, shortest) in enumerate(PATTERNS.values())])
-    tokens = spans(some, TOKEN, 0, 20, len(PATTERNS))
-    none = F.array().cast(SPAN)
-    found = stored(docs.select(
+    text = F.col(text_col)
+    looked = docs.select(
         F.col(id_col).alias("doc_id"), F.col(owner_col).alias("owner"), F.col(repository_col).alias("repository"),
-        F.xxhash64(some).alias("copy"),
-        F.coalesce(base, none).alias("base"), F.coalesce(tokens, none).alias("tokens")))
+        F.when(text.rlike(NAMED) | text.rlike(LONG), text).alias("text"))
+    # Matches are columns of their own, as an expression used several times would search the text each time.
+    patterns = [*PATTERNS.values(), (TOKEN, 0, 20)]
+    matched = looked.select("*", *[F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias(f"matches_{i}")
+                                   for i, (pattern, _, _) in enumerate(patterns)])
+    *base, tokens = [spans(F.col("text"), F.col(f"matches_{i}"), *pattern, i) for i, pattern in enumerate(patterns)]
+    found = stored(matched.select("doc_id", "owner", "repository", F.xxhash64("text").alias("copy"),
+                                  F.concat(*base).alias("base"), tokens.alias("tokens")))
     # Tokens inside what a pattern found say nothing new.
     fresh = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     candidates = found.select("doc_id", "owner", "repository", "copy", F.explode(F.concat("base", fresh)).alias("s")).select(
@@ -101,5 +103,5 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_
     zero = F.lit(0).cast("long")
     return found.join(by_doc, "doc_id", "left").select(
         "doc_id", *counts, _listed(F.col("base")).alias("base"),
-        _listed(F.concat("base", F.coalesce("added", none))).alias("spans"),
+        _listed(F.concat("base", F.coalesce("added", F.array().cast(SPAN)))).alias("spans"),
         *[F.coalesce(c, zero).alias(c) for c in ("n_live", "n_shared", "repositories")])
