Series status: find codes without data from ids, not from packed series (series_status)

Symptom: series_status shuffled 309 MB for 0.09 GB of tables.
Evidence: the plan summed up months and packed all series twice, the second time only to list the codes that have any series; that list took a third of the shuffle and a sort-merge join.
Fix: the list now comes from the distinct hotel and label ids of the facts. Jobs that hold their series in a stored table still read it off there.
Effect: at 1 GB of input CPU 786 -> 741 s, shuffle 3.35 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 3787 -> 2711 s, shuffle 19.72 -> 12.62 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.75 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 679 -> 604 MB; with hot keys, at 1 GB of input CPU 814 -> 667 s, shuffle 2.63 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -213,13 +214,39 @@ def series_rows(prepared: DataFrame) -> DataFrame:
     return prepared.select(*SERIES_KEYS, "n_points", "gate_ok", "status", F.inline("pts"))
 
 
+def codes_with_series(tables: Tables, presets: Sequence[Preset], as_of: date, history: int = 36,
+                      hotel_codes: Sequence[str] | None = None) -> DataFrame:
+    """``(preset, hotel_code)`` for which :func:`source_frame` has any month, found without summing up months.
+
+    Only the distinct hotel and label ids of the facts are shuffled.
+    """
+    lo, hi = history_window(as_of, history)
+    parts = []
+    for source_name, chosen in _by_source(presets).items():
+        source = SOURCES[source_name]
+        fact = tables[source.table].where(in_range("date", lo, hi))
+        if source.label_table is not None:
+            named = tables[source.label_table].where(F.col(source.label_column).isNotNull())
+            ids = fact.select("hotel_id", source.label_key).distinct().join(
+                named.select(F.col("id").alias(source.label_key)), source.label_key, "left_semi")
+        elif source.label_column is not None:
+            ids = fact.where(F.col(source.label_column).isNotNull()).select("hotel_id").distinct()
+        else:
+            ids = fact.select("hotel_id").distinct()
+        codes = ids.join(forecast_hotels(tables["hotel"], hotel_codes), "hotel_id").select("hotel_code").distinct()
+        parts.append(codes.select(F.explode(F.array(*[F.lit(p.name) for p in chosen])).alias("preset"), "hotel_code"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def series_status(tables: Tables, prepared: DataFrame, presets: Sequence[Preset],
-                  hotel_codes: Sequence[str] | None = None) -> DataFrame:
+                  hotel_codes: Sequence[str] | None = None, present: DataFrame | None = None) -> DataFrame:
     """Why each series of each requested code is or is not scored.
 
-    A requested code with no series in a preset gets one ``no_data`` row. Which
-    codes have series is found by a distinct with partial aggregation, so a
-    hotel with very many series is never brought together in one task.
+    A requested code with no series in a preset gets one ``no_data`` row.
+    ``present`` lists the codes that have series, see :func:`codes_with_series`.
+    Without it they are read off ``prepared``, which suits a stored table; another
+    one would be computed twice. Either way it is a distinct with partial
+    aggregation, so a hotel with very many series is never brought together in one task.
     """
     cols = ["preset", "hotel_code", "dimension", "status", "n_points", "n_test"]
     codes = requested_codes(tables["hotel"], hotel_codes)
@@ -227,7 +254,8 @@ def series_status(tables: Tables, prepared: DataFrame, presets: Sequence[Preset]
         F.explode(F.array(*[F.lit(p.name) for p in presets])).alias("preset"), "hotel_code",
         F.lit(None).cast("string").alias("dimension"), F.lit("no_data").alias("status"),
         F.lit(0).cast("bigint").alias("n_points"), F.lit(None).cast("bigint").alias("n_test")
-    ).join(prepared.select("preset", "hotel_code").distinct(), ["preset", "hotel_code"], "left_anti")
+    ).join(prepared.select("preset", "hotel_code").distinct() if present is None else present,
+           ["preset", "hotel_code"], "left_anti")
     return prepared.select(*cols).unionByName(absent.select(*cols))
 
 

@@ -305,11 +305,13 @@ def channel_mix_revenue_metrics_csv(spark, root, *, report_root: str | None = No
     return _metrics_report(spark, root, "forecast_channel_mix_revenue", report_root, **kw)
 
 
-def series_status(spark, root, names: Sequence[str] = ALL, *,
-                  hotel_codes: Sequence[str] | None = None, **kw):
+def series_status(spark, root, names: Sequence[str] = ALL, *, as_of: date | None = None,
+                  hotel_codes: Sequence[str] | None = None, history: int = HISTORY_MONTHS):
     """Per preset, requested code and series: ok, no_test_overlap, not_enough_data or no_data."""
-    tables, prepared = prepared_series(spark, root, names, hotel_codes=hotel_codes, **kw)
-    return series.series_status(tables, prepared, series.presets_named(names), hotel_codes)
+    tables, prepared = prepared_series(spark, root, names, as_of=as_of, hotel_codes=hotel_codes, history=history)
+    presets = series.presets_named(names)
+    present = series.codes_with_series(tables, presets, report_date(as_of), history, hotel_codes)
+    return series.series_status(tables, prepared, presets, hotel_codes, present)
 
 
 def series_train_test_split(spark, root, **kw):

@@ -62,3 +62,7 @@ def test_model_and_baseline_share_one_fit(spark, sf001):
 
 def test_series_status_brings_no_hotel_together(spark, sf001):
     assert "Window" not in _plan(forecasts.series_status(spark, sf001))
+
+
+def test_series_status_packs_series_once(spark, sf001):
+    assert _plan(forecasts.series_status(spark, sf001)).count("REPARTITION_BY_NUM") == 1

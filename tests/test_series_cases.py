@@ -59,6 +59,23 @@ def test_requested_code_without_series_is_no_data(spark):
     assert got == [("H000001", None, "no_data", 0), ("NOSUCH1", None, "no_data", 0)]
 
 
+def test_codes_with_series_are_those_with_months(spark):
+    inside, outside = date(2024, 5, 3), date(2021, 12, 31)
+    hotels = [hotel(1, "AAAAAAA"), hotel(2, "BBBBBBB"), hotel(2, "CCCCCCC"), hotel(3, "DDDDDDD", active=False), hotel(4, None)]
+    ids = [1, 2, 2, 3, 4, 9, None]
+    t = tables(spark, hotel=hotels, channel_type=[(1, "Voice"), (1, "Phone"), (2, None)], traffic_source=[(1, "Mail"), (None, "None")],
+               visit_revenue=[(i, inside, None, 1, 1, None, LOADED) for i in ids[1:]] + [(1, outside, 1, 1, 1, None, LOADED)],
+               channel_mix=[(1, 1, inside, 1, None, LOADED), (2, 2, inside, 1, None, LOADED)],
+               source_traffic=[(i, key, inside, 1, 1, None, LOADED) for i, key in zip(ids, (None, 1, 1, 1, 1, 1, 1))],
+               top_ref_domain=[(1, None, inside, 1, 1, 1, None, LOADED), (2, "", inside, 1, 1, 1, None, LOADED)])
+    presets = series.presets_named(forecasts.ALL)
+    found = series.codes_with_series(t, presets, AS_OF).collect()
+    months = series.preset_frame(t, presets, AS_OF).select("preset", "hotel_code").distinct().collect()
+    assert sorted(found) == sorted(months) and {r.hotel_code for r in found} == {"AAAAAAA", "BBBBBBB", "CCCCCCC"}
+    status = forecasts.series_status(spark, t, as_of=AS_OF)
+    assert status.where("status = 'no_data'").count() == 3 * len(presets) - len(found)
+
+
 def test_gap_filled_series_gate_on_values(spark):
     hotels = [hotel(1, "AAAAAAA")]
     # Six months with rows, one of them all NULL, and one absent month inside.
