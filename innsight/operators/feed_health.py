@@ -85,15 +85,22 @@ def clean_rows(checked: DataFrame) -> DataFrame:
 
 
 def rows_set_aside(checked: DataFrame) -> DataFrame:
-    """All other rows, with all reasons that apply: ``unknown_hotel``, ``no_label``, ``repeat``."""
-    wrong = [F.when(F.col(c), F.lit(c)) for c in ("unknown_hotel", "no_label")]
-    reasons = lambda *more: F.array_compact(F.array(*wrong, *more)).alias("reasons")
-    firsts = checked.where("unknown_hotel or no_label").select("row.*", reasons())
+    """All other rows, with all reasons that apply: ``unknown_hotel``, ``no_label``, ``repeat``.
+
+    Of a stored ``checked`` only the parts that hold a row with very many copies are read twice.
+    """
+    # Copies are counted from 0. The first one is set aside only if something else is wrong with it.
+    first = F.when(F.col("unknown_hotel") | F.col("no_label"), 0).otherwise(1)
+    columns = ["row", "unknown_hotel", "no_label"]
+    usual = checked.where(f"copies <= {COPIES} and (unknown_hotel or no_label or copies > 1)").select(
+        *columns, F.explode(F.sequence(first, F.col("copies") - 1)).alias("_copy"))
     # A row with very many copies is written by several tasks.
-    batches = checked.where("copies > 1").select(
-        "row", reasons(F.lit("repeat")), F.explode(F.expr(f"sequence(1, copies - 1, {COPIES})")).alias("at"), "copies")
-    copies = batches.hint("rebalance").withColumn("_copy", F.explode(F.expr(f"sequence(at, least(at + {COPIES}, copies) - 1)")))
-    return firsts.unionByName(copies.select("row.*", "reasons"))
+    batches = checked.where(f"copies > {COPIES}").select(
+        *columns, "copies", F.explode(F.sequence(first, F.col("copies") - 1, F.lit(COPIES))).alias("at")).hint("rebalance")
+    many = batches.select(*columns, F.explode(F.expr(f"sequence(at, least(at + {COPIES}, copies) - 1)")).alias("_copy"))
+    reasons = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in ("unknown_hotel", "no_label")],
+                                      F.when(F.col("_copy") > 0, F.lit("repeat"))))
+    return usual.unionByName(many).select("row.*", reasons.alias("reasons"))
 
 
 def quarantine_counts(checked: DataFrame, table: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Outages, quarantine and late data against results worked out row by row."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
@@ -78,6 +79,17 @@ def test_quarantine_parts_all_rows(spark, odd, tmp_path, monkeypatch, copies):
     assert n == len(found)
 
 
+def test_rows_are_set_aside_in_one_pass(spark, tmp_path):
+    t = tables(spark, hotel=[hotel(1, "AAAAAAA")], visit_revenue=[(i, d("2024-05-01"), 1, 1, 1, None, None) for i in (1, 1, 1, 2, 2, None)])
+    feed_health.checked_rows(t, "visit_revenue").write.parquet(str(tmp_path / "checked"))
+    aside = feed_health.rows_set_aside(spark.read.parquet(str(tmp_path / "checked")))
+    assert Counter((r.hotel_id, *r.reasons) for r in aside.collect()) == {
+        (1, "repeat"): 2, (2, "unknown_hotel"): 1, (2, "unknown_hotel", "repeat"): 1, (None, "unknown_hotel"): 1}
+    plan = aside._jdf.queryExecution().optimizedPlan().toString()
+    # The second reading skips all parts without a row of very many copies.
+    assert plan.count("Relation [") == 2 and re.search(rf"Filter \(.*copies#\d+L > {feed_health.COPIES}\)", plan)
+
+
 def test_late_data_grows_by_what_was_loaded(spark, odd):
     want = {}
     for table in ("visit_revenue", "channel_mix", "source_traffic", "top_ref_domain"):
